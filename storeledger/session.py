@@ -33,6 +33,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/storeledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_by_value(module) -> None:
+    """Serialise ``module``'s functions with the tasks that use them, so
+    executors need no copy of this package. For self-contained helper modules
+    (NumPy/pandas code only)."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder.
 
