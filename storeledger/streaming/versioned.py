@@ -1,0 +1,53 @@
+"""Batch-numbered table versions for ``foreachBatch`` sinks.
+
+Each micro-batch writes the whole merged table to ``<root>/v=<batch id>``;
+a version counts once Spark has committed it (its ``_SUCCESS`` marker). A
+batch always merges into the latest committed version *before* its own id,
+so a replayed batch after a crash rewrites the same version from the same
+input and the stream has no double effects.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def version_path(root: str, batch_id: int) -> str:
+    return f"{root}/v={batch_id:010d}"
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v="):
+            ok = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if fs.exists(ok):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def latest_before(spark: SparkSession, root: str, batch_id: int | None = None) -> int | None:
+    versions = [v for v in committed_versions(spark, root) if batch_id is None or v < batch_id]
+    return versions[-1] if versions else None
+
+
+def read_current(spark: SparkSession, root: str, initial: DataFrame | None, batch_id: int | None = None) -> DataFrame | None:
+    """The latest committed version before ``batch_id`` (all, when None), else ``initial``."""
+    v = latest_before(spark, root, batch_id)
+    if v is None:
+        return initial
+    return spark.read.parquet(version_path(root, v))
+
+
+def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(root, batch_id))
