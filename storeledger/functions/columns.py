@@ -37,10 +37,21 @@ def exact_mean(col: Column) -> Column:
     return F.try_divide(dec(F.sum(col), 24, 4), dec(F.count(col), 18, 0))
 
 
+def blank_to_null(col: Column) -> Column:
+    """NULL for an empty string. Refers to ``col`` once, so nested helpers
+    never duplicate their input expression."""
+    return F.get(F.filter(F.array(col), lambda v: v != ""), 0)
+
+
 def clean_text(col: Column) -> Column:
     """Strip blanks, tabs and newlines at both ends; blank becomes NULL."""
-    stripped = F.regexp_replace(col.cast("string"), _EDGE_BLANKS, "")
-    return F.when(stripped != "", stripped)
+    return blank_to_null(F.regexp_replace(col.cast("string"), _EDGE_BLANKS, ""))
+
+
+def _canonical_timestamp(text: Column) -> Column:
+    # Rewritten forms use '#' between date and time; only they are accepted.
+    valid = F.regexp_extract(text, r"^(\d{4}-\d{1,2}-\d{1,2}#\d{1,2}:\d{2}:\d{2}(\.\d{1,6})?)$", 1)
+    return F.regexp_replace(blank_to_null(valid), "#", " ").try_cast("timestamp_ntz")
 
 
 def parse_api_timestamp(col: Column) -> Column:
@@ -50,40 +61,19 @@ def parse_api_timestamp(col: Column) -> Column:
     fraction (digits past the sixth are truncated) and day-first
     ``dd/MM/yyyy`` at midnight. Anything else, or an impossible date, is NULL.
     """
-    s = clean_text(col)
-    iso = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?$"
-    dmy = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-    frac = F.substring(F.regexp_extract(s, iso, 3), 1, 7)
-    iso_text = F.concat(F.regexp_extract(s, iso, 1), F.lit(" "), F.regexp_extract(s, iso, 2), frac)
-    dmy_text = F.concat(
-        F.regexp_extract(s, dmy, 3), F.lit("-"),
-        F.lpad(F.regexp_extract(s, dmy, 2), 2, "0"), F.lit("-"),
-        F.lpad(F.regexp_extract(s, dmy, 1), 2, "0"), F.lit(" 00:00:00"),
-    )
-    return (
-        F.when(s.rlike(iso), iso_text.try_cast("timestamp_ntz"))
-        .when(s.rlike(dmy), dmy_text.try_cast("timestamp_ntz"))
-    )
+    s = F.regexp_replace(col.cast("string"), _EDGE_BLANKS, "")
+    iso = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:(\.\d{1,6})\d*)?$", "$1#$2$3")
+    dmy = F.regexp_replace(iso, r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$2-$1#00:00:00")
+    return _canonical_timestamp(dmy)
 
 
 def parse_sheet_timestamp(col: Column) -> Column:
     """Parse spreadsheet date text: ``dd/MM/yyyy``, ``dd/MM/yyyy HH:mm`` or ``yyyy-MM-dd``."""
-    s = clean_text(col)
-    dmy = r"^(\d{1,2})/(\d{1,2})/(\d{4})( (\d{1,2}):(\d{2}))?$"
-    ymd = r"^\d{4}-\d{2}-\d{2}$"
-    hour = F.regexp_extract(s, dmy, 5)
-    minute = F.regexp_extract(s, dmy, 6)
-    dmy_text = F.concat(
-        F.regexp_extract(s, dmy, 3), F.lit("-"),
-        F.lpad(F.regexp_extract(s, dmy, 2), 2, "0"), F.lit("-"),
-        F.lpad(F.regexp_extract(s, dmy, 1), 2, "0"), F.lit(" "),
-        F.when(hour == "", F.lit("00")).otherwise(F.lpad(hour, 2, "0")), F.lit(":"),
-        F.when(minute == "", F.lit("00")).otherwise(minute), F.lit(":00"),
-    )
-    return (
-        F.when(s.rlike(dmy), dmy_text.try_cast("timestamp_ntz"))
-        .when(s.rlike(ymd), F.concat(s, F.lit(" 00:00:00")).try_cast("timestamp_ntz"))
-    )
+    s = F.regexp_replace(col.cast("string"), _EDGE_BLANKS, "")
+    dmy_hm = F.regexp_replace(s, r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$", "$3-$2-$1#$4:$5:00")
+    dmy = F.regexp_replace(dmy_hm, r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$2-$1#00:00:00")
+    ymd = F.regexp_replace(dmy, r"^(\d{4}-\d{2}-\d{2})$", "$1#00:00:00")
+    return _canonical_timestamp(ymd)
 
 
 def parse_plain_decimal(col: Column, precision: int, scale: int) -> Column:
@@ -92,9 +82,9 @@ def parse_plain_decimal(col: Column, precision: int, scale: int) -> Column:
     Rounds half away from zero to ``scale``; other text, and values that do
     not fit, become NULL.
     """
-    s = clean_text(col)
-    wide = s.try_cast("decimal(38,18)")
-    return F.when(s.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$"), F.round(wide, scale).try_cast(f"decimal({precision},{scale})"))
+    s = F.regexp_replace(col.cast("string"), _EDGE_BLANKS, "")
+    plain = blank_to_null(F.regexp_extract(s, r"^([+-]?(\d+(\.\d*)?|\.\d+))$", 1))
+    return F.round(plain.try_cast("decimal(38,18)"), scale).try_cast(f"decimal({precision},{scale})")
 
 
 def canonical_text(col: Column, data_type) -> Column:

@@ -70,14 +70,21 @@ def map_headers(rows: DataFrame) -> DataFrame:
     first = sheet.groupBy("file_name", "sheet_index").agg(F.min_by(F.col("cells"), F.col("row_num")).alias("cells"))
     first = chosen.join(first, ["file_name", "sheet_index"], "left")
     aliases = _alias_map()
-    headers = F.transform(F.coalesce(F.col("cells"), F.array().cast("array<struct<header:string,value:string>>")),
-                          lambda c: normalized_header(c.getField("header")))
-    mapped_all = F.transform(headers, lambda h: F.try_element_at(aliases, h))
-    mapped = F.array_sort(F.array_distinct(F.filter(mapped_all, lambda t: t.isNotNull())))
-    dropped = F.array_sort(F.array_distinct(F.filter(headers, lambda h: F.try_element_at(aliases, h).isNull())))
-    missing = F.filter(F.array(*[F.lit(r) for r in sorted(REQUIRED)]), lambda r: ~F.array_contains(F.col("mapped"), r))
-    out = first.select("file_name", F.col("sheet_index").cast("int").alias("sheet_index"),
+    empty = F.array().cast("array<struct<header:string,value:string>>")
+    pairs = first.select(
+        "file_name", "sheet_index",
+        F.transform(F.coalesce(F.col("cells"), empty), lambda c: F.struct(
+            normalized_header(c.getField("header")).alias("h"),
+            F.try_element_at(aliases, normalized_header(c.getField("header"))).alias("t"),
+        )).alias("_pairs"),
+    )
+    mapped = F.array_sort(F.array_distinct(F.filter(F.transform(F.col("_pairs"), lambda p: p.getField("t")),
+                                                    lambda t: t.isNotNull())))
+    dropped = F.array_sort(F.array_distinct(F.transform(F.filter(F.col("_pairs"), lambda p: p.getField("t").isNull()),
+                                                        lambda p: p.getField("h"))))
+    out = pairs.select("file_name", F.col("sheet_index").cast("int").alias("sheet_index"),
                        mapped.alias("mapped"), dropped.alias("dropped"))
+    missing = F.filter(F.array(*[F.lit(r) for r in sorted(REQUIRED)]), lambda r: ~F.array_contains(F.col("mapped"), r))
     return out.withColumn("missing", missing).withColumn("accepted", F.size(F.col("missing")) == 0)
 
 
@@ -90,39 +97,41 @@ def sheet_order_rows(rows: DataFrame) -> DataFrame:
     """Cleaned order lines of accepted files' order sheets, one per kept row,
     with ``file_name``, ``row_num`` and ``_supplied`` (the columns the file
     carries, plus the defaulted ones). Rows lacking id, date, quantity or price,
-    or with quantity or price <= 0, drop."""
+    or with quantity or price <= 0, drop.
+
+    Work is staged in projections (targets per cell, then one cleaned text per
+    column, then parsing) so each step runs once per row.
+    """
     headers = map_headers(rows).filter(F.col("accepted"))
-    sheet = rows.join(headers.select("file_name", "sheet_index", "mapped"), ["file_name", "sheet_index"], "inner")
+    sheet = rows.join(F.broadcast(headers.select("file_name", "sheet_index", "mapped")), ["file_name", "sheet_index"], "inner")
     aliases = _alias_map()
-    sheet = sheet.withColumn("_cells", F.transform(F.col("cells"), lambda c: F.struct(
+    tagged = sheet.select("file_name", "row_num", "sheet_index", "mapped", F.transform(F.col("cells"), lambda c: F.struct(
         F.try_element_at(aliases, normalized_header(c.getField("header"))).alias("target"),
         c.getField("value").alias("value"),
-    )))
+    )).alias("_cells"))
+    values = tagged.select(
+        "file_name", "row_num", "sheet_index", "mapped",
+        *[F.when(F.array_contains(F.col("mapped"), t), _cell(t)).alias(f"_v_{t}") for t in TARGETS],
+    )
+    v = {t: F.col(f"_v_{t}") for t in TARGETS}
     has = {t: F.array_contains(F.col("mapped"), t) for t in TARGETS}
-
-    def text(t):
-        return F.when(has[t], _cell(t))
-
-    qty = parse_plain_decimal(_cell("qty_sold"), 10, 2)
-    price = parse_plain_decimal(_cell("selling_price"), 15, 2)
     zero = dec_lit(0, 15, 2)
-    parsed = sheet.select(
+    parsed = values.select(
         "file_name", "row_num", "sheet_index",
-        text("order_id").alias("order_id"),
-        parse_sheet_timestamp(_cell("order_date")).alias("order_date"),
-        text("customer_id").alias("customer_id"),
-        text("customer_phone").alias("customer_phone"),
-        text("product_code").alias("product_code"),
-        text("product_name").alias("product_name"),
-        qty.alias("qty_sold"),
-        price.alias("selling_price"),
-        F.coalesce(F.when(has["cost_price"], parse_plain_decimal(_cell("cost_price"), 15, 2)), zero).alias("cost_price"),
-        F.coalesce(F.when(has["discount_amount"], parse_plain_decimal(_cell("discount_amount"), 15, 2)), zero)
-        .alias("discount_amount"),
-        text("payment_method").alias("payment_method"),
-        F.when(has["order_type"], _cell("order_type")).otherwise(F.lit("retail")).alias("order_type"),
-        text("staff_id").alias("staff_id"),
-        text("notes").alias("notes"),
+        v["order_id"].alias("order_id"),
+        parse_sheet_timestamp(v["order_date"]).alias("order_date"),
+        v["customer_id"].alias("customer_id"),
+        v["customer_phone"].alias("customer_phone"),
+        v["product_code"].alias("product_code"),
+        v["product_name"].alias("product_name"),
+        parse_plain_decimal(v["qty_sold"], 10, 2).alias("qty_sold"),
+        parse_plain_decimal(v["selling_price"], 15, 2).alias("selling_price"),
+        F.coalesce(parse_plain_decimal(v["cost_price"], 15, 2), zero).alias("cost_price"),
+        F.coalesce(parse_plain_decimal(v["discount_amount"], 15, 2), zero).alias("discount_amount"),
+        v["payment_method"].alias("payment_method"),
+        F.when(has["order_type"], v["order_type"]).otherwise(F.lit("retail")).alias("order_type"),
+        v["staff_id"].alias("staff_id"),
+        v["notes"].alias("notes"),
         F.lit("excel").alias("source_system"),
         F.array_distinct(F.concat(F.col("mapped"), F.array(*[F.lit(c) for c in DEFAULTED]))).alias("_supplied"),
     )
