@@ -69,6 +69,8 @@ def fit_predict(history: pd.DataFrame, horizon: int, holiday_days: dict[str, np.
     d_hist = ((pd.to_datetime(hist["ds"]).values.astype("datetime64[D]") - day0).astype(np.int64)).astype(float)
     y = hist["y"].to_numpy(dtype=float)
     n = len(y)
+    if n < 2 or not np.all(np.isfinite(y)):
+        raise ValueError("a series needs at least two finite observations")
     d_all = np.concatenate([d_hist, d_hist[-1] + np.arange(1, horizon + 1, dtype=float)])
     span = max(d_hist[-1] - d_hist[0], 1.0)
     t_all = (d_all - d_hist[0]) / span

@@ -74,7 +74,11 @@ def _empty(spark: SparkSession, entity: str) -> DataFrame:
     """An empty table with the entity's normalised column types."""
     spec = SPECS[entity]
     proto = spec.normalizer(page_records(spark.createDataFrame([], page_schema(entity))))
-    return proto.select(*spec.key, *spec.columns)
+    out = proto.select(*spec.key, *spec.columns)
+    if spec.hashed:
+        out = out.withColumn("_row_hash", F.lit(None).cast("string")).withColumn(
+            "ingested_at", F.lit(None).cast("timestamp_ntz"))
+    return out
 
 
 def entity_batch(spark: SparkSession, entity: str, pages: DataFrame, current: DataFrame,
