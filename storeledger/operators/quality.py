@@ -86,39 +86,71 @@ class Rule:
     parent: tuple | None = None
 
 
-def _failures(rule: Rule, models: dict[str, DataFrame], spark: SparkSession, as_of: dt.date) -> DataFrame:
-    df = models[rule.model]
+def _row_predicate(rule: Rule) -> Column | None:
+    """The failing-row test of a rule judged one row at a time, else None."""
     if rule.kind == "not_null":
-        n = check_not_null(df, rule.cols[0])
-    elif rule.kind in ("unique", "unique_combination"):
+        return F.col(rule.cols[0]).isNull()
+    if rule.kind == "expression":
+        return ~F.coalesce(F.expr(rule.predicate), F.lit(True))
+    if rule.name == "assert_revenue_positive":
+        return F.col("revenue") < 0
+    if rule.name == "assert_margin_realistic":
+        return (F.col("gross_margin_pct") > 80) | (F.col("gross_margin_pct") < -10)
+    if rule.name == "assert_rfm_scores_valid":
+        bad = F.lit(False)
+        for c in ("r_score", "f_score", "m_score"):
+            bad = bad | F.col(c).isNull() | ~F.col(c).between(1, 5)
+        return bad
+    return None
+
+
+def _grouped_failures(rule: Rule, models: dict[str, DataFrame], spark: SparkSession, as_of: dt.date) -> DataFrame:
+    df = models[rule.model]
+    if rule.kind in ("unique", "unique_combination"):
         n = check_unique(df, list(rule.cols))
     elif rule.kind == "accepted_values":
         n = check_accepted_values(df, rule.cols[0], list(rule.values))
     elif rule.kind == "relationship":
         parent_model, key = rule.parent
         n = check_relationship(df, rule.cols[0], models[parent_model], key)
-    elif rule.kind == "expression":
-        n = check_expression(df, F.expr(rule.predicate))
-    elif rule.name == "assert_revenue_positive":
-        n = check_revenue_non_negative(df)
-    elif rule.name == "assert_margin_realistic":
-        n = check_margin_range(df)
-    elif rule.name == "assert_rfm_scores_valid":
-        n = check_rfm_scores(df)
     elif rule.name == "assert_forecast_recent":
         n = check_forecast_fresh(spark, df, as_of)
     else:
         raise ValueError(f"unknown rule {rule.name}")
-    return n.agg(F.count(F.lit(1)).alias("failures")).select(
+    return n.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
         F.lit(rule.name).alias("rule"), F.lit(rule.model).alias("model"), F.lit(rule.kind).alias("kind"), "failures")
 
 
+def _row_failures(model: str, rules: list[tuple[Rule, Column]], df: DataFrame) -> DataFrame:
+    """All row-level rules of one model in a single aggregate over it, then
+    one output row per rule."""
+    counts = df.agg(*[F.count_if(pred).cast("long").alias(f"_f{i}") for i, (_, pred) in enumerate(rules)])
+    entries = [F.struct(F.lit(r.name).alias("rule"), F.lit(model).alias("model"), F.lit(r.kind).alias("kind"),
+                        F.col(f"_f{i}").alias("failures")) for i, (r, _) in enumerate(rules)]
+    return counts.select(F.explode(F.array(*entries)).alias("_r")).select("_r.*")
+
+
 def quality_report(spark: SparkSession, models: dict[str, DataFrame], rules: list[Rule], as_of: dt.date) -> DataFrame:
-    """Failure count of every rule whose model is present, as one union of
-    per-rule aggregates (each a scan of its model; models are meant to be
-    materialised first)."""
-    parts = [_failures(r, models, spark, as_of) for r in rules if r.model in models]
+    """Failure count of every rule. Row-level rules of a model share one scan
+    of it; key, value-set and relationship rules aggregate on their own. A
+    rule whose model is not given is reported with NULL failures and NULL
+    ``passed``. Models are meant to be materialised first."""
+    row_rules: dict[str, list[tuple[Rule, Column]]] = {}
+    parts, absent = [], []
+    for r in rules:
+        if r.model not in models or (r.parent and r.parent[0] not in models):
+            absent.append(r)
+            continue
+        pred = _row_predicate(r)
+        if pred is None:
+            parts.append(_grouped_failures(r, models, spark, as_of))
+        else:
+            row_rules.setdefault(r.model, []).append((r, pred))
+    parts += [_row_failures(m, rs, models[m]) for m, rs in row_rules.items()]
+    if absent:
+        parts.append(spark.createDataFrame([(r.name, r.model, r.kind, None) for r in absent],
+                                           "rule string, model string, kind string, failures bigint"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+    return out.withColumn("passed", F.when(F.col("failures").isNotNull(), F.col("failures") == 0))

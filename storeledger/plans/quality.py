@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions import rules as L
+from storeledger.operators import normalize
 from storeledger.operators import quality as Q
 from storeledger.plans import REPORT_DATE, analytics, forecasting, marts
+from storeledger.sources import api_pages
 from storeledger.sources.tables import read_table
 
 FRESHNESS_DATE = dt.date(2026, 1, 20)
@@ -161,9 +163,18 @@ def declared_rules() -> list[Q.Rule]:
     return r
 
 
+def customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer table the customer sync keeps: the latest landed version
+    of every customer record, keyed by customer code."""
+    recs = api_pages.page_records(read_table(spark, tables_dir, "customer_pages"))
+    return normalize.last_per_key(normalize.normalize_customers(recs), ["customer_id"],
+                                  normalize.CUSTOMER_COLUMNS)
+
+
 def model_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE,
                  customers: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Every checked table and model by name (the customer table only when given)."""
+    """Every checked table and model by name. The customer table is
+    ``customers`` when given, else the one built from the landed customer pages."""
     models = {
         "raw_orders": read_table(spark, tables_dir, "order_lines"),
         "raw_products": read_table(spark, tables_dir, "product_catalog"),
@@ -181,12 +192,29 @@ def model_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_D
         "mart_demand_forecast": forecasting.demand_forecast_mart(spark, tables_dir, as_of),
         "mart_inventory_health": marts.inventory_health_mart(spark, tables_dir, as_of),
     }
-    if customers is not None:
-        models["raw_customers"] = customers
+    models["raw_customers"] = customers if customers is not None else customer_table(spark, tables_dir)
     return models
 
 
+STORED_MODELS = ("raw_orders", "raw_products", "raw_forecast_runs", "raw_forecast_results")
+
+
+def materialise_models(spark: SparkSession, models: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write every derived model once and read it back, so rules that share a
+    model do not rebuild it; stored tables are already plain scans."""
+    out = {}
+    for name, df in models.items():
+        if name in STORED_MODELS:
+            out[name] = df
+            continue
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        out[name] = spark.read.parquet(f"{out_dir}/{name}")
+    return out
+
+
 def quality_report(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE,
                    check_date: dt.date = FRESHNESS_DATE) -> DataFrame:
-    """Failure count of every declared rule whose table is available."""
+    """Failure count of each of the 86 declared rules, as one plan: models
+    that several rules read share their shuffle stages through exchange reuse.
+    (``daily_refresh`` checks the models it has just written instead.)"""
     return Q.quality_report(spark, model_tables(spark, tables_dir, as_of), declared_rules(), check_date)

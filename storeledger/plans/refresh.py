@@ -12,7 +12,7 @@ from storeledger.operators import quality as Q
 from storeledger.plans import REPORT_DATE, ingestion
 from storeledger.plans import quality as QP
 from storeledger.session import new_work_dir
-from storeledger.sources.tables import TABLES, read_table, table_path
+from storeledger.sources.tables import TableSet, read_table, table_path
 from storeledger.streaming import sync_jobs
 
 
@@ -20,14 +20,6 @@ class QualityGateError(RuntimeError):
     """Raised by a refresh when declared quality rules fail."""
 
 
-def _materialise(models: dict[str, DataFrame], out_dir: str, spark: SparkSession) -> dict[str, DataFrame]:
-    out = {}
-    for name, df in models.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        out[name] = spark.read.parquet(f"{out_dir}/{name}")
-    return out
-
-
 def daily_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE,
                   out_dir: str | None = None, fail_on_violations: bool = False) -> DataFrame:
     """Load the spreadsheets into order_lines, rebuild every staging model,
@@ -35,13 +27,9 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_
     then read back), run all declared rules and return their report. With
     ``fail_on_violations`` a failing rule raises ``QualityGateError``."""
     out_dir = out_dir or new_work_dir(spark, "daily-refresh")
-    tables = f"{out_dir}/tables"
-    loaded = ingestion.sheet_order_load(spark, tables_dir, f"{out_dir}/load")
-    loaded.write.mode("overwrite").parquet(table_path(tables, "order_lines"))
-    for name in TABLES:
-        if name != "order_lines":
-            read_table(spark, tables_dir, name).write.mode("overwrite").parquet(table_path(tables, name))
-    models = _materialise(QP.model_tables(spark, tables, as_of), f"{out_dir}/models", spark)
+    ingestion.sheet_order_load(spark, tables_dir, f"{out_dir}/load")
+    tables = TableSet(str(tables_dir), (("order_lines", f"{out_dir}/load/order_lines"),))
+    models = QP.materialise_models(spark, QP.model_tables(spark, tables, as_of), f"{out_dir}/models")
     report = Q.quality_report(spark, models, QP.declared_rules(), QP.FRESHNESS_DATE)
     report.write.mode("overwrite").parquet(f"{out_dir}/quality_report")
     report = spark.read.parquet(f"{out_dir}/quality_report")

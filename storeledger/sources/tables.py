@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = [
@@ -10,11 +12,30 @@ TABLES = [
 ]
 
 
-def table_path(tables_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class TableSet:
+    """A tables folder in which some tables are read from other locations.
+
+    A rebuild after a load points the loaded table at its new output and reads
+    every other table where it is, so nothing unchanged is copied.
+    """
+    base: str
+    replaced: tuple[tuple[str, str], ...] = ()
+
+    def path(self, name: str) -> str:
+        for table, location in self.replaced:
+            if table == name:
+                return location
+        return table_path(self.base, name)
+
+
+def table_path(tables_dir: str | TableSet, name: str) -> str:
+    if isinstance(tables_dir, TableSet):
+        return tables_dir.path(name)
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str | TableSet, name: str) -> DataFrame:
     """Scan a stored table; filters and projections push into the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
 
