@@ -11,6 +11,10 @@ from storeledger.operators import holidays
 from storeledger.operators.staging import STAGED_LINE_COLUMNS
 from storeledger.plans import REPORT_DATE
 from storeledger.plans import marts
+from storeledger.plans.reference_sql import (
+    STG_COLS, WITH_STAGED, WITH_SALES_DAILY, WITH_PRODUCT_PERFORMANCE,
+    WITH_INVENTORY_HEALTH, WITH_CUSTOMER_MARTS,
+)
 
 
 def staged_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,16 +22,25 @@ def staged_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.staged_lines(spark, tables_dir).select(*STAGED_LINE_COLUMNS)
 
 
+STAGED_ORDER_LINES_SQL = WITH_STAGED + f"SELECT {STG_COLS} FROM stg"
+
+
 def staged_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product catalogue with label defaults and catalogue margin."""
     return marts.staged_catalog(spark, tables_dir)
 
 
+STAGED_PRODUCTS_SQL = WITH_STAGED + "SELECT * FROM sp"
+
+
 def sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales per order type with growth over the previous selling day."""
     return marts.sales_daily_mart(spark, tables_dir)
 
 
+SALES_DAILY_SQL = WITH_SALES_DAILY + "SELECT * FROM sales_daily"
+
+
 def product_performance(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """90-day product totals, ranks and velocity label."""
     return marts.product_performance_mart(spark, tables_dir, as_of).select(
@@ -38,11 +51,17 @@ def product_performance(spark: SparkSession, tables_dir: str, as_of: dt.date = R
     )
 
 
+PRODUCT_PERFORMANCE_SQL = WITH_PRODUCT_PERFORMANCE + "SELECT * FROM pp"
+
+
 def customer_metrics(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Yearly activity, value, gaps, preferences and YoY change per known customer."""
     return marts.customer_metrics_mart(spark, tables_dir, as_of)
 
 
+CUSTOMER_METRICS_SQL = WITH_CUSTOMER_MARTS + "SELECT * FROM cm"
+
+
 def customer_rfm(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """RFM scores, segment, action, two-year value and flags per customer."""
     return marts.rfm_mart(spark, tables_dir, as_of).select(
@@ -52,6 +71,10 @@ def customer_rfm(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_D
     )
 
 
+CUSTOMER_RFM_SQL = WITH_CUSTOMER_MARTS + ("SELECT customer_id, segment, rfm_code, r_score, f_score, m_score, rfm_total, order_count, total_revenue, "
+    "recency_days, avg_days_between_orders, predicted_clv_2y, next_best_action, is_vip, needs_winback, is_new FROM rfm")
+
+
 def customer_360(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Churn risk, health, engagement, next expected order and contact priority."""
     return marts.customer_360_mart(spark, tables_dir, as_of).select(
@@ -66,6 +89,11 @@ def inventory_health(spark: SparkSession, tables_dir: str, as_of: dt.date = REPO
     return marts.inventory_health_mart(spark, tables_dir, as_of)
 
 
+INVENTORY_HEALTH_SQL = WITH_INVENTORY_HEALTH + ("SELECT product_code, product_name, category_l1, brand, snapshot_date, qty_on_hand, qty_reserved, "
+    "qty_available, avg_daily_sales_30d, avg_daily_sales_90d, last_sale_date, days_since_last_sale, "
+    "days_of_stock, stock_status, need_reorder FROM health")
+
+
 def demand_history(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Dense daily demand per eligible product with calendar features."""
     return marts.demand_history_table(spark, tables_dir, as_of)

@@ -50,6 +50,12 @@ def forecast_mape_in_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.stored_mape(read_table(spark, tables_dir, "forecast_results"))
 
 
+FORECAST_MAPE_IN_SAMPLE_SQL = ("SELECT run_id, product_code, count(*) FILTER (WHERE is_actual AND actual_qty > 0) AS days, "
+    "CASE WHEN count(*) FILTER (WHERE is_actual AND actual_qty > 0) >= 10 THEN "
+    "avg(CASE WHEN is_actual AND actual_qty > 0 THEN abs(CAST(actual_qty AS DOUBLE) - CAST(yhat AS DOUBLE)) / CAST(actual_qty AS DOUBLE) * 100 END) END AS mape_pct "
+    "FROM forecast_results GROUP BY run_id, product_code")
+
+
 def forecast_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: products and rows stored, mean MAPE and the 50% success gate."""
     return FC.run_summary(read_table(spark, tables_dir, "forecast_runs"), read_table(spark, tables_dir, "forecast_results"))
@@ -60,6 +66,10 @@ def latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.latest_forecast(read_table(spark, tables_dir, "forecast_runs"), read_table(spark, tables_dir, "forecast_results"))
 
 
+LATEST_FORECAST_SQL = ("SELECT * FROM forecast_results WHERE run_id = (SELECT run_id FROM forecast_runs WHERE status = 'SUCCESS' "
+    "ORDER BY run_finished_at DESC NULLS LAST, run_id DESC LIMIT 1)")
+
+
 def _daily(spark, tables_dir, as_of):
     fc = latest_forecast(spark, tables_dir)
     stock = FC.current_stock(latest_snapshot(read_table(spark, tables_dir, "stock_snapshots")))

@@ -13,6 +13,7 @@ from storeledger.operators import quality as Q
 from storeledger.plans import REPORT_DATE, analytics, forecasting, marts
 from storeledger.sources import api_pages
 from storeledger.sources.tables import read_table
+from storeledger.plans.reference_sql import WITH_STAGED, WITH_CUSTOMER_MARTS
 
 FRESHNESS_DATE = dt.date(2026, 1, 20)
 
@@ -32,6 +33,13 @@ def raw_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+RAW_ORDER_VIOLATIONS_SQL = ("SELECT 'order_id_not_null' AS rule, order_id, CAST(1 AS BIGINT) AS occurrences FROM order_lines WHERE order_id IS NULL UNION ALL "
+    "SELECT 'order_date_not_null', order_id, 1 FROM order_lines WHERE order_date IS NULL UNION ALL "
+    "SELECT 'qty_sold_not_null', order_id, 1 FROM order_lines WHERE qty_sold IS NULL UNION ALL "
+    "SELECT 'selling_price_not_null', order_id, 1 FROM order_lines WHERE selling_price IS NULL UNION ALL "
+    "SELECT 'order_id_unique', order_id, count(*) FROM order_lines WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1")
+
+
 def _keys(df: DataFrame, name: str, cols: list[str]) -> DataFrame:
     parts = [F.date_format(F.col(c), "yyyy-MM-dd") if dict(df.dtypes)[c] == "date" else F.col(c).cast("string")
              for c in cols]
@@ -70,6 +78,14 @@ def accepted_value_violations(spark: SparkSession, tables_dir: str) -> DataFrame
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+ACCEPTED_VALUE_VIOLATIONS_SQL = WITH_STAGED + (
+    "SELECT 'order_type' AS check_name, order_type AS value, count(*) AS rows FROM stg WHERE order_type NOT IN "
+    "('retail', 'wholesale', 'contractor', 'unknown') GROUP BY 2 UNION ALL "
+    "SELECT 'payment_method', payment_method, count(*) FROM stg WHERE payment_method NOT IN ('Tiền mặt', 'Chuyển khoản', "
+    "'Trả góp', 'unknown', 'cash', 'card', 'transfer', 'voucher', 'debt') GROUP BY 2 UNION ALL "
+    "SELECT 'run_status', status, count(*) FROM forecast_runs WHERE status NOT IN ('RUNNING', 'SUCCESS', 'FAILED') GROUP BY 2")
+
+
 def forecast_result_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result run ids missing from the run log, with their row counts."""
     orphans = Q.check_relationship(read_table(spark, tables_dir, "forecast_results"), "run_id",
@@ -77,27 +93,46 @@ def forecast_result_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphans.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
+FORECAST_RESULT_ORPHANS_SQL = ("SELECT run_id, count(*) AS rows FROM forecast_results WHERE run_id IS NOT NULL AND run_id NOT IN "
+    "(SELECT run_id FROM forecast_runs WHERE run_id IS NOT NULL) GROUP BY run_id")
+
+
 def negative_revenue_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged lines whose discount exceeds quantity x price."""
     return Q.check_revenue_non_negative(marts.staged_lines(spark, tables_dir)).select(
         "order_id", "product_code", "revenue", "discount_amount")
 
 
+NEGATIVE_REVENUE_LINES_SQL = WITH_STAGED + "SELECT order_id, product_code, revenue, discount_amount FROM stg WHERE revenue < 0"
+
+
 def margin_outlier_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged lines with margin above 80% or below -10%."""
     return Q.check_margin_range(marts.staged_lines(spark, tables_dir)).select("order_id", "product_code", "gross_margin_pct")
 
 
+MARGIN_OUTLIER_LINES_SQL = WITH_STAGED + "SELECT order_id, product_code, gross_margin_pct FROM stg WHERE gross_margin_pct > 80 OR gross_margin_pct < -10"
+
+
 def rfm_score_violations(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """RFM rows with a score outside 1..5."""
     return Q.check_rfm_scores(marts.rfm_mart(spark, tables_dir, as_of)).select("customer_id", "r_score", "f_score", "m_score")
 
 
+RFM_SCORE_VIOLATIONS_SQL = WITH_CUSTOMER_MARTS + ("SELECT customer_id, r_score, f_score, m_score FROM rfm WHERE r_score IS NULL OR f_score IS NULL "
+    "OR m_score IS NULL OR r_score NOT BETWEEN 1 AND 5 OR f_score NOT BETWEEN 1 AND 5 OR m_score NOT BETWEEN 1 AND 5")
+
+
 def forecast_freshness(spark: SparkSession, tables_dir: str, as_of: dt.date = FRESHNESS_DATE, days: int = 14) -> DataFrame:
     """An alert row when the last successful forecast is over ``days`` old."""
     return Q.check_forecast_fresh(spark, read_table(spark, tables_dir, "forecast_runs"), as_of, days)
 
 
+FORECAST_FRESHNESS_SQL = ("SELECT last_successful_run, CAST(DATE '2026-01-20' - CAST(last_successful_run AS DATE) AS INT) AS days_ago FROM "
+    "(SELECT max(run_finished_at) AS last_successful_run FROM forecast_runs WHERE status = 'SUCCESS') t "
+    "WHERE last_successful_run IS NOT NULL AND DATE '2026-01-20' - CAST(last_successful_run AS DATE) > 14")
+
+
 def mart_expression_violations(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Churn probabilities outside [0, 1] and negative reorder quantities."""
     c360 = marts.customer_360_mart(spark, tables_dir, as_of)

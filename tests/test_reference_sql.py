@@ -3,7 +3,7 @@
 import pytest
 
 from storeledger.plans import analytics, forecasting, ingestion, operations, quality, reports
-from storeledger.plans.oracle import oracle_queries
+from storeledger.plans.reference_sql import reference_statements
 from tests.compare import diff, duckdb_rows, spark_rows
 
 MODULES = [analytics, reports, forecasting, ingestion, operations, quality]
@@ -14,6 +14,9 @@ ORDERED = {
 }
 
 
+STATEMENTS = reference_statements(MODULES)
+
+
 def job(name):
     for m in MODULES:
         if hasattr(m, name):
@@ -22,10 +25,10 @@ def job(name):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_matches_reference_sql(spark, data_root, scale, name):
     tables = f"{data_root}/{scale}"
-    cols, want = duckdb_rows(tables, oracle_queries()[name])
+    cols, want = duckdb_rows(tables, STATEMENTS[name])
     got_cols, got = spark_rows(job(name)(spark, tables))
     assert got_cols == cols
     same, missing, extra = diff(want, got, name in ORDERED)
