@@ -103,7 +103,8 @@ def sheet_order_rows(rows: DataFrame) -> DataFrame:
     column, then parsing) so each step runs once per row.
     """
     headers = map_headers(rows).filter(F.col("accepted"))
-    sheet = rows.join(F.broadcast(headers.select("file_name", "sheet_index", "mapped")), ["file_name", "sheet_index"], "inner")
+    # One header row per file: AQE broadcasts it when its measured size allows.
+    sheet = rows.join(headers.select("file_name", "sheet_index", "mapped"), ["file_name", "sheet_index"], "inner")
     aliases = _alias_map()
     tagged = sheet.select("file_name", "row_num", "sheet_index", "mapped", F.transform(F.col("cells"), lambda c: F.struct(
         F.try_element_at(aliases, normalized_header(c.getField("header"))).alias("target"),
