@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from storeledger.functions.columns import dec, dec_lit, exact_mean, pct
 from storeledger.functions import rules
 from storeledger.operators.ranking import add_ntile
+from storeledger.session import cut_lineage
 
 VIP_REVENUE = 20_000_000
 
@@ -109,12 +110,21 @@ def customer_metrics(lines: DataFrame, as_of: dt.date) -> DataFrame:
 
 def rfm_scores(metrics: DataFrame, buckets: int = 5) -> DataFrame:
     """Ascending quintiles of recency, order count and revenue, ties broken by
-    customer id; r = buckets + 1 - recency bucket."""
+    customer id; r = buckets + 1 - recency bucket.
+
+    The metrics are materialised once; the three global orderings then run on
+    a narrow frame (id and the three measures), and the scores join back on
+    the unique customer id, so no ranking shuffle carries the wide rows.
+    """
+    metrics = cut_lineage(metrics)
     key = F.col("customer_id").asc()
-    out = add_ntile(metrics, [F.col("recency_days").asc(), key], buckets, "_r_bucket")
-    out = add_ntile(out, [F.col("order_count").asc(), key], buckets, "f_score")
-    out = add_ntile(out, [F.col("total_revenue").asc(), key], buckets, "m_score")
-    out = out.withColumn("r_score", (F.lit(buckets + 1) - F.col("_r_bucket")).cast("int")).drop("_r_bucket")
+    narrow = metrics.select("customer_id", "recency_days", "order_count", "total_revenue")
+    scored = add_ntile(narrow, [F.col("recency_days").asc(), key], buckets, "_r_bucket")
+    scored = add_ntile(scored, [F.col("order_count").asc(), key], buckets, "f_score")
+    scored = add_ntile(scored, [F.col("total_revenue").asc(), key], buckets, "m_score")
+    scores = scored.select("customer_id", (F.lit(buckets + 1) - F.col("_r_bucket")).cast("int").alias("r_score"),
+                           "f_score", "m_score")
+    out = metrics.join(scores, "customer_id", "inner")
     return (
         out.withColumn("rfm_code", (F.col("r_score") * 100 + F.col("f_score") * 10 + F.col("m_score")).cast("int"))
         .withColumn("rfm_total", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int"))

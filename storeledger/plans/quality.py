@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions import rules as L
-from storeledger.operators import normalize
+from storeledger.operators import customers as customer_marts
+from storeledger.operators import demand, inventory, normalize, sales
 from storeledger.operators import quality as Q
 from storeledger.plans import REPORT_DATE, analytics, forecasting, marts
 from storeledger.sources import api_pages
@@ -210,22 +211,29 @@ def model_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_D
                  customers: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every checked table and model by name. The customer table is
     ``customers`` when given, else the one built from the landed customer pages."""
+    lines = marts.staged_lines(spark, tables_dir)
+    catalog = marts.staged_catalog(spark, tables_dir)
+    metrics = customer_marts.customer_metrics(lines, as_of)
+    rfm = customer_marts.mart_rfm(metrics)
+    history = demand.demand_history(lines, as_of)
+    recent_history = history.filter(F.col("ds") >= F.lit(as_of - dt.timedelta(days=730)))
     models = {
         "raw_orders": read_table(spark, tables_dir, "order_lines"),
         "raw_products": read_table(spark, tables_dir, "product_catalog"),
         "raw_forecast_runs": read_table(spark, tables_dir, "forecast_runs"),
         "raw_forecast_results": read_table(spark, tables_dir, "forecast_results"),
-        "stg_orders": marts.staged_lines(spark, tables_dir),
-        "stg_products": marts.staged_catalog(spark, tables_dir),
-        "int_customer_metrics": marts.customer_metrics_mart(spark, tables_dir, as_of),
-        "int_demand_history": marts.demand_history_table(spark, tables_dir, as_of),
-        "int_product_seasonality": marts.seasonality_table(spark, tables_dir, as_of),
-        "mart_sales_daily": marts.sales_daily_mart(spark, tables_dir),
-        "mart_rfm": marts.rfm_mart(spark, tables_dir, as_of),
-        "mart_customer_360": marts.customer_360_mart(spark, tables_dir, as_of),
-        "mart_product_performance": marts.product_performance_mart(spark, tables_dir, as_of),
+        "stg_orders": lines,
+        "stg_products": catalog,
+        "int_customer_metrics": metrics,
+        "int_demand_history": history,
+        "int_product_seasonality": demand.product_seasonality(recent_history, as_of),
+        "mart_sales_daily": sales.mart_sales_daily(lines),
+        "mart_rfm": rfm,
+        "mart_customer_360": customer_marts.mart_customer_360(rfm),
+        "mart_product_performance": sales.mart_product_performance(lines, catalog, as_of),
         "mart_demand_forecast": forecasting.demand_forecast_mart(spark, tables_dir, as_of),
-        "mart_inventory_health": marts.inventory_health_mart(spark, tables_dir, as_of),
+        "mart_inventory_health": inventory.mart_inventory_health(
+            read_table(spark, tables_dir, "stock_snapshots"), catalog, lines, as_of),
     }
     models["raw_customers"] = customers if customers is not None else customer_table(spark, tables_dir)
     return models
