@@ -78,9 +78,12 @@ def upsert_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sheet_order_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      load_time: dt.datetime | None = None) -> DataFrame:
     """Daily spreadsheet load: merge every cleaned row into order_lines, write
-    the table and its inserted/updated/skipped counts, return the table."""
+    the cleaned batch, the table and its inserted/updated/skipped counts under
+    ``out_dir``, return the table."""
     out_dir = out_dir or new_work_dir(spark, "sheet-load")
-    batch = _sheet_batch(spark, tables_dir)
+    # The cleaned rows feed both the merge and the outcome counts: parse once.
+    _sheet_batch(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/batch")
+    batch = spark.read.parquet(f"{out_dir}/batch")
     target = read_table(spark, tables_dir, "order_lines")
     cols = [c for c in ORDER_LINE_BUSINESS if c != "order_id"]
     merged = merge.upsert(target, batch, ["order_id"], cols, "_seq", "_supplied", load_time=load_time)
