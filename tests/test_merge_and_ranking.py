@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storeledger.operators import merge
-from storeledger.operators.ranking import add_ntile, add_rank_desc
+from storeledger.operators.ranking import add_ntile, add_rank_desc, materialise_counted
 
 COLS = ["a", "b"]
 
@@ -65,3 +65,18 @@ def test_ntile_with_fewer_rows_than_buckets(spark):
     df = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "id string, v int")
     got = {r.id: r.nt for r in add_ntile(df, [F.col("v").asc(), F.col("id").asc()], 5, "nt").collect()}
     assert got == {"a": 1, "b": 2, "c": 3}
+
+
+def test_single_task_and_distributed_paths_agree(spark):
+    rnd = random.Random(11)
+    rows = [(f"k{i:03d}", rnd.choice([None, 1, 4, 4, 9]), rnd.randint(0, 9)) for i in range(301)]
+    df, n = materialise_counted(spark.createDataFrame(rows, "id string, m int, r int"))
+    order = [F.col("r").asc(), F.col("id").asc()]
+
+    def ranked(limit):
+        out = add_rank_desc(df, "m", "id", "rk", partitions=4, rows=n, single_task_rows=limit)
+        return sorted(add_ntile(out, order, 5, "nt", partitions=3, rows=n, single_task_rows=limit)
+                      .select("id", "rk", "nt").collect())
+
+    assert n == 301
+    assert ranked(10_000) == ranked(0)
