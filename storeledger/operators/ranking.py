@@ -41,11 +41,12 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def with_positions(df: DataFrame, order: list[Column], pos_col: str,
-                   partitions: int | None = None) -> tuple[DataFrame, int]:
+                   partitions: int | None = None, keep_partition: bool = False) -> tuple[DataFrame, int]:
     """Add the 1-based position of each row in the total order ``order``.
 
     ``order`` must be a total order (end it with a unique key). Returns the
-    frame and the row count.
+    frame and the row count; with ``keep_partition`` the frame keeps the
+    range partition id as ``_rk_pid``.
     """
     spark = df.sparkSession
     n_parts = _partitions(df, partitions)
@@ -66,9 +67,9 @@ def with_positions(df: DataFrame, order: list[Column], pos_col: str,
     out = (
         tagged.join(F.broadcast(offsets_df), "_rk_pid")
         .withColumn(pos_col, F.col("_rk_off") + local + F.lit(1))
-        .drop("_rk_pid", "_rk_mid", "_rk_off")
+        .drop("_rk_mid", "_rk_off")
     )
-    return out, total
+    return (out if keep_partition else out.drop("_rk_pid")), total
 
 
 def ntile_from_position(pos: Column, n: int, k: int) -> Column:
@@ -98,11 +99,23 @@ def add_rank_desc(df: DataFrame, metric: str, key: str, name: str,
                   single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add SQL ``rank()`` by ``metric`` descending: ties share the rank of
     their first row and leave gaps. ``key`` makes the order total. ``rows``
-    is the known row count of ``df`` when it has been materialised."""
+    is the known row count of ``df`` when it has been materialised.
+
+    The rank of a row is the first position of its metric value. A value
+    held by many rows spans several range partitions, so first positions are
+    found per (partition, value), reduced per value over that small table,
+    and joined back on (partition, value): no join key holds more than one
+    range partition's rows.
+    """
     if _single_task(rows, single_task_rows):
         return df.withColumn(name, F.rank().over(Window.orderBy(F.col(metric).desc_nulls_last())))
     pos_col = f"_pos_{name}"
     order = [F.col(metric).desc_nulls_last(), F.col(key).asc_nulls_last()]
-    ranked, _ = with_positions(df, order, pos_col, partitions)
-    firsts = ranked.groupBy(metric).agg(F.min(pos_col).cast("int").alias(name))
-    return ranked.join(firsts, ranked[metric].eqNullSafe(firsts[metric]), "left").drop(firsts[metric]).drop(pos_col)
+    ranked, _ = with_positions(df, order, pos_col, partitions, keep_partition=True)
+    local = ranked.groupBy(F.col("_rk_pid").alias("_rk_fpid"), F.col(metric).alias("_rk_m")).agg(
+        F.min(pos_col).alias("_rk_first"))
+    first = local.groupBy(F.col("_rk_m").alias("_rk_gm")).agg(F.min("_rk_first").cast("int").alias(name))
+    firsts = local.join(first, F.col("_rk_m").eqNullSafe(F.col("_rk_gm"))).select("_rk_fpid", "_rk_m", name)
+    joined = ranked.join(firsts, (F.col("_rk_pid") == F.col("_rk_fpid")) & F.col(metric).eqNullSafe(F.col("_rk_m")),
+                         "left")
+    return joined.drop("_rk_pid", "_rk_fpid", "_rk_m", pos_col)

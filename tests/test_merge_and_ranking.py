@@ -80,3 +80,13 @@ def test_single_task_and_distributed_paths_agree(spark):
 
     assert n == 301
     assert ranked(10_000) == ranked(0)
+
+
+def test_rank_with_one_hot_metric_value_spanning_partitions(spark):
+    # a third of the rows share one metric value, plus NULLs
+    rows = [(f"h{i:04d}", 0) for i in range(400)] + [(f"o{i:04d}", i % 37) for i in range(800)] \
+        + [(f"n{i:02d}", None) for i in range(20)]
+    df = spark.createDataFrame(rows, "id string, m int")
+    ours = add_rank_desc(df, "m", "id", "rk", partitions=9)
+    ref = df.select("id", F.rank().over(Window.orderBy(F.col("m").desc_nulls_last())).alias("rk"))
+    assert sorted(ours.select("id", "rk").collect()) == sorted(ref.collect())
