@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import row_digest
+from storeledger.session import cut_lineage
 
 
 def _load_time(load_time: dt.datetime | None) -> Column:
@@ -77,22 +78,67 @@ def upsert(target: DataFrame, batch: DataFrame, key: list[str], columns: list[st
     return existing.unionByName(new_rows.select(*existing.columns))
 
 
+SINGLE_TASK_ROWS = 1_000_000  # a batch up to this size may keep any one key in one task
+
+
+def _previous_by_key_window(batch: DataFrame, key: list[str], columns: list[str], seq: str,
+                            keep: list[str]) -> DataFrame:
+    w = Window.partitionBy(*key).orderBy(F.col(seq))
+    return batch.select(
+        *keep, F.lag(F.lit(1)).over(w).isNotNull().alias("_has_prev"),
+        *[F.lag(F.col(c)).over(w).alias(f"_p_{c}") for c in columns],
+    )
+
+
+def _previous_by_range(batch: DataFrame, key: list[str], columns: list[str], seq: str,
+                       keep: list[str], partitions: int | None) -> DataFrame:
+    n_parts = partitions or max(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = cut_lineage(
+        batch.select(*keep).repartitionByRange(n_parts, *[F.col(k) for k in key], F.col(seq))
+        .withColumn("_pid", F.spark_partition_id())
+    )
+    w = Window.partitionBy("_pid", *key).orderBy(F.col(seq))
+    local = ranged.select(
+        *keep, "_pid", F.lag(F.lit(1)).over(w).isNotNull().alias("_local_prev"),
+        *[F.lag(F.col(c)).over(w).alias(f"_l_{c}") for c in columns],
+    )
+    summary = ranged.groupBy("_pid", *key).agg(F.max_by(F.struct(*columns), F.col(seq)).alias("_last"))
+    carry = summary.select(
+        F.col("_pid").alias("_c_pid"), *[F.col(k).alias(f"_c_{k}") for k in key],
+        F.lag("_last").over(Window.partitionBy(*key).orderBy("_pid")).alias("_carry"),
+    )
+    on = F.col("_pid") == F.col("_c_pid")
+    for k in key:
+        on = on & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
+    return local.join(carry, on, "left").select(
+        *keep, (F.col("_local_prev") | F.col("_carry").isNotNull()).alias("_has_prev"),
+        *[F.when(F.col("_local_prev"), F.col(f"_l_{c}")).otherwise(F.col("_carry").getField(c)).alias(f"_p_{c}")
+          for c in columns],
+    )
+
+
 def upsert_outcomes(target: DataFrame, batch: DataFrame, key: list[str], columns: list[str], seq: str,
-                    supplied: str | None = None) -> DataFrame:
+                    supplied: str | None = None, partitions: int | None = None, rows: int | None = None,
+                    single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Classify every batch row as inserted, updated or skipped.
 
     A row is compared, on the columns it supplies, with the previous row of
     its key in the batch, else with the target row; with neither it is an
-    insert. The window is keyed by the merge key, so it holds one key's
-    repeats only.
+    insert.
+
+    ``rows`` is the batch's row count when known. Up to ``single_task_rows``
+    the previous row comes from a window keyed by the merge key. Larger or
+    uncounted batches may repeat one key across much of the batch, so they
+    are range-partitioned on (key, seq) and materialised: a hot key spans
+    several partitions, the previous row is taken inside (partition, key)
+    groups, and the first row of a group takes the last row of its key in an
+    earlier partition from a per-(partition, key) summary.
     """
-    w = Window.partitionBy(*key).orderBy(F.col(seq))
-    prev = {c: F.lag(F.col(c)).over(w) for c in columns}
-    tagged = batch.select(
-        *key, seq, *columns, *([supplied] if supplied else []),
-        F.lag(F.lit(1)).over(w).isNotNull().alias("_has_prev"),
-        *[prev[c].alias(f"_p_{c}") for c in columns],
-    )
+    keep = [*key, seq, *columns, *([supplied] if supplied else [])]
+    if rows is not None and rows <= single_task_rows:
+        tagged = _previous_by_key_window(batch, key, columns, seq, keep)
+    else:
+        tagged = _previous_by_range(batch, key, columns, seq, keep, partitions)
     tgt = target.select(*key, *[F.col(c).alias(f"_t_{c}") for c in columns], F.lit(True).alias("_in_target"))
     joined = tagged.join(tgt, key, "left")
     differs = F.lit(False)

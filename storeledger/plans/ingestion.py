@@ -88,8 +88,8 @@ def sheet_order_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     cols = [c for c in ORDER_LINE_BUSINESS if c != "order_id"]
     merged = merge.upsert(target, batch, ["order_id"], cols, "_seq", "_supplied", load_time=load_time)
     merged.write.mode("overwrite").parquet(f"{out_dir}/order_lines")
-    merge.outcome_counts(merge.upsert_outcomes(target, batch, ["order_id"], cols, "_seq", "_supplied")).write.mode(
-        "overwrite").parquet(f"{out_dir}/load_counts")
+    outcomes = merge.upsert_outcomes(target, batch, ["order_id"], cols, "_seq", "_supplied", rows=batch.count())
+    merge.outcome_counts(outcomes).write.mode("overwrite").parquet(f"{out_dir}/load_counts")
     return spark.read.parquet(f"{out_dir}/order_lines").select(*target.columns)
 
 

@@ -91,7 +91,7 @@ def entity_batch(spark: SparkSession, entity: str, pages: DataFrame, current: Da
     time_col = "ingested_at" if spec.hashed else None
     merged = merge.upsert(current, rows, spec.key, spec.columns, "_seq", load_time=load_time,
                           hash_col=hash_col, time_col=time_col)
-    outcomes = merge.upsert_outcomes(current, rows, spec.key, spec.columns, "_seq")
+    outcomes = merge.upsert_outcomes(current, rows, spec.key, spec.columns, "_seq", rows=rows.count())
     return merged, outcomes
 
 

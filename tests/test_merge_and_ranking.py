@@ -90,3 +90,38 @@ def test_rank_with_one_hot_metric_value_spanning_partitions(spark):
     ours = add_rank_desc(df, "m", "id", "rk", partitions=9)
     ref = df.select("id", F.rank().over(Window.orderBy(F.col("m").desc_nulls_last())).alias("rk"))
     assert sorted(ours.select("id", "rk").collect()) == sorted(ref.collect())
+
+
+def _brute_outcomes(target_rows, batch_rows):
+    """Plain-Python classification: previous batch row of the key in seq
+    order, else the target row, else an insert."""
+    tgt = {r[0]: r[1:3] for r in target_rows}
+    out, last = {}, {}
+    for k, a, b, seq in sorted(batch_rows, key=lambda r: (r[0] is None, r[0] or "", r[3])):
+        base = last.get(k, tgt.get(k))
+        if k not in last and k not in tgt:
+            out[(k, seq)] = "inserted"
+        elif base != (a, b):
+            out[(k, seq)] = "updated"
+        else:
+            out[(k, seq)] = "skipped"
+        last[k] = (a, b)
+    return out
+
+
+def test_outcomes_with_a_hot_key_across_partitions(spark):
+    rnd = random.Random(5)
+    # a third of the rows repeat key k1; NULL keys and repeated values are included
+    batch_rows = [("k1", rnd.choice(["x", "y"]), rnd.choice([1, 2]), i) for i in range(300)]
+    batch_rows += [(f"k{rnd.randint(2, 60)}", rnd.choice(["x", "z"]), rnd.choice([1, 2, 3]), 300 + i) for i in range(550)]
+    batch_rows += [(None, "x", 1, 900 + i) for i in range(50)]
+    rnd.shuffle(batch_rows)
+    target_rows = [("k1", "x", 1), ("k2", "y", 2), ("k7", "x", 1)]
+    target = spark.createDataFrame([(k, a, b, "h", dt.datetime(2024, 1, 1)) for k, a, b in target_rows],
+                                   "k string, a string, b int, _row_hash string, ingested_at timestamp_ntz")
+    batch = spark.createDataFrame(batch_rows, "k string, a string, b int, seq int")
+    want = _brute_outcomes(target_rows, batch_rows)
+    for limit in (0, 10_000):  # range path, then the single-task window path
+        got = {(r.k, r.seq): r.outcome for r in merge.upsert_outcomes(
+            target, batch, ["k"], COLS, "seq", partitions=7, rows=len(batch_rows), single_task_rows=limit).collect()}
+        assert got == want
