@@ -11,7 +11,7 @@ from storeledger.functions import rules as L
 from storeledger.operators import customers as customer_marts
 from storeledger.operators import demand, inventory, normalize, sales
 from storeledger.operators import quality as Q
-from storeledger.plans import REPORT_DATE, analytics, forecasting, marts
+from storeledger.plans import REPORT_DATE, forecasting, marts
 from storeledger.sources import api_pages
 from storeledger.sources.tables import read_table
 from storeledger.plans.reference_sql import WITH_STAGED, WITH_CUSTOMER_MARTS
@@ -50,15 +50,19 @@ def _keys(df: DataFrame, name: str, cols: list[str]) -> DataFrame:
 
 def unique_key_violations(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Repeated keys of the catalogue, forecast runs, marts and demand history."""
+    lines = marts.staged_lines(spark, tables_dir)
+    catalog = marts.staged_catalog(spark, tables_dir)
+    metrics = customer_marts.customer_metrics(lines, as_of)
+    stock = read_table(spark, tables_dir, "stock_snapshots")
     checks = [
         (read_table(spark, tables_dir, "product_catalog"), "product_catalog.product_code", ["product_code"]),
-        (marts.staged_catalog(spark, tables_dir), "staged_products.product_code", ["product_code"]),
+        (catalog, "staged_products.product_code", ["product_code"]),
         (read_table(spark, tables_dir, "forecast_runs"), "forecast_runs.run_id", ["run_id"]),
-        (marts.customer_metrics_mart(spark, tables_dir, as_of), "customer_metrics.customer_id", ["customer_id"]),
-        (analytics.customer_rfm(spark, tables_dir, as_of), "customer_rfm.customer_id", ["customer_id"]),
-        (analytics.product_performance(spark, tables_dir, as_of), "product_performance.product_code", ["product_code"]),
-        (marts.inventory_health_mart(spark, tables_dir, as_of), "inventory_health.product_code", ["product_code"]),
-        (marts.demand_history_table(spark, tables_dir, as_of), "demand_history.product_code|ds", ["product_code", "ds"]),
+        (metrics, "customer_metrics.customer_id", ["customer_id"]),
+        (customer_marts.mart_rfm(metrics), "customer_rfm.customer_id", ["customer_id"]),
+        (sales.mart_product_performance(lines, catalog, as_of), "product_performance.product_code", ["product_code"]),
+        (inventory.mart_inventory_health(stock, catalog, lines, as_of), "inventory_health.product_code", ["product_code"]),
+        (demand.demand_history(lines, as_of), "demand_history.product_code|ds", ["product_code", "ds"]),
     ]
     out = None
     for df, name, cols in checks:
