@@ -67,12 +67,16 @@ def _sheet_batch(spark, tables_dir):
     return rows.withColumn("_seq", F.struct("file_name", "row_num", "sheet_index"))
 
 
-def upsert_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inserted, updated and skipped spreadsheet rows against order_lines."""
-    batch = _sheet_batch(spark, tables_dir)
+def upsert_outcome_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Inserted, updated and skipped spreadsheet rows against order_lines.
+    The cleaned batch is written once under ``out_dir`` so its size is known."""
+    out_dir = out_dir or new_work_dir(spark, "sheet-outcomes")
+    _sheet_batch(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/batch")
+    batch = spark.read.parquet(f"{out_dir}/batch")
     target = read_table(spark, tables_dir, "order_lines")
     cols = [c for c in ORDER_LINE_BUSINESS if c != "order_id"]
-    return merge.outcome_counts(merge.upsert_outcomes(target, batch, ["order_id"], cols, "_seq", "_supplied"))
+    return merge.outcome_counts(merge.upsert_outcomes(target, batch, ["order_id"], cols, "_seq", "_supplied",
+                                                      rows=batch.count()))
 
 
 def sheet_order_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
