@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from storeledger.session import ship_package
 
@@ -13,7 +14,7 @@ from storeledger.session import ship_package
 SLICE_BYTES = 8 << 20
 
 
-def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for functions that use this package on the executors."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)

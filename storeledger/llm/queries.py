@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import compression_bands, merge_dropout, shard_tree, token_records, web_archive, word_language
+from storeledger.llm import compression_bands, decontamination, line_runs, merge_dropout, shard_tree, token_records, web_archive, word_language
 from storeledger.session import new_work_dir
 from storeledger.sources.tables import read_table
 
@@ -56,3 +56,13 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = web_archive.write_archives(pages, folder, date="1970-01-01T00:00:00Z")
     index = web_archive.build_index(captures, folder)
     return web_archive.read_records(web_archive.look_up(pages, index), folder, with_payload=False).drop("payload", "url")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the line runs that repeat earlier ones."""
+    return line_runs.remove_repeated_runs(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return decontamination.contained_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
