@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import compression_bands, decontamination, line_runs, merge_dropout, shard_tree, token_records, web_archive, word_language
+from storeledger.llm import compression_bands, decontamination, line_runs, merge_dropout, near_duplicates, shard_tree, token_records, web_archive, word_language
 from storeledger.session import new_work_dir
 from storeledger.sources.tables import read_table
 
@@ -66,3 +66,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return decontamination.contained_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
