@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import compression_bands, decontamination, line_runs, merge_dropout, near_duplicates, shard_tree, token_records, web_archive, word_language
+from storeledger.llm import compression_bands, decontamination, line_runs, merge_dropout, near_duplicates, repeated_bytes, shard_tree, token_records, web_archive, word_language
 from storeledger.session import new_work_dir
 from storeledger.sources.tables import read_table
 
@@ -71,3 +71,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What byte-level deduplication removes from every document, and a digest of the rest."""
+    return repeated_bytes.remove_repeated_bytes(read_table(spark, tables_dir, "documents")).drop("rest")

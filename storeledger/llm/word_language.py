@@ -186,6 +186,26 @@ def train(labelled: DataFrame, texts_per_language: int = 300, seed: int = 0) ->
     return fit([(r["text"], r["lang"]) for r in sample.select("text", "lang").toLocalIterator()], seed=seed)
 
 
+def label(texts: list[str | None], model: WordModel) -> tuple[np.ndarray, ...]:
+    """Per text: its language's number (one past the last for ``und``), the score,
+    the number of words with a letter and the changes of language between them."""
+    words = [letters(t) if model.languages else [] for t in texts]
+    lengths = np.array(list(map(len, words)))
+    number, score = np.full(len(words), len(model.languages)), np.zeros(len(words))
+    switches, some = np.zeros(len(words), np.int64), np.flatnonzero(lengths)
+    if len(some):
+        size = lengths[some]
+        chance, _ = forward_backward(model.emissions([w for ws in words for w in ws]), size, model.transitions)
+        first = np.cumsum(size) - size
+        mean = np.add.reduceat(chance, first) / size[:, None]
+        number[some], score[some] = mean.argmax(axis=1), np.clip(mean.max(axis=1), 0, 1)
+        best = chance.argmax(axis=1)
+        change = np.concatenate([[0], best[1:] != best[:-1]])
+        change[first] = 0
+        switches[some] = np.add.reduceat(change, first)
+    return number, score, lengths, switches
+
+
 def identify(docs: DataFrame, model: WordModel) -> DataFrame:
     """The language of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -197,25 +217,23 @@ def identify(docs: DataFrame, model: WordModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learned = shared.value
-        names = np.array([*learned.languages, UNKNOWN], object)
+        names = np.array([*shared.value.languages, UNKNOWN], object)
         for batch in slices(batches):
-            words = [letters(t) if learned.languages else [] for t in batch.column("text").to_pylist()]
-            lengths = np.array(list(map(len, words)))
-            label, score = np.full(len(words), len(names) - 1), np.zeros(len(words))
-            switches = np.zeros(len(words), np.int64)
-            some = np.flatnonzero(lengths)
-            if len(some):
-                size = lengths[some]
-                chance, _ = forward_backward(learned.emissions([w for ws in words for w in ws]), size, learned.transitions)
-                first = np.cumsum(size) - size
-                mean = np.add.reduceat(chance, first) / size[:, None]
-                label[some], score[some] = mean.argmax(axis=1), np.clip(mean.max(axis=1), 0, 1)
-                best = chance.argmax(axis=1)
-                change = np.concatenate([[0], best[1:] != best[:-1]])
-                change[first] = 0
-                switches[some] = np.add.reduceat(change, first)
-            columns = [batch.column("doc_id"), pa.array(names[label].tolist(), pa.string()), pa.array(score), pa.array(lengths), pa.array(switches)]
+            number, *measures = label(batch.column("text").to_pylist(), shared.value)
+            columns = [batch.column("doc_id"), pa.array(names[number].tolist(), pa.string()), *map(pa.array, measures)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "n_words", "n_switches"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, SCHEMA)
+
+
+def with_known_language(docs: DataFrame, model: WordModel, least_score: float = 0.4) -> DataFrame:
+    """``docs`` with all their columns, without rows of unknown language: those with
+    no letters, or whose best language has a score under ``least_score``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            number, score, *_ = label(batch.column("text").to_pylist(), shared.value)
+            yield batch.filter(pa.array((number < len(shared.value.languages)) & (score >= least_score)))
+
+    return map_batches(docs, run, docs.schema)
