@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,18 +48,29 @@ class MergeDropout:
             else:
                 self.ids[piece], self.scores[piece] = i, model.get_score(i)
                 self.pieces.append(piece.replace(SPACE, " ").encode())
+        self.neighbours = {p.replace(SPACE, " ")[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
+        self.stems: dict[tuple[str, int], tuple[int, ...]] = {}
         self.limit, self.seed = int(dropout * (1 << 32)), seed
-        self.cache = BoundedCache(lambda keys: [self.encode_word(*k) for k in keys])
+        self.caches: dict[int, BoundedCache] = {}
 
     def encode_word(self, word: str, variant: int = 0) -> tuple[int, ...]:
         """Ids of one word, which may start with spaces."""
+        if len(word) > 2 and word[-1] in ".,!?;:" and word[-2:] not in self.neighbours:
+            # No piece holds these two characters in a row, so the mark stands alone.
+            stem = self.stems.get((word[:-1], variant))
+            if stem is None:
+                stem = self.encode_word(word[:-1], variant)
+                if len(self.stems) > STEMS:
+                    self.stems.clear()
+                self.stems[word[:-1], variant] = stem
+            return stem + self.piece_ids([word[-1]])
         # A literal U+2581 would decode as a space, so it goes to its bytes: a lone
         # surrogate stands for it, which no piece holds.
         symbols = list(word.replace(SPACE, "\udc00").replace(" ", SPACE))
         key = zlib.crc32(word.encode(), self.seed * 0x9E3779B1 + variant & 0xFFFFFFFF)
         if len(symbols) > 40:
             return self.piece_ids(self.merge_long(symbols, key))
-        score_of, dropped = self.scores.get, self.dropped
+        score_of, dropped, limit = self.scores.get, self.dropped, self.limit
         starts = list(range(len(symbols) + 1))
         # agenda[i] is the score of joining symbols i and i + 1.
         agenda = [score_of(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
@@ -67,7 +79,7 @@ class MergeDropout:
             if best == NEVER:
                 break
             i = agenda.index(best)
-            if dropped(key, starts[i], starts[i + 1], starts[i + 2]):
+            if limit and dropped(key, starts[i], starts[i + 1], starts[i + 2]):
                 agenda[i] = NEVER
                 continue
             symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
@@ -80,8 +92,8 @@ class MergeDropout:
 
     def dropped(self, key: int, start: int, middle: int, end: int) -> bool:
         """Whether the keyed hash skips the merge of two neighbours at this place."""
-        place = key ^ (start * 0x85EBCA6B + middle * 0xC2B2AE35 + end * 0x27D4EB2F)
-        return (place * 0x9E3779B97F4A7C15 >> 29 & 0xFFFFFFFF) < self.limit
+        place = key + start * 40503 + middle * 30011 + end * 52711 & 0xFFFFFFFF
+        return ((place ^ place >> 15) * 0x2C1B3C6D & 0xFFFFFFFF) < self.limit
 
     def merge_long(self, symbols: list[str], key: int) -> list[str]:
         """The same merges with a heap, for words that are very long."""
@@ -120,18 +132,21 @@ class MergeDropout:
                 out.extend(self.byte_ids[b] for b in s.replace("\udc00", SPACE).encode())
         return tuple(out)
 
-    def encode(self, text: str, variant: int = 0) -> list[int]:
+    def encode(self, text: str, variant: int = 0) -> np.ndarray:
         """Ids of a text. The model's leading space is added, as it is in training."""
-        keys = [(w, variant) for w in words_of(text)]
-        self.cache.ensure(set(keys))
-        return [i for k in keys for i in self.cache[k]]
+        words = words_of(text)
+        if variant not in self.caches:
+            self.caches[variant] = BoundedCache(lambda keys: [np.array(self.encode_word(k, variant), np.int32).tobytes() for k in keys], 200_000)
+        self.caches[variant].ensure(set(words))
+        return np.frombuffer(b"".join(map(self.caches[variant].__getitem__, words)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        pieces = self.pieces
-        return b"".join([pieces[i] for i in ids]).decode()[1:]
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode()[1:]
 
 
 NEVER = float("-inf")
+#: Most words without their closing mark that are remembered.
+STEMS = 200_000
 _coders: dict[tuple, MergeDropout] = {}
 
 
@@ -161,7 +176,9 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, see
             for text, variant in zip(batch.column("text").to_pylist(), batch.column("variant").to_pylist(), strict=True):
                 ids.append(coder.encode(text or "", variant))
                 exact.append(coder.decode(ids[-1]) == (text or ""))
-            columns = [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(list(map(len, ids)), pa.int64()), pa.array(exact)]
+            sizes = np.array(list(map(len, ids)))
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate(ids)))
+            columns = [batch.column("doc_id"), lists, pa.array(sizes, pa.int64()), pa.array(exact)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "n_tokens", "lossless"])
 
     doc_id = F.col("doc_id").cast("long")

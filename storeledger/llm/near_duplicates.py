@@ -10,8 +10,8 @@ their full sets.
 A band can be shared by a large part of all texts, so the pairs of a bucket are
 never listed. Each member is first compared with the bucket's hub, the member that
 meets most others. Members that are still in different groups are then compared
-inside Spark tasks, a block of members against another, and only pairs that pass
-the signature check leave the task.
+inside Spark tasks, a block of members against another, and only links that join
+two groups leave the task.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ class Search:
     band_rows: int = 5
     batch: int = 45
     miss: float = 1e-5
-    block: int = 1500
+    block: int = 1000
 
     @property
     def hashes(self) -> int:
@@ -178,51 +178,64 @@ def components(links: DataFrame) -> DataFrame:
     return cut_lineage(roots)
 
 
-def open_pairs(members: DataFrame, roots: DataFrame, classes: DataFrame, search: Search) -> DataFrame:
-    """Likely pairs within the buckets between members of different groups.
+def open_links(members: DataFrame, roots: DataFrame, classes: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
+    """Links between members of different groups that share a bucket.
 
-    A large bucket is cut into blocks, and each pair of blocks is a task's unit of
-    work. Pairs with the hub were compared before.
+    Buckets with one hub have much the same members, so they are searched as one. A
+    large one is cut into blocks, and each pair of blocks is a task's unit of work.
+    Signatures are compared first, then full sets. A task reports only links that
+    join two groups it did not join before, so they are never more than its rows.
     """
 
+    def compare(rows: list[pa.RecordBatch], steps: list[tuple[int, int]]) -> pa.RecordBatch:
+        t = pa.Table.from_batches(rows)
+        node, root, block = (t.column(c).to_numpy() for c in ("node", "root", "block"))
+        root, low, high = root.copy(), t.column("low")[0].as_py(), t.column("high")[0].as_py()
+        marks = np.frombuffer(b"".join(t.column("signature").to_pylist()), np.uint8).reshape(-1, search.hashes)
+        items = [np.frombuffer(x, np.uint64) for x in t.column("items").to_pylist()]
+        sizes, found = np.array(list(map(len, items))), []
+        for i in np.flatnonzero(block == low):
+            others = np.flatnonzero((root != root[i]) & (block == high))
+            if low == high:
+                others = others[others > i]
+            good = others[likely(np.broadcast_to(marks[i], (len(others), search.hashes)), marks[others], steps)]
+            for start in range(0, len(good), 256):
+                some = good[start:start + 256]
+                first = np.cumsum(sizes[some]) - sizes[some]
+                both = np.add.reduceat(np.isin(np.concatenate([items[j] for j in some]), items[i]), first, dtype=np.int64)
+                for j in some[100 * both >= search.percent * (sizes[i] + sizes[some] - both)]:
+                    if root[i] != root[j]:
+                        found.append((node[i], node[j]))
+                        root[root == root[j]] = root[i]
+        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps, held, last = search.least_matches(), [], None
-
-        def compare(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-            t = pa.Table.from_batches(rows)
-            node, root, block = (t.column(c).to_numpy() for c in ("node", "root", "block"))
-            marks = np.frombuffer(b"".join(t.column("signature").to_pylist()), np.uint8).reshape(-1, search.hashes)
-            low, high = t.column("low")[0].as_py(), t.column("high")[0].as_py()
-            found = []
-            for i in np.flatnonzero(block == low):
-                others = np.flatnonzero((root != root[i]) & (block == high) & ((node > node[i]) | (low != high)))
-                good = others[likely(np.broadcast_to(marks[i], (len(others), search.hashes)), marks[others], steps)]
-                found += [(min(node[i], n), max(node[i], n)) for n in node[good]]
-            return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
-
         for batch in batches:
-            group = np.stack([batch.column(c).to_numpy() for c in ("key", "low", "high")], axis=1)
+            group = np.stack([batch.column(c).to_numpy() for c in ("hub", "low", "high")], axis=1)
             cuts = [0, *(np.flatnonzero((group[1:] != group[:-1]).any(axis=1)) + 1).tolist(), len(group)]
             for start, end in pairwise(cuts):
                 if end > start:
                     if held and tuple(group[start]) != last:
-                        yield compare(held)
+                        yield compare(held, steps)
                         held = []
                     held.append(batch.slice(start, end - start))
                     last = tuple(group[start])
         if held:
-            yield compare(held)
-
-    rows = (members.where("node != hub and n > 2").join(roots, "node", "left")
-            .select("key", "node", "n", F.coalesce("root", "node").alias("root")))
-    mixed = rows.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("key")
-    blocks = F.ceil(F.col("n") / search.block).cast("int")
-    rows = (rows.join(mixed, "key", "left_semi").join(classes.select("node", "signature"), "node")
-            .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+            yield compare(held, steps)
+
+    # Pairs with the hub were compared before, and a bucket of two has no others.
+    rows = (members.where("node != hub and n > 2").select("hub", "node").distinct().join(roots, "node", "left")
+            .select("hub", "node", F.coalesce("root", "node").alias("root")))
+    mixed = rows.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n"))
+    mixed = mixed.where("least != most").select("hub", F.ceil(F.col("n") / search.block).cast("int").alias("blocks"))
+    full = classes.select("node", "signature").join(sets, "node")
+    rows = (rows.join(mixed, "hub").join(full, "node")
+            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "root", "signature"))
-    unit = ["key", "low", "high"]
-    return map_batches(rows.repartition(*unit).sortWithinPartitions(*unit), run, PAIR).distinct()
+            .select("hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "root", "signature", "items"))
+    unit = ["hub", "low", "high"]
+    return map_batches(rows.repartition(*unit).sortWithinPartitions(*unit), run, PAIR)
 
 
 def near_duplicate_groups(docs: DataFrame, search: Search = Search()) -> DataFrame:
@@ -257,7 +270,7 @@ def near_duplicate_groups(docs: DataFrame, search: Search = Search()) -> DataFra
 
     stars = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     links = cut_lineage(confirmed(likely_pairs(stars, classes, search), sets, search))
-    more = cut_lineage(confirmed(open_pairs(members, components(links), classes, search), sets, search))
+    more = cut_lineage(open_links(members, components(links), classes, sets, search))
     roots = components(links.unionByName(more))
 
     labelled = classes.select("digest", "node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ GRAM = 36
 #: Bits of a position within a piece of text, and suffixes in a piece.
 PLACE = 15
 PIECE = (1 << PLACE) - LENGTH
+SORT_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 NULL_ID = -(1 << 63)
 DOC = ["doc_key", "text_hash"]
@@ -129,9 +131,9 @@ def later_copies(texts: DataFrame, parts: int) -> DataFrame:
                 for anchors, first, end in anchored(text):
                     at = np.minimum(np.searchsorted(known, anchors), len(known) - 1)
                     some = np.flatnonzero(known[at] == anchors)
-                    for part, a, b in zip((anchors[some] % np.uint64(parts)).tolist(), first[some].tolist(), end[some].tolist(), strict=True):
-                        places, blocks = packed.setdefault(part, ([], []))
-                        places += (row["doc_key"], row["text_hash"], a, b - a + LENGTH - 1)
+                    for anchor, a, b in zip(anchors[some].tolist(), first[some].tolist(), end[some].tolist(), strict=True):
+                        places, blocks = packed.setdefault(anchor % parts, ([], []))
+                        places += (row["doc_key"], row["text_hash"], a, b - a + LENGTH - 1, anchor)
                         blocks.append(text[a:b + LENGTH - 1])
             values = [[k, np.array(p, np.int64).tobytes(), b"".join(b)] for k, (p, b) in packed.items()]
             columns = [pa.array([v[i] for v in values], kind) for i, kind in enumerate((pa.int32(), pa.binary(), pa.binary()))]
@@ -141,12 +143,21 @@ def later_copies(texts: DataFrame, parts: int) -> DataFrame:
         rows = [r for b in batches for r in zip(b.column("places").to_pylist(), b.column("bytes").to_pylist(), strict=True)]
         if not rows:
             return
-        places = np.frombuffer(b"".join(p for p, _ in rows), np.int64).reshape(-1, 4)
-        data = np.frombuffer(b"".join(d for _, d in rows), np.uint8)
-        spans = repeats(places, data)
-        for i in range(0, len(spans), 50_000):
-            columns = [pa.array(spans[i:i + 50_000, k], pa.int64()) for k in range(4)]
-            yield pa.RecordBatch.from_arrays(columns, [*DOC, "start", "end"])
+        places = np.frombuffer(b"".join(p for p, _ in rows), np.int64).reshape(-1, 5)
+        data = b"".join(d for _, d in rows)
+        del rows
+        # Whole anchors are sorted at a time, about SORT_BYTES of text.
+        offset = np.cumsum(places[:, 3]) - places[:, 3]
+        order = np.argsort(places[:, 4], kind="stable")
+        anchors, total = places[order, 4], np.cumsum(places[order, 3])
+        fresh = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+        share = total[fresh] // SORT_BYTES
+        cuts = [*fresh[np.concatenate([[True], share[1:] != share[:-1]])].tolist(), len(order)]
+        for start, end in pairwise(cuts):
+            some = order[start:end]
+            blocks = [data[a:a + n] for a, n in zip(offset[some].tolist(), places[some, 3].tolist(), strict=True)]
+            spans = repeats(places[some, :4], np.frombuffer(b"".join(blocks), np.uint8))
+            yield pa.RecordBatch.from_arrays([pa.array(spans[:, k], pa.int64()) for k in range(4)], [*DOC, "start", "end"])
 
     blocks = map_batches(texts, cut, "part int, places binary, bytes binary").repartition(parts, "part")
     return map_batches(blocks, sort, "doc_key long, text_hash long, start long, end long")
@@ -214,7 +225,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     (maximal removed runs) and ``rest``, the other bytes. A null text is empty. Rows
     with the same id and text count as one document. Other columns are not read.
     """
-    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_key"), F.xxhash64(data).alias("text_hash"), data.alias("text"))
     # Later copies of a whole text go in full and need no sort.
