@@ -125,16 +125,24 @@ def later_copies(texts: DataFrame, parts: int) -> DataFrame:
         """Blocks of bytes around repeated anchors, packed by the anchor's part."""
         names = ["part", "places", "bytes"]
         for batch in slices(batches):
-            packed: dict[int, tuple[list, list]] = {}
+            places, blocks = [], []
             for row in batch.to_pylist():
                 text, known = row["text"], np.unique(np.frombuffer(b"".join(row["keys"]), np.uint64))
                 for anchors, first, end in anchored(text):
                     at = np.minimum(np.searchsorted(known, anchors), len(known) - 1)
                     some = np.flatnonzero(known[at] == anchors)
                     for anchor, a, b in zip(anchors[some].tolist(), first[some].tolist(), end[some].tolist(), strict=True):
-                        places, blocks = packed.setdefault(anchor % parts, ([], []))
-                        places += (row["doc_key"], row["text_hash"], a, b - a + LENGTH - 1, anchor)
+                        places.append((row["doc_key"], row["text_hash"], a, b - a + LENGTH - 1, anchor))
                         blocks.append(text[a:b + LENGTH - 1])
+            fresh, copies = first_blocks(places, blocks)
+            packed: dict[int, tuple[list, list]] = {}
+            for i in fresh:
+                rows = packed.setdefault(places[i][4] % parts, ([], []))
+                rows[0].append(places[i])
+                rows[1].append(blocks[i])
+            for i in copies:
+                # A copy goes without its bytes, which a negative length tells.
+                packed.setdefault(places[i][4] % parts, ([], []))[0].append((*places[i][:3], -places[i][3], places[i][4]))
             values = [[k, np.array(p, np.int64).tobytes(), b"".join(b)] for k, (p, b) in packed.items()]
             columns = [pa.array([v[i] for v in values], kind) for i, kind in enumerate((pa.int32(), pa.binary(), pa.binary()))]
             yield pa.RecordBatch.from_arrays(columns, names)
@@ -146,6 +154,8 @@ def later_copies(texts: DataFrame, parts: int) -> DataFrame:
         places = np.frombuffer(b"".join(p for p, _ in rows), np.int64).reshape(-1, 5)
         data = b"".join(d for _, d in rows)
         del rows
+        copies, places = places[places[:, 3] < 0], places[places[:, 3] > 0]
+        yield spans_batch(np.column_stack([copies[:, :3], copies[:, 2] - copies[:, 3]]))
         # Whole anchors are sorted at a time, about SORT_BYTES of text.
         offset = np.cumsum(places[:, 3]) - places[:, 3]
         order = np.argsort(places[:, 4], kind="stable")
@@ -156,13 +166,32 @@ def later_copies(texts: DataFrame, parts: int) -> DataFrame:
         for start, end in pairwise(cuts):
             some = order[start:end]
             blocks = [data[a:a + n] for a, n in zip(offset[some].tolist(), places[some, 3].tolist(), strict=True)]
-            spans = repeats(places[some, :4], np.frombuffer(b"".join(blocks), np.uint8))
-            yield pa.RecordBatch.from_arrays([pa.array(spans[:, k], pa.int64()) for k in range(4)], [*DOC, "start", "end"])
+            fresh, again = first_blocks(list(map(tuple, places[some].tolist())), blocks)
+            same = places[some[again]]
+            yield spans_batch(np.column_stack([same[:, :3], same[:, 2] + same[:, 3]]))
+            yield spans_batch(repeats(places[some[fresh], :4], np.frombuffer(b"".join([blocks[i] for i in fresh]), np.uint8)))
 
     blocks = map_batches(texts, cut, "part int, places binary, bytes binary").repartition(parts, "part")
     return map_batches(blocks, sort, "doc_key long, text_hash long, start long, end long")
 
 
+def spans_batch(spans: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(spans[:, k], pa.int64()) for k in range(4)], [*DOC, "start", "end"])
+
+
+def first_blocks(places: list[tuple], blocks: list[bytes]) -> tuple[list[int], list[int]]:
+    """Tell the earliest of equal blocks from its later copies, which repeat in full."""
+    seen: dict[bytes, int] = {}
+    fresh, copies = [], []
+    for i in sorted(range(len(places)), key=places.__getitem__):
+        first = seen.setdefault(blocks[i], i)
+        if first == i:
+            fresh.append(i)
+        elif places[first][:3] != places[i][:3]:
+            copies.append(i)
+    return fresh, copies
+
+
 def repeats(places: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Spans (document key, text hash, start, end) of ``data`` that repeat earlier bytes.
 
