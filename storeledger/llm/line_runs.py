@@ -88,7 +88,8 @@ def later_copies(docs: DataFrame, min_words: int) -> DataFrame:
         found = found.unionByName(more)
     interval = ["size", "rank", "last"]
     first = found.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return found.join(first, interval).where(place != F.col("first")).select(*DOC, "pos", "size")
+    # Both sides of the join come from storage, so Spark can split a frequent run's rows.
+    return found.join(cut_lineage(first), interval).where(place != F.col("first")).select(*DOC, "pos", "size")
 
 
 def remove_repeated_runs(docs: DataFrame, min_words: int = 10) -> DataFrame:
