@@ -38,7 +38,7 @@ class BoundedCache(dict):
     serves all tasks of a worker. It is emptied when ``limit`` keys are held.
     """
 
-    def __init__(self, compute: Callable[[list], list], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list], list], limit: int = 1_000_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 

@@ -136,7 +136,7 @@ class MergeDropout:
         """Ids of a text. The model's leading space is added, as it is in training."""
         words = words_of(text)
         if variant not in self.caches:
-            self.caches[variant] = BoundedCache(lambda keys: [np.array(self.encode_word(k, variant), np.int32).tobytes() for k in keys], 200_000)
+            self.caches[variant] = BoundedCache(lambda keys: [np.array(self.encode_word(k, variant), np.int32).tobytes() for k in keys], 500_000)
         self.caches[variant].ensure(set(words))
         return np.frombuffer(b"".join(map(self.caches[variant].__getitem__, words)), np.int32)
 

@@ -60,7 +60,7 @@ class WordModel:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"rows": {}, "table": None}
 
-    def emissions(self, words: list[str], most: int = 400_000) -> np.ndarray:
+    def emissions(self, words: list[str], most: int = 1_000_000) -> np.ndarray:
         """A score for each word and language."""
         new = [w for w in dict.fromkeys(words) if w not in self.rows]
         if len(self.rows) + len(new) > most:
