@@ -87,7 +87,7 @@ def forecast_demand(train: DataFrame, calendar: DataFrame, horizon: int = 90, mo
             msg = "".join(traceback.format_exception_only(type(exc), exc)).strip()
             return pd.DataFrame([{
                 "product_code": code, "ds": None, "yhat": None, "yhat_lower": None, "yhat_upper": None,
-                "trend": None, "is_history": None, "status": "FAILED", "error": msg[:500],
+                "trend": None, "is_history": None, "status": "FAILED", "error": msg,
             }])
 
     return train.groupBy("product_code").applyInPandas(fit_group, schema=FIT_SCHEMA)

@@ -78,18 +78,6 @@ def upsert(target: DataFrame, batch: DataFrame, key: list[str], columns: list[st
     return existing.unionByName(new_rows.select(*existing.columns))
 
 
-SINGLE_TASK_ROWS = 1_000_000  # a batch up to this size may keep any one key in one task
-
-
-def _previous_by_key_window(batch: DataFrame, key: list[str], columns: list[str], seq: str,
-                            keep: list[str]) -> DataFrame:
-    w = Window.partitionBy(*key).orderBy(F.col(seq))
-    return batch.select(
-        *keep, F.lag(F.lit(1)).over(w).isNotNull().alias("_has_prev"),
-        *[F.lag(F.col(c)).over(w).alias(f"_p_{c}") for c in columns],
-    )
-
-
 def _previous_by_range(batch: DataFrame, key: list[str], columns: list[str], seq: str,
                        keep: list[str], partitions: int | None) -> DataFrame:
     n_parts = partitions or max(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -118,27 +106,21 @@ def _previous_by_range(batch: DataFrame, key: list[str], columns: list[str], seq
 
 
 def upsert_outcomes(target: DataFrame, batch: DataFrame, key: list[str], columns: list[str], seq: str,
-                    supplied: str | None = None, partitions: int | None = None, rows: int | None = None,
-                    single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                    supplied: str | None = None, partitions: int | None = None) -> DataFrame:
     """Classify every batch row as inserted, updated or skipped.
 
     A row is compared, on the columns it supplies, with the previous row of
     its key in the batch, else with the target row; with neither it is an
     insert.
 
-    ``rows`` is the batch's row count when known. Up to ``single_task_rows``
-    the previous row comes from a window keyed by the merge key. Larger or
-    uncounted batches may repeat one key across much of the batch, so they
-    are range-partitioned on (key, seq) and materialised: a hot key spans
-    several partitions, the previous row is taken inside (partition, key)
-    groups, and the first row of a group takes the last row of its key in an
-    earlier partition from a per-(partition, key) summary.
+    One key may fill much of a batch, so the batch is range-partitioned on
+    (key, seq) and materialised: a hot key spans several partitions, the
+    previous row is taken inside (partition, key) groups, and the first row of
+    a group takes the last row of its key in an earlier partition from a
+    per-(partition, key) summary.
     """
     keep = [*key, seq, *columns, *([supplied] if supplied else [])]
-    if rows is not None and rows <= single_task_rows:
-        tagged = _previous_by_key_window(batch, key, columns, seq, keep)
-    else:
-        tagged = _previous_by_range(batch, key, columns, seq, keep, partitions)
+    tagged = _previous_by_range(batch, key, columns, seq, keep, partitions)
     tgt = target.select(*key, *[F.col(c).alias(f"_t_{c}") for c in columns], F.lit(True).alias("_in_target"))
     joined = tagged.join(tgt, key, "left")
     differs = F.lit(False)

@@ -6,32 +6,16 @@ numbered locally; the result is checkpointed so that every later action sees
 the same partition boundaries; per-partition counts (one small row per
 partition) give each partition's offset, joined back through a broadcast of
 exactly that many rows.
-
-Inputs whose row count is known (``materialise_counted``) and at most
-``SINGLE_TASK_ROWS`` are ranked with the built-in window functions in one
-task instead; the result is the same, without the three jobs per ordering.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.session import cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
-SINGLE_TASK_ROWS = 1_000_000  # largest input ranked inside one task
-
-
-def materialise_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` once and count it, so later orderings can choose
-    their strategy from a proven size."""
-    cut = cut_lineage(df)
-    return cut, cut.count()
-
-
-def _single_task(rows: int | None, limit: int) -> bool:
-    return rows is not None and rows <= limit
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -83,23 +67,17 @@ def ntile_from_position(pos: Column, n: int, k: int) -> Column:
 
 
 def add_ntile(df: DataFrame, order: list[Column], k: int, name: str,
-              partitions: int | None = None, rows: int | None = None,
-              single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Add SQL ``ntile(k)`` over the total order ``order`` as column ``name``.
-    ``rows`` is the known row count of ``df`` when it has been materialised."""
-    if _single_task(rows, single_task_rows):
-        return df.withColumn(name, F.ntile(k).over(Window.orderBy(*order)))
+              partitions: int | None = None) -> DataFrame:
+    """Add SQL ``ntile(k)`` over the total order ``order`` as column ``name``."""
     pos_col = f"_pos_{name}"
     ranked, n = with_positions(df, order, pos_col, partitions)
     return ranked.withColumn(name, ntile_from_position(F.col(pos_col), n, k)).drop(pos_col)
 
 
 def add_rank_desc(df: DataFrame, metric: str, key: str, name: str,
-                  partitions: int | None = None, rows: int | None = None,
-                  single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     """Add SQL ``rank()`` by ``metric`` descending: ties share the rank of
-    their first row and leave gaps. ``key`` makes the order total. ``rows``
-    is the known row count of ``df`` when it has been materialised.
+    their first row and leave gaps. ``key`` makes the order total.
 
     The rank of a row is the first position of its metric value. A value
     held by many rows spans several range partitions, so first positions are
@@ -107,8 +85,6 @@ def add_rank_desc(df: DataFrame, metric: str, key: str, name: str,
     and joined back on (partition, value): no join key holds more than one
     range partition's rows.
     """
-    if _single_task(rows, single_task_rows):
-        return df.withColumn(name, F.rank().over(Window.orderBy(F.col(metric).desc_nulls_last())))
     pos_col = f"_pos_{name}"
     order = [F.col(metric).desc_nulls_last(), F.col(key).asc_nulls_last()]
     ranked, _ = with_positions(df, order, pos_col, partitions, keep_partition=True)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.columns import dec, dec_lit, exact_mean, pct
 from storeledger.functions.rules import sales_velocity
-from storeledger.operators.ranking import add_rank_desc, materialise_counted
+from storeledger.operators.ranking import add_rank_desc
+from storeledger.session import cut_lineage
 
 
 def sales_daily(lines: DataFrame) -> DataFrame:
@@ -89,10 +90,10 @@ def product_ranks(sales: DataFrame) -> DataFrame:
     """Global descending ranks by revenue, quantity and profit, computed with
     the range-partitioned exact ranking (no single-task window)."""
     key = "_rank_key"
-    keyed, n = materialise_counted(sales.withColumn(key, F.coalesce(F.col("product_code"), F.lit(""))))
-    out = add_rank_desc(keyed, "total_revenue", key, "revenue_rank", rows=n)
-    out = add_rank_desc(out, "total_qty_sold", key, "qty_rank", rows=n)
-    out = add_rank_desc(out, "total_gross_profit", key, "profit_rank", rows=n)
+    keyed = cut_lineage(sales.withColumn(key, F.coalesce(F.col("product_code"), F.lit(""))))
+    out = add_rank_desc(keyed, "total_revenue", key, "revenue_rank")
+    out = add_rank_desc(out, "total_qty_sold", key, "qty_rank")
+    out = add_rank_desc(out, "total_gross_profit", key, "profit_rank")
     return out.drop(key)
 
 

@@ -75,8 +75,7 @@ def upsert_outcome_counts(spark: SparkSession, tables_dir: str, out_dir: str | N
     batch = spark.read.parquet(f"{out_dir}/batch")
     target = read_table(spark, tables_dir, "order_lines")
     cols = [c for c in ORDER_LINE_BUSINESS if c != "order_id"]
-    return merge.outcome_counts(merge.upsert_outcomes(target, batch, ["order_id"], cols, "_seq", "_supplied",
-                                                      rows=batch.count()))
+    return merge.outcome_counts(merge.upsert_outcomes(target, batch, ["order_id"], cols, "_seq", "_supplied"))
 
 
 def sheet_order_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -92,7 +91,7 @@ def sheet_order_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     cols = [c for c in ORDER_LINE_BUSINESS if c != "order_id"]
     merged = merge.upsert(target, batch, ["order_id"], cols, "_seq", "_supplied", load_time=load_time)
     merged.write.mode("overwrite").parquet(f"{out_dir}/order_lines")
-    outcomes = merge.upsert_outcomes(target, batch, ["order_id"], cols, "_seq", "_supplied", rows=batch.count())
+    outcomes = merge.upsert_outcomes(target, batch, ["order_id"], cols, "_seq", "_supplied")
     merge.outcome_counts(outcomes).write.mode("overwrite").parquet(f"{out_dir}/load_counts")
     return spark.read.parquet(f"{out_dir}/order_lines").select(*target.columns)
 

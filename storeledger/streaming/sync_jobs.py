@@ -91,7 +91,7 @@ def entity_batch(spark: SparkSession, entity: str, pages: DataFrame, current: Da
     time_col = "ingested_at" if spec.hashed else None
     merged = merge.upsert(current, rows, spec.key, spec.columns, "_seq", load_time=load_time,
                           hash_col=hash_col, time_col=time_col)
-    outcomes = merge.upsert_outcomes(current, rows, spec.key, spec.columns, "_seq", rows=rows.count())
+    outcomes = merge.upsert_outcomes(current, rows, spec.key, spec.columns, "_seq")
     return merged, outcomes
 
 
@@ -125,7 +125,7 @@ def run_entity_sync(spark: SparkSession, entity: str, pages_path: str, initial:
             write_log(log_row(spark, sync_id, source_system, entity, started, "SUCCESS", fetched, upserted, None,
                               None, window_to), log_root, batch_id)
         except Exception as exc:
-            write_log(log_row(spark, sync_id, source_system, entity, started, "FAILED", 0, 0, str(exc)[:500],
+            write_log(log_row(spark, sync_id, source_system, entity, started, "FAILED", 0, 0, str(exc),
                               None, window_to), log_root, batch_id)
             raise
         finally:

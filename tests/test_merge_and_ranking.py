@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storeledger.operators import merge
-from storeledger.operators.ranking import add_ntile, add_rank_desc, materialise_counted
+from storeledger.operators.ranking import add_ntile, add_rank_desc
 
 COLS = ["a", "b"]
 
@@ -67,19 +67,15 @@ def test_ntile_with_fewer_rows_than_buckets(spark):
     assert got == {"a": 1, "b": 2, "c": 3}
 
 
-def test_single_task_and_distributed_paths_agree(spark):
+def test_rank_and_ntile_agree_with_the_built_in_windows(spark):
     rnd = random.Random(11)
     rows = [(f"k{i:03d}", rnd.choice([None, 1, 4, 4, 9]), rnd.randint(0, 9)) for i in range(301)]
-    df, n = materialise_counted(spark.createDataFrame(rows, "id string, m int, r int"))
+    df = spark.createDataFrame(rows, "id string, m int, r int")
     order = [F.col("r").asc(), F.col("id").asc()]
-
-    def ranked(limit):
-        out = add_rank_desc(df, "m", "id", "rk", partitions=4, rows=n, single_task_rows=limit)
-        return sorted(add_ntile(out, order, 5, "nt", partitions=3, rows=n, single_task_rows=limit)
-                      .select("id", "rk", "nt").collect())
-
-    assert n == 301
-    assert ranked(10_000) == ranked(0)
+    ours = add_ntile(add_rank_desc(df, "m", "id", "rk", partitions=4), order, 5, "nt", partitions=3)
+    built_in = df.select("id", F.rank().over(Window.orderBy(F.col("m").desc_nulls_last())).alias("rk"),
+                         F.ntile(5).over(Window.orderBy(*order)).alias("nt"))
+    assert sorted(ours.select("id", "rk", "nt").collect()) == sorted(built_in.collect())
 
 
 def test_rank_with_one_hot_metric_value_spanning_partitions(spark):
@@ -121,7 +117,6 @@ def test_outcomes_with_a_hot_key_across_partitions(spark):
                                    "k string, a string, b int, _row_hash string, ingested_at timestamp_ntz")
     batch = spark.createDataFrame(batch_rows, "k string, a string, b int, seq int")
     want = _brute_outcomes(target_rows, batch_rows)
-    for limit in (0, 10_000):  # range path, then the single-task window path
-        got = {(r.k, r.seq): r.outcome for r in merge.upsert_outcomes(
-            target, batch, ["k"], COLS, "seq", partitions=7, rows=len(batch_rows), single_task_rows=limit).collect()}
-        assert got == want
+    got = {(r.k, r.seq): r.outcome for r in merge.upsert_outcomes(
+        target, batch, ["k"], COLS, "seq", partitions=7).collect()}
+    assert got == want
