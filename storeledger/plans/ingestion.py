@@ -69,7 +69,7 @@ def _sheet_batch(spark, tables_dir):
 
 def upsert_outcome_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Inserted, updated and skipped spreadsheet rows against order_lines.
-    The cleaned batch is written once under ``out_dir`` so its size is known."""
+    The cleaned batch is written once under ``out_dir``, so it is parsed once."""
     out_dir = out_dir or new_work_dir(spark, "sheet-outcomes")
     _sheet_batch(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/batch")
     batch = spark.read.parquet(f"{out_dir}/batch")
