@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 ENTITIES = ["invoices", "orders", "products", "customers", "inventory"]
@@ -75,7 +75,13 @@ def sync_cycle_summary(history: DataFrame, minutes: int = 15) -> DataFrame:
     """Per source and polling cycle: totals, failures, the over-half-failed
     alarm and whether anything changed (so marts need a refresh)."""
     done = history.filter(F.col("status").isin(*FINISHED))
-    agg = done.groupBy("source_system", cycle_start(F.col("started_at"), minutes).cast("timestamp_ntz").alias("cycle_start")).agg(
+    start = cycle_start(F.col("started_at"), minutes).cast("timestamp_ntz").alias("cycle_start")
+    return summarise_attempts(done.groupBy("source_system", start))
+
+
+def summarise_attempts(attempts: GroupedData) -> DataFrame:
+    """Totals, failures, alarm and need of a refresh for each group of attempts."""
+    agg = attempts.agg(
         F.count(F.lit(1)).alias("entities"),
         F.coalesce(F.sum("rows_fetched"), F.lit(0)).cast("long").alias("total_fetched"),
         F.coalesce(F.sum("rows_upserted"), F.lit(0)).cast("long").alias("total_upserted"),

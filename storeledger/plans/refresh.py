@@ -4,16 +4,30 @@ fifteen-minute POS polling cycle."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import quality as Q
+from storeledger.operators import sync
 from storeledger.plans import REPORT_DATE, ingestion
 from storeledger.plans import quality as QP
 from storeledger.session import new_work_dir
-from storeledger.sources.tables import TableSet, read_table, table_path
+from storeledger.sources.tables import TableSet, read_table
 from storeledger.streaming import sync_jobs
+from storeledger.streaming.changes import ChangedTable
+
+#: Landed pages and target table of each entity, in the order of their syncs.
+POLLED = {
+    "invoices": ("invoice_pages", "order_lines"),
+    "orders": ("preorder_pages", "order_lines"),
+    "products": ("product_pages", "product_catalog"),
+    "customers": ("customer_pages", "customers"),
+    "inventory": ("product_pages", "stock_snapshots"),
+}
+CATCH_UP = tuple(dt.datetime(year, month, 1, 12) for year, month in ((2025, 10), (2025, 11), (2025, 12), (2026, 1)))
 
 
 class QualityGateError(RuntimeError):
@@ -21,11 +35,12 @@ class QualityGateError(RuntimeError):
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE,
-                  out_dir: str | None = None, fail_on_violations: bool = False) -> DataFrame:
+                  out_dir: str | None = None, fail_on_violations: bool = True) -> DataFrame:
     """Load the spreadsheets into order_lines, rebuild every staging model,
     intermediate table and mart from the loaded tables (each written once,
-    then read back), run all declared rules and return their report. With
-    ``fail_on_violations`` a failing rule raises ``QualityGateError``."""
+    then read back), run all declared rules, store their report and return it.
+    With ``fail_on_violations`` broken rules raise ``QualityGateError``, once all
+    is written. Forecasts must be fresh on ``check_date``."""
     out_dir = out_dir or new_work_dir(spark, "daily-refresh")
     ingestion.sheet_order_load(spark, tables_dir, f"{out_dir}/load")
     tables = TableSet(str(tables_dir), (("order_lines", f"{out_dir}/load/order_lines"),))
@@ -33,59 +48,78 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_
     report = Q.quality_report(spark, models, QP.declared_rules(), QP.FRESHNESS_DATE)
     report.write.mode("overwrite").parquet(f"{out_dir}/quality_report")
     report = spark.read.parquet(f"{out_dir}/quality_report")
-    if fail_on_violations and report.filter(~F.col("passed")).limit(1).count():
-        raise QualityGateError(f"quality rules failed; report at {out_dir}/quality_report")
+    broken = [f"{r['table_name']}: {r['rule']}" for r in report.where("not passed").collect()] if fail_on_violations else []
+    if broken:
+        raise QualityGateError(f"quality rules failed ({'; '.join(broken)}); report at {out_dir}/quality_report")
     return report
 
 
-def polling_cycle(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE,
-                  out_dir: str | None = None) -> DataFrame:
-    """Sync invoices, orders, products, customers and inventory in turn (each
-    entity fails on its own), append their audit rows to the log, summarise
-    the cycle and rebuild the sales marts only when something changed.
-    Returns the cycle summary of the new attempts."""
-    out_dir = out_dir or new_work_dir(spark, "polling-cycle")
-    lines = read_table(spark, tables_dir, "order_lines")
-    logs = []
-    runs = [("invoices", "invoice_pages", lines), ("orders", "preorder_pages", None),
-            ("products", "product_pages", read_table(spark, tables_dir, "product_catalog")),
-            ("customers", "customer_pages", None)]
-    current_lines = lines
-    for entity, pages, target in runs:
-        ent_dir = f"{out_dir}/{entity}"
-        if entity == "orders":
-            target = current_lines
-        try:
-            result = sync_jobs.run_entity_sync(spark, entity, table_path(tables_dir, pages), target, ent_dir)
-            if entity in ("invoices", "orders"):
-                current_lines = result
-        except Exception:
-            pass
-        try:
-            logs.append(sync_jobs.sync_log(spark, ent_dir))
-        except Exception:
-            pass
-    inv_dir = f"{out_dir}/inventory"
-    try:
-        sync_jobs.run_inventory_sync(spark, read_table(spark, tables_dir, "product_pages"),
-                                     read_table(spark, tables_dir, "stock_snapshots"), as_of, inv_dir)
-        logs.append(sync_jobs.sync_log(spark, inv_dir))
-    except Exception:
-        pass
-    log = logs[0]
-    for part in logs[1:]:
-        log = log.unionByName(part)
-    summary = log.agg(
-        F.count(F.lit(1)).alias("entities"),
-        F.coalesce(F.sum("rows_fetched"), F.lit(0)).cast("long").alias("total_fetched"),
-        F.coalesce(F.sum("rows_upserted"), F.lit(0)).cast("long").alias("total_upserted"),
-        F.count_if(F.col("status") == "FAILED").alias("failed_count"),
-    ).withColumn("alarm", F.col("failed_count") > F.col("entities") * F.lit(0.5)).withColumn(
-        "needs_refresh", F.col("total_upserted") > 0)
-    row = summary.first()
-    if row["needs_refresh"]:
-        from storeledger.operators import sales, staging
-
-        staged = staging.stg_orders(current_lines)
-        sales.mart_sales_daily(staged).write.mode("overwrite").parquet(f"{out_dir}/marts/mart_sales_daily")
-    return spark.createDataFrame([row], summary.schema)
+def daily_refresh_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily refresh, which here reports broken rules and doesn't fail on them."""
+    return daily_refresh(spark, tables_dir, fail_on_violations=False)
+
+
+def run_cycle(spark: SparkSession, tables_dir: str, now: dt.datetime, out_dir: str) -> list[dict]:
+    """Sync every entity from its stored cursor up to ``now``, one after another.
+
+    All cycles with the same ``out_dir`` share their tables and their log; invoices
+    and orders share ``order_lines``. An entity that fails is logged, keeps its
+    cursor, and doesn't stop the others. After a change, all models but the
+    forecast mart are rebuilt. Returns the log rows of this cycle's attempts.
+    """
+    log_path, stock_path = f"{out_dir}/sync_log", f"{out_dir}/changes/stock_snapshots"
+    spark.createDataFrame([], sync_jobs.SYNC_LOG_SCHEMA).write.mode("ignore").parquet(log_path)
+    earlier = read_table(spark, tables_dir, "sync_log").where(F.col("started_at") < F.lit(now).cast("timestamp_ntz"))
+    own = sync_jobs.sync_log(spark, out_dir)
+    state = sync.sync_state(earlier.select(*own.columns).unionByName(own))
+    windows = {r["entity_name"]: r["window_from"] for r in sync.sync_windows(spark, state.where("last_synced_at is not null"), now).collect()}
+
+    tables = {
+        "order_lines": ChangedTable(read_table(spark, tables_dir, "order_lines"), f"{out_dir}/changes/order_lines", ["order_id"]),
+        "product_catalog": ChangedTable(read_table(spark, tables_dir, "product_catalog"), f"{out_dir}/changes/product_catalog", ["product_code"]),
+        "customers": ChangedTable(sync_jobs.empty_table(spark, "customers"), f"{out_dir}/changes/customers", ["customer_id"]),
+        "stock_snapshots": sync_jobs.stock_table(read_table(spark, tables_dir, "stock_snapshots"), stock_path),
+    }
+
+    def load(entity: str, attempt: str) -> tuple[int, int]:
+        source, target = POLLED[entity]
+        fetched_at, until = F.col("fetched_at"), F.lit(now).cast("timestamp_ntz")
+        pages = read_table(spark, tables_dir, source).where(fetched_at < until)
+        if entity == "inventory":
+            return sync_jobs.load_stock(pages, tables[target], attempt, now.date(), now)
+        pages = pages.where(fetched_at >= F.lit(windows[entity]).cast("timestamp_ntz"))
+        return sync_jobs.load_pages(entity, pages, tables[target], attempt, now)
+
+    attempts = [sync_jobs.logged(spark, log_path, entity, (windows[entity], now), partial(load, entity))[0] for entity in POLLED]
+    if sum(a["status"] == "FAILED" for a in attempts) > len(attempts) / 2:
+        logging.getLogger(__name__).error("Over half of the entities failed to sync up to %s", now)
+    if any(a["rows_upserted"] for a in attempts):
+        rebuild_models(spark, tables_dir, {name: t.current() for name, t in tables.items()}, now.date(),
+                       f"{out_dir}/models/{dt.datetime.now():%Y%m%dT%H%M%S%f}")
+    return attempts
+
+
+def rebuild_models(spark: SparkSession, tables_dir: str, tables: dict[str, DataFrame], as_of: dt.date, out_dir: str) -> None:
+    """Write ``tables`` in full, and from them every model but the forecast mart."""
+    for name, table in tables.items():
+        table.write.parquet(f"{out_dir}/{name}")
+    merged = TableSet(str(tables_dir), tuple((name, f"{out_dir}/{name}") for name in tables))
+    models = QP.model_tables(spark, merged, as_of, spark.read.parquet(f"{out_dir}/customers"))
+    del models["mart_demand_forecast"], models["raw_customers"]
+    QP.materialise_models(spark, models, out_dir)
+
+
+def polling_cycle(spark: SparkSession, tables_dir: str, now: dt.datetime = CATCH_UP[-1], out_dir: str | None = None) -> DataFrame:
+    """One polling cycle up to ``now``; returns its summary."""
+    attempts = run_cycle(spark, tables_dir, now, out_dir or new_work_dir(spark, "polling-cycle"))
+    return sync.summarise_attempts(spark.createDataFrame(attempts, sync_jobs.SYNC_LOG_SCHEMA).groupBy())
+
+
+def polling_catch_up(spark: SparkSession, tables_dir: str, cycles: tuple[dt.datetime, ...] = CATCH_UP, out_dir: str | None = None) -> DataFrame:
+    """Successive polling cycles, each from where the last one ended; one row per
+    cycle and entity."""
+    out_dir = out_dir or new_work_dir(spark, "polling-catch-up")
+    attempts = [a for now in cycles for a in run_cycle(spark, tables_dir, now, out_dir)]
+    return spark.createDataFrame(attempts, sync_jobs.SYNC_LOG_SCHEMA).select(
+        F.col("sync_window_to").alias("window_to"), "entity_name", F.col("sync_window_from").alias("window_from"), "status",
+        F.col("rows_fetched").cast("long").alias("rows_fetched"), F.col("rows_upserted").cast("long").alias("rows_upserted"))

@@ -1,0 +1,68 @@
+"""A stored table together with the rows that later batches brought.
+
+A batch appends the last version of each of its keys, with its arrival order, and
+touches nothing else. The current table is the stored one with the latest appended
+version of each key. A late batch with older pages therefore changes nothing, and
+neither does a batch that runs twice. Several syncs may share one table.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storeledger.functions.columns import row_digest
+
+PAGE_ORDER = "struct<fetched_at:timestamp_ntz,file_name:string,record_pos:int>"
+
+
+class ChangedTable:
+    """``stored`` with the changes under ``path``, one row per ``key``.
+
+    ``order_type`` is the type of ``_seq``, by which versions of a key are ordered.
+    """
+
+    def __init__(self, stored: DataFrame, path: str, key: list[str], order_type: str = PAGE_ORDER):
+        self.stored, self.path, self.key = stored.withColumn("_seq", F.lit(None).cast(order_type)), path, key
+        no_changes = self.stored.limit(0).withColumns({"_attempt": F.lit(""), "_changed": F.lit(False)})
+        no_changes.write.mode("ignore").parquet(path)
+
+    def changes(self) -> DataFrame:
+        return self.stored.sparkSession.read.parquet(self.path)
+
+    def current(self) -> DataFrame:
+        """The table as it is now."""
+        return self._latest(self.stored, self.changes()).drop("_seq")
+
+    def _latest(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        columns = self.stored.columns
+        last = changes.groupBy(*self.key).agg(F.max_by(F.struct(*[c for c in columns if c not in self.key]), "_seq").alias("_row"))
+        last = last.select(*self.key, "_row.*").select(*columns)
+        return stored.join(last.select(*self.key), self.key, "left_anti").select(*columns).unionByName(last)
+
+    def merge(self, rows: DataFrame, attempt: str, load_time: dt.datetime, restamp: bool = False) -> int:
+        """Append the last version of each key of ``rows`` (key, values, ``_seq``)
+        where it is newer than the known one. Returns how many keys are new or
+        have other values. ``ingested_at`` is the load time of a new key; with
+        ``restamp``, that of every written row."""
+        types = {f.name: f.dataType for f in self.stored.schema}
+        values = [c for c in types if c not in (*self.key, "_seq", "_row_hash", "ingested_at")]
+        new = rows.select(*[F.col(c).cast(types[c]).alias(c) for c in (*self.key, *values, "_seq")])
+        new = new.groupBy(*self.key).agg(F.max_by(F.struct(*values, "_seq"), "_seq").alias("_new")).select(*self.key, "_new.*")
+        keys = new.select(*self.key)
+        known = self._latest(self.stored.join(keys, self.key, "left_semi"), self.changes().join(keys, self.key, "left_semi"))
+        known = known.groupBy(*self.key).agg(F.min(F.struct(*[c for c in types if c not in self.key])).alias("_old"))
+        joined, old = new.join(known, self.key, "left"), F.col("_old")
+        changed = reduce(lambda a, c: a | ~F.col(c).eqNullSafe(old[c]), values, old.isNull())
+        extra = {"_attempt": F.lit(attempt), "_changed": changed}
+        if "_row_hash" in types:
+            extra["_row_hash"] = F.when(changed, row_digest(joined, [*self.key, *values])).otherwise(old["_row_hash"])
+        if "ingested_at" in types:
+            load = F.lit(load_time).cast("timestamp_ntz")
+            extra["ingested_at"] = load if restamp else F.when(old.isNull(), load).otherwise(old["ingested_at"])
+        newer = old["_seq"].isNull() | (F.col("_seq") > old["_seq"])
+        joined.where(newer).withColumns(extra).select(*types, "_attempt", "_changed").write.mode("append").parquet(self.path)
+        return self.changes().where((F.col("_attempt") == attempt) & F.col("_changed")).count()

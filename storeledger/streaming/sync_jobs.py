@@ -1,47 +1,45 @@
-"""Incremental sync: landed page files -> normalised rows -> upsert.
-
-Each entity is one streaming query with its own checkpoint. Its
-``foreachBatch`` sink unwraps the micro-batch's pages, normalises the
-records, merges them into the latest committed table version and writes the
-result as the batch's own version, then appends one audit row for the batch.
-Late edits are simply merged (no watermark drops them). A failed batch is
-logged as FAILED and re-raised, so its offsets are not committed and the next
-run replays it; the entity cursor derived from the log moves on success only.
+"""Incremental sync: landed page files -> normalised rows -> changed rows.
+
+Pages arrive as a stream, or as the pages of a time window. Either way a batch
+appends its rows to the changes of its table and one row to the sync log. A failed
+attempt is logged as FAILED and stays in the log when it is repeated. Late edits
+are simply merged; no watermark drops them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.operators import merge, normalize
+from storeledger.operators import normalize
 from storeledger.sources.api_pages import page_records, page_schema
-from storeledger.streaming import versioned
+from storeledger.streaming.changes import ChangedTable
 
 SYNC_LOG_SCHEMA = (
     "sync_id bigint, source_system string, entity_name string, started_at timestamp_ntz, finished_at timestamp_ntz, "
     "duration_ms int, status string, rows_fetched int, rows_upserted int, error_message string, "
     "sync_window_from timestamp_ntz, sync_window_to timestamp_ntz"
 )
-ENTITY_IDS = {"invoices": 1, "orders": 2, "products": 3, "customers": 4, "inventory": 5}
 
 
-class EntitySpec:
-    def __init__(self, normalizer, key, columns, hashed=True):
-        self.normalizer = normalizer
-        self.key = key
-        self.columns = [c for c in columns if c not in key]
-        self.hashed = hashed
+@dataclass(frozen=True)
+class Entity:
+    """How an entity's records become rows of its table."""
+    normalizer: Callable[[DataFrame], DataFrame]
+    key: str
+    stamped: bool = True
 
 
-SPECS = {
-    "invoices": EntitySpec(normalize.invoice_lines, ["order_id"], normalize.LINE_COLUMNS),
-    "orders": EntitySpec(normalize.preorder_lines, ["order_id"], normalize.LINE_COLUMNS),
-    "products": EntitySpec(normalize.normalize_products, ["product_code"], normalize.PRODUCT_COLUMNS),
-    "customers": EntitySpec(normalize.normalize_customers, ["customer_id"], normalize.CUSTOMER_COLUMNS, hashed=False),
+ENTITIES = {
+    "invoices": Entity(normalize.invoice_lines, "order_id"),
+    "orders": Entity(normalize.preorder_lines, "order_id"),
+    "products": Entity(normalize.normalize_products, "product_code"),
+    "customers": Entity(normalize.normalize_customers, "customer_id", stamped=False),
 }
 
 
@@ -56,43 +54,50 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def log_row(spark: SparkSession, sync_id: int, source: str, entity: str, started: dt.datetime, status: str,
-            fetched: int, upserted: int, error: str | None, window_from, window_to) -> DataFrame:
+def empty_table(spark: SparkSession, entity: str) -> DataFrame:
+    """An empty table with the entity's normalised column types."""
+    rows = ENTITIES[entity].normalizer(page_records(spark.createDataFrame([], page_schema(entity)))).drop("_seq")
+    if ENTITIES[entity].stamped:
+        rows = rows.withColumns({"_row_hash": F.lit(None).cast("string"), "ingested_at": F.lit(None).cast("timestamp_ntz")})
+    return rows
+
+
+def logged(spark: SparkSession, log_path: str, entity: str, window: tuple[dt.datetime | None, dt.datetime | None],
+           load: Callable[[str], tuple[int, int]], source_system: str = "kiotviet") -> tuple[dict, Exception | None]:
+    """Run ``load`` (attempt id -> rows fetched, rows upserted) and append one row
+    to the sync log, whether it fails or not. Returns that row and the error."""
+    started, attempt, error, fetched, upserted = dt.datetime.now(), uuid.uuid4(), None, 0, 0
+    try:
+        fetched, upserted = load(attempt.hex)
+    except Exception as exc:
+        error = exc
     finished = dt.datetime.now()
-    ms = int((finished - started).total_seconds() * 1000)
-    return spark.createDataFrame(
-        [(sync_id, source, entity, started, finished, ms, status, fetched, upserted, error, window_from, window_to)],
-        SYNC_LOG_SCHEMA,
-    )
+    row = {
+        "sync_id": attempt.int >> 65, "source_system": source_system, "entity_name": entity, "started_at": started,
+        "finished_at": finished, "duration_ms": int((finished - started).total_seconds() * 1000),
+        "status": "FAILED" if error else "SUCCESS", "rows_fetched": fetched, "rows_upserted": upserted,
+        "error_message": str(error) if error else None, "sync_window_from": window[0], "sync_window_to": window[1],
+    }
+    spark.createDataFrame([row], SYNC_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+    return row, error
 
 
-def write_log(row: DataFrame, log_root: str, batch_id: int) -> None:
-    row.write.mode("overwrite").parquet(f"{log_root}/batch={batch_id:010d}")
+def load_pages(entity: str, pages: DataFrame, table: ChangedTable, attempt: str, load_time: dt.datetime) -> tuple[int, int]:
+    """Merge the records of ``pages``; returns the records read and keys changed."""
+    records = page_records(pages)
+    return records.count(), table.merge(ENTITIES[entity].normalizer(records), attempt, load_time)
 
 
-def _empty(spark: SparkSession, entity: str) -> DataFrame:
-    """An empty table with the entity's normalised column types."""
-    spec = SPECS[entity]
-    proto = spec.normalizer(page_records(spark.createDataFrame([], page_schema(entity))))
-    out = proto.select(*spec.key, *spec.columns)
-    if spec.hashed:
-        out = out.withColumn("_row_hash", F.lit(None).cast("string")).withColumn(
-            "ingested_at", F.lit(None).cast("timestamp_ntz"))
-    return out
-
-
-def entity_batch(spark: SparkSession, entity: str, pages: DataFrame, current: DataFrame,
-                 load_time: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Merge one batch of landed pages into ``current``; returns the merged
-    table and the per-row outcomes."""
-    spec = SPECS[entity]
-    rows = spec.normalizer(page_records(pages))
-    hash_col = "_row_hash" if spec.hashed else None
-    time_col = "ingested_at" if spec.hashed else None
-    merged = merge.upsert(current, rows, spec.key, spec.columns, "_seq", load_time=load_time,
-                          hash_col=hash_col, time_col=time_col)
-    outcomes = merge.upsert_outcomes(current, rows, spec.key, spec.columns, "_seq")
-    return merged, outcomes
+def load_stock(product_pages: DataFrame, table: ChangedTable, attempt: str, day: dt.date, load_time: dt.datetime) -> tuple[int, int]:
+    """Replace the stock rows of ``day`` by the last entry of each product."""
+    entries = normalize.flatten_inventory(page_records(product_pages))
+    rows = normalize.inventory_snapshot(entries, day).withColumn("_seq", F.lit(load_time).cast("timestamp_ntz"))
+    return entries.count(), table.merge(rows, attempt, load_time, restamp=True)
+
+
+def stock_table(stock: DataFrame, path: str) -> ChangedTable:
+    """Stock snapshots, of which a later load replaces an earlier one."""
+    return ChangedTable(stock, path, ["snapshot_date", "product_code"], "timestamp_ntz")
 
 
 def run_entity_sync(spark: SparkSession, entity: str, pages_path: str, initial: DataFrame | None, out_dir: str,
@@ -100,36 +105,25 @@ def run_entity_sync(spark: SparkSession, entity: str, pages_path: str, initial:
                     interval: str = "15 minutes", await_result: bool = True):
     """Start (and with ``available_now``, finish) the entity's stream.
 
-    Output lives under ``out_dir``: ``table`` (versions), ``sync_log`` (one
-    row per batch) and ``checkpoint``. Returns the current table when the
-    stream was run to completion, else the running query.
+    Output lives under ``out_dir``: ``changes``, ``sync_log`` (one row per
+    attempt) and ``checkpoint``. A failed batch ends the stream with its error;
+    the next start repeats it. Returns the current table when the stream was run
+    to completion, else the running query.
     """
-    spec = SPECS[entity]
-    table_root, log_root = f"{out_dir}/table", f"{out_dir}/sync_log"
-    if initial is None:
-        initial = _empty(spark, entity)
+    stored = initial if initial is not None else empty_table(spark, entity)
+    table = ChangedTable(stored, f"{out_dir}/changes", [ENTITIES[entity].key])
     source = spark.readStream.schema(page_schema(entity)).format(fmt).load(stream_source_path(spark, pages_path))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        started = dt.datetime.now()
+    def process(batch: DataFrame, _: int) -> None:
         batch = batch.persist()
-        sync_id = ENTITY_IDS[entity] * 1_000_000_000 + batch_id
-        window_to = batch.agg(F.max("fetched_at")).first()[0]
         try:
-            current = versioned.read_current(spark, table_root, initial, batch_id)
-            merged, outcomes = entity_batch(spark, entity, batch, current, started)
-            versioned.write_version(merged, table_root, batch_id)
-            counts = merge.outcome_counts(outcomes).first()
-            fetched = page_records(batch).count()
-            upserted = int(counts["inserted"] + counts["updated"])
-            write_log(log_row(spark, sync_id, source_system, entity, started, "SUCCESS", fetched, upserted, None,
-                              None, window_to), log_root, batch_id)
-        except Exception as exc:
-            write_log(log_row(spark, sync_id, source_system, entity, started, "FAILED", 0, 0, str(exc),
-                              None, window_to), log_root, batch_id)
-            raise
+            window = tuple(batch.agg(F.min("fetched_at"), F.max("fetched_at")).first())
+            _, error = logged(spark, f"{out_dir}/sync_log", entity, window,
+                              lambda attempt: load_pages(entity, batch, table, attempt, dt.datetime.now()), source_system)
         finally:
             batch.unpersist()
+        if error:
+            raise error
 
     writer = source.writeStream.foreachBatch(process).option("checkpointLocation", f"{out_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -137,11 +131,7 @@ def run_entity_sync(spark: SparkSession, entity: str, pages_path: str, initial:
     if not (available_now and await_result):
         return query
     query.awaitTermination()
-    return current_table(spark, out_dir, initial)
-
-
-def current_table(spark: SparkSession, out_dir: str, initial: DataFrame | None = None) -> DataFrame:
-    return versioned.read_current(spark, f"{out_dir}/table", initial)
+    return table.current()
 
 
 def sync_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -150,21 +140,11 @@ def sync_log(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_inventory_sync(spark: SparkSession, product_pages: DataFrame, stock: DataFrame, as_of: dt.date,
                        out_dir: str, source_system: str = "kiotviet", load_time: dt.datetime | None = None) -> DataFrame:
-    """Snapshot sync: flatten branch stock, keep the last entry per product,
-    overwrite those (date, product) rows and append one audit row. Writes
-    ``stock_snapshots`` partitioned by snapshot date under ``out_dir``."""
-    from storeledger.functions.columns import row_digest
-
-    started = dt.datetime.now()
-    load_time = load_time or started
-    snap = normalize.inventory_snapshot(normalize.flatten_inventory(page_records(product_pages)), as_of)
-    snap = snap.withColumn("_row_hash", row_digest(snap, normalize.STOCK_COLUMNS)).withColumn(
-        "ingested_at", F.lit(load_time).cast("timestamp_ntz"))
-    merged = merge.replace_by_key(stock, snap.select(*stock.columns), ["snapshot_date", "product_code"])
-    path = f"{out_dir}/stock_snapshots"
-    merged.write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
-    written = spark.read.parquet(path).select(*stock.columns)
-    n = snap.count()
-    write_log(log_row(spark, ENTITY_IDS["inventory"] * 1_000_000_000 + int(time.time()), source_system, "inventory",
-                      started, "SUCCESS", n, n, None, None, None), f"{out_dir}/sync_log", 0)
-    return written
+    """Replace the stock rows of ``as_of``; only these rows are written. Returns
+    the whole table. An error is logged and raised."""
+    table, now = stock_table(stock, f"{out_dir}/changes"), load_time or dt.datetime.now()
+    _, error = logged(spark, f"{out_dir}/sync_log", "inventory", (None, now),
+                      lambda attempt: load_stock(product_pages, table, attempt, as_of, now), source_system)
+    if error:
+        raise error
+    return table.current()

@@ -19,12 +19,11 @@ def test_table_set_reads_replaced_tables_elsewhere():
 def test_daily_refresh_reports_every_rule_and_gates(spark, data_root):
     tables = f"{data_root}/sf0.001"
     out = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
-    report = refresh.daily_refresh(spark, tables, out_dir=out)
+    report = refresh.daily_refresh(spark, tables, out_dir=out, fail_on_violations=False)
     rows = report.collect()
     assert len(rows) == 86 and len({r["rule"] for r in rows}) == 86
     loaded = spark.read.parquet(f"{out}/load/order_lines")
     assert loaded.count() >= spark.read.parquet(table_path(tables, "order_lines")).count()
     if any(r["passed"] is False for r in rows):
         with pytest.raises(refresh.QualityGateError):
-            refresh.daily_refresh(spark, tables, out_dir=tempfile.mkdtemp(prefix="refresh-", dir="/tmp"),
-                                  fail_on_violations=True)
+            refresh.daily_refresh(spark, tables, out_dir=tempfile.mkdtemp(prefix="refresh-", dir="/tmp"))
