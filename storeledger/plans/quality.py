@@ -188,14 +188,14 @@ def declared_rules() -> list[Q.Rule]:
                                                       "churn_probability", "crm_priority_score")
     r += [_av("mart_customer_360", "health_status", L.HEALTH_LABELS),
           Q.Rule("expression_mart_customer_360_churn_probability", "mart_customer_360", "expression",
-                 predicate="churn_probability >= 0 and churn_probability <= 1")]
+                 ("churn_probability",), predicate="churn_probability >= 0 and churn_probability <= 1")]
     r += _u("mart_product_performance", "product_code") + [_av("mart_product_performance", "sales_velocity",
         [L.VELOCITY_STALLED, L.VELOCITY_FAST, L.VELOCITY_NORMAL, L.VELOCITY_SLOW])]
     r += _u("mart_demand_forecast", "product_code") + _nn("mart_demand_forecast", "forecast_qty_30d", "forecast_qty_90d",
                                                           "suggested_reorder_qty")
     r += [_av("mart_demand_forecast", "forecast_trust", L.TRUST_LABELS), _av("mart_demand_forecast", "stock_alert", L.ALERT_LABELS),
           Q.Rule("expression_mart_demand_forecast_suggested_reorder_qty", "mart_demand_forecast", "expression",
-                 predicate="suggested_reorder_qty >= 0")]
+                 ("suggested_reorder_qty",), predicate="suggested_reorder_qty >= 0")]
     r += _u("mart_inventory_health", "product_code") + _nn("mart_inventory_health", "stock_status", "qty_on_hand")
     r += [_av("mart_inventory_health", "stock_status", L.STOCK_STATUS_ORDER)]
     r += [Q.Rule("assert_revenue_positive", "stg_orders", "sql"), Q.Rule("assert_margin_realistic", "stg_orders", "sql"),
@@ -259,9 +259,20 @@ def materialise_models(spark: SparkSession, models: dict[str, DataFrame], out_di
     return out
 
 
-def quality_report(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE,
-                   check_date: dt.date = FRESHNESS_DATE) -> DataFrame:
+def failures_by_column(spark: SparkSession, models: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
+    """Check all declared rules on ``models``: the failures of each rule, by table
+    and column. Forecasts must be fresh on ``as_of``."""
+    rules = declared_rules()
+    named = spark.createDataFrame(
+        [(r.name, ", ".join(r.cols), r.name.removeprefix("assert_") if r.kind == "sql" else r.kind.removesuffix("_combination"))
+         for r in rules], "rule string, column_name string, _kind string")
+    report = Q.quality_report(spark, models, rules, as_of)
+    return report.join(F.broadcast(named), "rule").select(
+        F.col("model").alias("table_name"), "column_name", F.col("_kind").alias("rule"), "failures")
+
+
+def quality_report(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Failure count of each of the 86 declared rules, as one plan: models
     that several rules read share their shuffle stages through exchange reuse.
     (``daily_refresh`` checks the models it has just written instead.)"""
-    return Q.quality_report(spark, model_tables(spark, tables_dir, as_of), declared_rules(), check_date)
+    return failures_by_column(spark, model_tables(spark, tables_dir, as_of), as_of)

@@ -1,4 +1,4 @@
-"""Scheduled jobs: the daily spreadsheet load and model rebuild, and the
+"""Scheduled jobs: the daily model rebuild, and the
 fifteen-minute POS polling cycle."""
 
 from __future__ import annotations
@@ -10,9 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.operators import quality as Q
 from storeledger.operators import sync
-from storeledger.plans import REPORT_DATE, ingestion
+from storeledger.plans import REPORT_DATE
 from storeledger.plans import quality as QP
 from storeledger.session import new_work_dir
 from storeledger.sources.tables import TableSet, read_table
@@ -34,22 +33,21 @@ class QualityGateError(RuntimeError):
     """Raised by a refresh when declared quality rules fail."""
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE,
+def daily_refresh(spark: SparkSession, tables_dir: str | TableSet, as_of: dt.date = REPORT_DATE,
                   out_dir: str | None = None, fail_on_violations: bool = True) -> DataFrame:
-    """Load the spreadsheets into order_lines, rebuild every staging model,
-    intermediate table and mart from the loaded tables (each written once,
-    then read back), run all declared rules, store their report and return it.
+    """After the spreadsheet load, rebuild the customer table, every staging model,
+    intermediate table and mart (each written once, then read back), run all
+    declared rules on them, store their report and return it. ``tables_dir`` may be
+    a ``TableSet`` that reads ``order_lines`` from where the load wrote them.
     With ``fail_on_violations`` broken rules raise ``QualityGateError``, once all
-    is written. Forecasts must be fresh on ``check_date``."""
+    is written. Forecasts must be fresh on ``as_of``."""
     out_dir = out_dir or new_work_dir(spark, "daily-refresh")
-    ingestion.sheet_order_load(spark, tables_dir, f"{out_dir}/load")
-    tables = TableSet(str(tables_dir), (("order_lines", f"{out_dir}/load/order_lines"),))
-    models = QP.materialise_models(spark, QP.model_tables(spark, tables, as_of), f"{out_dir}/models")
-    report = Q.quality_report(spark, models, QP.declared_rules(), QP.FRESHNESS_DATE)
+    models = QP.materialise_models(spark, QP.model_tables(spark, tables_dir, as_of), f"{out_dir}/models")
+    report = QP.failures_by_column(spark, models, as_of)
     report.write.mode("overwrite").parquet(f"{out_dir}/quality_report")
     report = spark.read.parquet(f"{out_dir}/quality_report")
-    broken = [f"{r['table_name']}: {r['rule']}" for r in report.where("not passed").collect()] if fail_on_violations else []
-    if broken:
+    broken = [f"{r['table_name']}.{r['column_name']} {r['rule']}" for r in report.where("failures > 0").collect()]
+    if broken and fail_on_violations:
         raise QualityGateError(f"quality rules failed ({'; '.join(broken)}); report at {out_dir}/quality_report")
     return report
 

@@ -90,9 +90,9 @@ def load_pages(entity: str, pages: DataFrame, table: ChangedTable, attempt: str,
 
 def load_stock(product_pages: DataFrame, table: ChangedTable, attempt: str, day: dt.date, load_time: dt.datetime) -> tuple[int, int]:
     """Replace the stock rows of ``day`` by the last entry of each product."""
-    entries = normalize.flatten_inventory(page_records(product_pages))
-    rows = normalize.inventory_snapshot(entries, day).withColumn("_seq", F.lit(load_time).cast("timestamp_ntz"))
-    return entries.count(), table.merge(rows, attempt, load_time, restamp=True)
+    records = page_records(product_pages)
+    rows = normalize.inventory_snapshot(normalize.flatten_inventory(records), day).withColumn("_seq", F.lit(load_time).cast("timestamp_ntz"))
+    return records.select(F.explode("inventories")).count(), table.merge(rows, attempt, load_time, restamp=True)
 
 
 def stock_table(stock: DataFrame, path: str) -> ChangedTable:

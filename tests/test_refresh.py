@@ -1,11 +1,11 @@
-"""The daily refresh: loaded order lines replace the stored table in place,
+"""The daily refresh: a loaded table may stand in for the stored one,
 every declared rule is reported, and the quality gate raises on failures."""
 
 import tempfile
 
 import pytest
 
-from storeledger.plans import refresh
+from storeledger.plans import quality, refresh
 from storeledger.sources.tables import TableSet, table_path
 
 
@@ -21,9 +21,9 @@ def test_daily_refresh_reports_every_rule_and_gates(spark, data_root):
     out = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
     report = refresh.daily_refresh(spark, tables, out_dir=out, fail_on_violations=False)
     rows = report.collect()
-    assert len(rows) == 86 and len({r["rule"] for r in rows}) == 86
-    loaded = spark.read.parquet(f"{out}/load/order_lines")
-    assert loaded.count() >= spark.read.parquet(table_path(tables, "order_lines")).count()
-    if any(r["passed"] is False for r in rows):
-        with pytest.raises(refresh.QualityGateError):
-            refresh.daily_refresh(spark, tables, out_dir=tempfile.mkdtemp(prefix="refresh-", dir="/tmp"))
+    assert len(rows) == 86 and len({(r["table_name"], r["column_name"], r["rule"]) for r in rows}) == 86
+    # What was written fails the same rules as the stored tables do.
+    assert sorted(rows) == sorted(quality.quality_report(spark, tables).collect())
+    assert any(r["failures"] for r in rows)
+    with pytest.raises(refresh.QualityGateError, match="stg_orders.payment_method accepted_values"):
+        refresh.daily_refresh(spark, tables, out_dir=tempfile.mkdtemp(prefix="refresh-", dir="/tmp"))
