@@ -143,12 +143,6 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def replace_by_key(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
-    """Overwrite rows whose key is in ``batch`` (no change test); other rows stay."""
-    kept = target.join(batch.select(*key).distinct(), key, "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
-
-
 def upsert_forecast(target: DataFrame, batch: DataFrame,
                     key=("run_id", "product_code", "ds"),
                     update=("yhat", "yhat_lower", "yhat_upper", "actual_qty")) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Scheduled jobs: the daily model rebuild, and the
-fifteen-minute POS polling cycle."""
+"""Scheduled jobs: the daily model rebuild and the fifteen-minute POS polling
+cycle."""
 
 from __future__ import annotations
 
