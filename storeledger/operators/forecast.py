@@ -14,14 +14,14 @@ import traceback
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import dec, dec_lit, exact_mean
 from storeledger.functions import rules
 from storeledger.operators import demand_model
 from storeledger.operators.demand_model import fit_predict
-from storeledger.session import ship_by_value
+from storeledger.session import cut_lineage, ship_by_value
 
 # The fit runs in Python workers, which need not have this package installed.
 ship_by_value(demand_model)
@@ -40,15 +40,15 @@ MODEL_TYPE = "seasonal_trend"
 def training_set(history: DataFrame, as_of: dt.date, window: int = 730, min_days: int = 60,
                  skus: list[str] | None = None) -> DataFrame:
     """Trailing window of the dense history as ``(product_code, ds, y)``,
-    dropping products with fewer than ``min_days`` rows. Fails when nothing
-    remains."""
+    dropping products with fewer than ``min_days`` rows. Stored once, since the fit
+    and its actuals both read it. Fails when nothing remains."""
     rows = history.filter(F.col("ds") >= F.date_sub(F.lit(as_of), window))
     if skus is not None:
         rows = rows.filter(F.col("product_code").isin(*skus))
     counts = rows.groupBy("product_code").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_days)
-    out = rows.join(counts.select("product_code"), "product_code", "left_semi").select(
+    out = cut_lineage(rows.join(counts.select("product_code"), "product_code", "left_semi").select(
         "product_code", "ds", F.col("qty_sold").cast("double").alias("y")
-    )
+    ))
     if out.isEmpty():
         raise ValueError("no product has enough demand history to train on")
     return out
@@ -126,6 +126,36 @@ def fit_mape(fit: DataFrame, train: DataFrame, min_days: int = 10) -> DataFrame:
     return agg.select("product_code", "days", F.when(F.col("days") >= min_days, F.col("_mape")).alias("mape_pct"))
 
 
+def holdout_errors(fit: DataFrame, train: DataFrame, daily: DataFrame, cutoff: dt.date, as_of: dt.date) -> DataFrame:
+    """Per trained product: how its forecast did on the days after ``cutoff`` up to
+    ``as_of``, which the fit has not seen.
+
+    ``daily`` holds the quantities sold. Forecasts below 0 count as 0. The naive
+    error is that of repeating the last week of training by weekday. Products
+    whose fit failed keep their row without forecast figures.
+    """
+    next_day = F.lit(cutoff + dt.timedelta(days=1))
+    ds, key = F.col("ds"), ["product_code", "ds"]
+    days = train.select("product_code").distinct().withColumn("ds", F.explode(F.sequence(next_day, F.lit(as_of))))
+    sold = daily.where(ds.between(next_day, F.lit(as_of))).select(*key, F.col("qty_sold").alias("qty"))
+    predicted = fit.where((F.col("status") == "SUCCESS") & ds.between(next_day, F.lit(as_of))).select(
+        *key, F.greatest("yhat", F.lit(0.0)).alias("forecast"))
+    last_week = train.where(ds > F.date_sub(F.lit(cutoff), 7)).select(
+        "product_code", F.weekday("ds").alias("weekday"), F.col("y").alias("naive"))
+    scored = (days.join(sold, key, "left").join(predicted, key, "left")
+              .withColumn("weekday", F.weekday("ds")).join(last_week, ["product_code", "weekday"], "left"))
+    actual = F.coalesce(F.col("qty").cast("double"), F.lit(0.0))
+    error = F.abs(F.col("forecast") - actual)
+    return scored.groupBy("product_code").agg(
+        dec(F.coalesce(F.sum("qty"), dec_lit(0, 20, 2)), 20, 2).alias("actual_qty"),
+        F.count_if(actual > 0).cast("int").alias("scored_days"),
+        F.sum("forecast").alias("forecast_qty"),
+        F.avg(F.when(actual > 0, error / actual * 100)).alias("test_mape_pct"),
+        F.avg(error).alias("test_mae"),
+        F.avg(F.abs(F.col("naive") - actual)).alias("naive_mae"),
+    )
+
+
 def stored_mape(results: DataFrame, min_days: int = 10) -> DataFrame:
     """In-sample MAPE per run and product from stored results, over training
     days with a positive actual; NULL with fewer than ``min_days`` days."""
@@ -207,16 +237,24 @@ def current_stock(snapshot: DataFrame) -> DataFrame:
     return snapshot.groupBy("product_code").agg(F.max("qty_on_hand").alias("current_stock_qty"))
 
 
+def daily_error_pct() -> Column:
+    """Absolute % error of a stored forecast row; NULL unless it is a training day
+    with a positive actual."""
+    error = dec(F.abs(F.col("yhat") - F.col("actual_qty")), 14, 2) * dec_lit(100, 3, 0)
+    return dec(F.when(F.col("is_actual") & (F.col("actual_qty") > 0),
+                      F.round(F.try_divide(error, dec(F.col("actual_qty"), 14, 2)), 2)), 12, 2)
+
+
+def mean_error_pct(daily_error: Column) -> Column:
+    """Aggregate: a product's mean daily error."""
+    return dec(F.round(exact_mean(daily_error), 2), 12, 2)
+
+
 def forecast_daily(forecast: DataFrame, products: DataFrame, seasonality: DataFrame, stock: DataFrame) -> DataFrame:
     """Daily forecast rows with interval width, absolute % error on training
     days with a positive actual, product attributes, the month's seasonal
     index (default 1.00, NORMAL) and current stock (default 0)."""
     month = F.month("ds")
-    ape = F.when(
-        F.col("is_actual") & (F.col("actual_qty") > 0),
-        F.round(F.try_divide(dec(F.abs(F.col("yhat") - F.col("actual_qty")), 14, 2) * dec_lit(100, 3, 0),
-                             dec(F.col("actual_qty"), 14, 2)), 2),
-    )
     season = seasonality.select(F.col("product_code").alias("_sp"), F.col("month").alias("_sm"),
                                 "seasonal_index", "season_status")
     attrs = products.select("product_code", "product_name", "category_l1", "category_l2", "brand", "list_price")
@@ -229,7 +267,7 @@ def forecast_daily(forecast: DataFrame, products: DataFrame, seasonality: DataFr
     return joined.select(
         "product_code", "ds", "forecast_month", "yhat", "yhat_lower", "yhat_upper",
         dec(F.col("yhat_upper") - F.col("yhat_lower"), 13, 2).alias("confidence_width"),
-        "is_actual", "actual_qty", dec(ape, 12, 2).alias("ape_pct"),
+        "is_actual", "actual_qty", daily_error_pct().alias("ape_pct"),
         "product_name", "category_l1", "category_l2", "brand", "list_price",
         dec(F.coalesce(F.col("seasonal_index"), dec_lit("1.00", 20, 2)), 20, 2).alias("seasonal_index"),
         F.coalesce(F.col("season_status"), F.lit("NORMAL")).alias("season_status"),
@@ -257,7 +295,7 @@ def forecast_horizons(daily: DataFrame, as_of: dt.date, horizons=(30, 60, 90)) -
         *sums,
         dec(F.round(F.coalesce(F.sum(F.when(within(30), F.col("yhat_upper"))), dec_lit(0, 20, 2)), 2), 20, 2)
         .alias("forecast_upper_30d"),
-        dec(F.round(exact_mean(F.col("ape_pct")), 2), 12, 2).alias("backtest_mape_pct"),
+        mean_error_pct(F.col("ape_pct")).alias("backtest_mape_pct"),
     )
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.operators import holidays
+from storeledger.operators import baskets, holidays
 from storeledger.operators.staging import STAGED_LINE_COLUMNS
 from storeledger.plans import REPORT_DATE
 from storeledger.plans import marts
@@ -54,6 +54,11 @@ def product_performance(spark: SparkSession, tables_dir: str, as_of: dt.date = R
 PRODUCT_PERFORMANCE_SQL = WITH_PRODUCT_PERFORMANCE + "SELECT * FROM pp"
 
 
+def cross_sell_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought in one order, and how much more often than by chance."""
+    return baskets.cross_sell_pairs(marts.staged_lines(spark, tables_dir))
+
+
 def customer_metrics(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Yearly activity, value, gaps, preferences and YoY change per known customer."""
     return marts.customer_metrics_mart(spark, tables_dir, as_of)

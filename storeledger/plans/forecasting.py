@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import forecast as FC
-from storeledger.operators import holidays
+from storeledger.operators import demand, holidays
 from storeledger.operators.inventory import latest_snapshot
 from storeledger.plans import REPORT_DATE
 from storeledger.plans import marts
@@ -45,6 +45,23 @@ def forecast_actuals_attach(spark: SparkSession, tables_dir: str, as_of: dt.date
     return FC.attach_actuals(fit, train, run_id, dt.datetime.combine(as_of, dt.time()))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE,
+                      test_days: int = 30) -> DataFrame:
+    """Error of the weekly forecast on days it has not seen, beside the error that the
+    forecast mart reports. The model is fitted as if the last ``test_days`` days had
+    not happened yet."""
+    cutoff = as_of - dt.timedelta(days=test_days)
+    lines = marts.staged_lines(spark, tables_dir)
+    known = lines.where(F.col("order_date_day") <= F.lit(cutoff))
+    history = demand.demand_history(known, cutoff, start=cutoff - dt.timedelta(days=WINDOW))
+    train = FC.training_set(history, cutoff, WINDOW)
+    fit = FC.forecast_demand(train, holidays.holiday_calendar(spark), test_days)
+    recent = demand.daily_demand(lines.where(F.col("order_date_day") > F.lit(cutoff)))
+    in_sample = latest_forecast(spark, tables_dir).groupBy("product_code").agg(
+        FC.mean_error_pct(FC.daily_error_pct()).alias("in_sample_mape_pct"))
+    return FC.holdout_errors(fit, train, recent, cutoff, as_of).join(in_sample, "product_code", "left")
+
+
 def forecast_mape_in_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-sample MAPE per stored run and product."""
     return FC.stored_mape(read_table(spark, tables_dir, "forecast_results"))
@@ -103,9 +120,7 @@ def weekly_demand_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date
     start = as_of - dt.timedelta(days=WINDOW)
     history = marts.demand_history_table(spark, tables_dir, as_of, start=start)
     eligible = history.select("product_code").distinct()
-    train_path = f"{out_dir}/training_set"
-    FC.training_set(history, as_of, WINDOW).write.mode("overwrite").parquet(train_path)
-    train = spark.read.parquet(train_path)
+    train = FC.training_set(history, as_of, WINDOW)
     fit = FC.forecast_demand(train, holidays.holiday_calendar(spark), HORIZON)
     fit_path = f"{out_dir}/fit"
     fit.write.mode("overwrite").parquet(fit_path)

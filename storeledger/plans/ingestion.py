@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import row_digest
-from storeledger.operators import merge, normalize
+from storeledger.operators import merge, normalize, reconcile
 from storeledger.plans import REPORT_DATE
 from storeledger.session import new_work_dir
 from storeledger.sources import api_pages, sheets
 from storeledger.sources.tables import read_table, table_path
 from storeledger.streaming import sync_jobs
 
+log = logging.getLogger(__name__)
+
 ORDER_LINE_BUSINESS = normalize.LINE_COLUMNS
 CHANGED_SINCE = dt.datetime(2025, 12, 1)
 CHANGED_BRANCHES = [101, 103]
@@ -46,6 +49,24 @@ def order_line_row_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select("order_id", row_digest(lines, ORDER_LINE_BUSINESS).alias("row_hash"))
 
 
+def workbook_sheet_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landed order workbooks as sheet rows, the input of the header mapping.
+
+    Files that can't be read give no rows. They are listed with their error in
+    ``unreadable_files`` under ``out_dir``, and a warning gives their number.
+    """
+    out_dir = out_dir or new_work_dir(spark, "workbooks")
+    parsed = sheets.workbook_rows(read_table(spark, tables_dir, "workbook_files"))
+    parsed.write.mode("overwrite").parquet(f"{out_dir}/parsed")
+    parsed = spark.read.parquet(f"{out_dir}/parsed")
+    unreadable = parsed.where("error is not null").select("file_name", "error")
+    unreadable.write.mode("overwrite").parquet(f"{out_dir}/unreadable_files")
+    count = spark.read.parquet(f"{out_dir}/unreadable_files").count()
+    if count:
+        log.warning("%d workbooks can't be read, see %s/unreadable_files", count, out_dir)
+    return parsed.where("error is null").drop("error")
+
+
 def sheet_header_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per spreadsheet file: chosen sheet, mapped, dropped and missing columns."""
     return sheets.map_headers(read_table(spark, tables_dir, "sheet_rows"))
@@ -96,6 +117,12 @@ def sheet_order_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/order_lines").select(*target.columns)
 
 
+def invoice_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines that differ between the landed invoices and the loaded sales."""
+    records = api_pages.page_records(read_table(spark, tables_dir, "invoice_pages"))
+    return reconcile.invoice_differences(records, read_table(spark, tables_dir, "order_lines"))
+
+
 def branch_stock_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per landed product record and branch stock entry."""
     recs = api_pages.page_records(read_table(spark, tables_dir, "product_pages"))

@@ -1,9 +1,9 @@
 """Order spreadsheets.
 
 ``sheet_rows`` holds each data row of each sheet of each workbook as an
-array of ``{header, value}`` cells in column order. ``read_workbooks`` builds
-that layout from ``.xlsx`` files (a ``binaryFile`` scan parsed inside the
-tasks); the rest turns rows into order lines with DataFrame expressions.
+array of ``{header, value}`` cells in column order. ``workbook_rows`` builds
+that layout from ``.xlsx`` files, parsed inside the tasks; the rest turns rows
+into order lines with DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import clean_text, dec_lit, parse_plain_decimal, parse_sheet_timestamp
+from storeledger.session import ship_by_value
+from storeledger.sources import xlsx
 
 # Lower-cased header aliases (Vietnamese and English) of each order-line column.
 HEADER_ALIASES = {
@@ -156,16 +158,17 @@ def sheet_load_counts(rows: DataFrame) -> DataFrame:
                         (read_n - kept_n).alias("rows_dropped"))
 
 
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``.xlsx`` workbooks under ``path`` into the ``sheet_rows`` layout.
+def workbook_rows(files: DataFrame) -> DataFrame:
+    """Parse workbooks (``file_name``, ``content``) into the ``sheet_rows`` layout
+    plus ``error``, which is set on the single row of a file that can't be read.
 
-    A ``binaryFile`` scan spreads files over tasks; each task parses its
-    workbooks with ``zipfile`` and ``xml.etree`` (shared strings, inline
-    strings and numbers), so no workbook passes through the driver.
+    Each task parses its own workbooks, so none passes through the driver.
     """
-    from storeledger.sources import xlsx
-    from storeledger.session import ship_by_value
-
     ship_by_value(xlsx)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
-    return files.select("path", "content").mapInPandas(xlsx.rows_of_batches, schema=xlsx.SHEET_ROWS_SCHEMA)
+    return files.select("file_name", "content").mapInPandas(xlsx.rows_of_batches, schema=xlsx.PARSED_SCHEMA)
+
+
+def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """``workbook_rows`` of all ``.xlsx`` files under ``path``, named by their full path."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
+    return workbook_rows(files.load(path).withColumnRenamed("path", "file_name"))

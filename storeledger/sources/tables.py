@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = [
     "order_lines", "product_catalog", "stock_snapshots", "invoice_pages", "preorder_pages",
     "product_pages", "customer_pages", "sheet_rows", "forecast_runs", "forecast_results", "sync_log",
+    "workbook_files",
 ]
 
 
