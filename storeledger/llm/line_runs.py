@@ -7,9 +7,11 @@ lines further on. Ranks keep the sort order of a suffix array, and suffixes that
 share a rank form one interval of it with a common prefix. A line, or a longer
 prefix, that occurs once is in no repeated run and drops out of the later steps.
 
-A run counts from ``min_words`` words. For each position the shortest run with so
-many words is looked up: if its interval holds an earlier position, its lines are
-a later copy. Overlapping copies join, so whole maximal repeated runs go.
+A run counts from ``min_words`` words. Two kinds of runs are looked up: the shortest
+one with so many words from each line on, and the shortest one up to each line. If
+the interval of a run holds an earlier position, its lines are a later copy. Every
+line of a longer repeated run is in a repeated run of one of these kinds, so whole
+maximal repeated runs go.
 """
 
 from __future__ import annotations
@@ -29,27 +31,30 @@ from storeledger.session import cut_lineage
 DOC = ["doc_key", "text_hash"]
 NULL_ID = -(1 << 63)
 RUNS = pa.list_(pa.struct([("pos", pa.int32()), ("size", pa.int32())]))
-LINES = "doc_key long, text_hash long, pos int, line binary, size int"
+LINES = "doc_key long, text_hash long, pos int, line binary, size int, longest int"
 
 
 def numbered_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Each line's digest and ``size``: how many lines from it on hold ``min_words``
-    words, 0 if the rest of the text has fewer."""
+    """Each line's digest and the runs to look up from it on, of ``size`` to ``longest``
+    lines. ``size`` lines are the fewest that hold ``min_words`` words; with more lines,
+    up to ``longest``, the run would have too few words without its first line. Both are
+    0 if the rest of the text has too few words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = [t.split("\n") for t in batch.column("text").to_pylist()]
             digests = [hashlib.blake2b(x.encode(), digest_size=16).digest() for lines in texts for x in lines]
-            sizes, places = [], []
+            sizes, longest, places = [], [], []
             for lines in texts:
                 total = np.cumsum([0, *[len(x.split()) for x in lines]])
                 at = np.arange(len(lines))
                 end = np.searchsorted(total, total[:-1] + min_words)
                 sizes.append(np.where(end < len(total), np.maximum(end - at, 1), 0))
+                longest.append(np.where(end < len(total), np.maximum(np.append(end[1:], len(total)) - 1 - at, sizes[-1]), 0))
                 places.append(at)
             owner = pa.array(np.repeat(np.arange(len(texts)), [len(x) for x in texts]))
-            kinds = [pa.array(np.concatenate(places), pa.int32()), pa.array(digests, pa.binary()), pa.array(np.concatenate(sizes), pa.int32())]
-            names = [*DOC, "pos", "line", "size"]
+            kinds = [pa.array(np.concatenate(places), pa.int32()), pa.array(digests, pa.binary()), *[pa.array(np.concatenate(x), pa.int32()) for x in (sizes, longest)]]
+            names = [*DOC, "pos", "line", "size", "longest"]
             yield pa.RecordBatch.from_arrays([*[batch.column(c).take(owner) for c in DOC], *kinds], names)
 
     return map_batches(docs.select(*DOC, "text"), run, LINES)
@@ -60,16 +65,19 @@ def ranked(rows: DataFrame, by: list[str]) -> DataFrame:
     once are left out. The rank follows the sort order but has gaps."""
     names = (rows.groupBy(*by).agg(F.count("*").alias("n")).where("n > 1").drop("n")
              .orderBy(*by).withColumn("number", F.monotonically_increasing_id()))
-    return cut_lineage(rows.join(names, by).select(*DOC, "pos", "size", F.col("number").alias("rank")).distinct())
+    return cut_lineage(rows.join(names, by).select(*DOC, "pos", "size", "longest", F.col("number").alias("rank")).distinct())
 
 
 def later_copies(docs: DataFrame, min_words: int) -> DataFrame:
-    """Positions from which ``size`` lines repeat an earlier run."""
+    """Positions from which ``size`` lines repeat an earlier run; one position can have
+    several sizes."""
     ranks, length, windows = ranked(numbered_lines(docs, min_words), ["line"]), 1, []
-    longest = ranks.agg(F.max("size")).first()[0] or 0
+    longest = ranks.agg(F.max("longest")).first()[0] or 0
     while length <= longest:
         # A run of n lines is known by its first and its last lines, as many as the largest power of 2 within n.
-        here = ranks.where(F.col("size").between(length, 2 * length - 1))
+        sizes = F.sequence(F.greatest("size", F.lit(length)), F.least("longest", F.lit(2 * length - 1)))
+        here = (ranks.where((F.col("size") > 0) & (F.col("size") < 2 * length) & (F.col("longest") >= length))
+                .select(*DOC, "pos", "rank", F.explode(sizes).alias("size")))
         last = ranks.select(*DOC, F.col("pos").alias("last_pos"), F.col("rank").alias("last"))
         if length > 1:
             here = here.withColumn("last_pos", F.col("pos") + F.col("size") - length).join(last, [*DOC, "last_pos"])

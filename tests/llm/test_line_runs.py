@@ -16,7 +16,6 @@ def expected(rows, min_words):
                     if run in seen:
                         drop.update(range(i, j + 1))
                     seen.add(run)
-                    break
         out[doc_id] = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in drop)
     return out
 
@@ -38,6 +37,13 @@ def test_later_copies_of_runs_go_and_all_else_stays(spark):
     assert found[3] == "four five\nsix"
 
 
+def test_short_lines_at_the_end_of_a_repeated_run_go_too(spark):
+    first = "a b c d e f g h i j k l\nm n\n\no"
+    rows = [(1, f"{first}\nonly here"), (2, first), (3, f"p q\n{first}\nm n"), (4, "m n\n\no")]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == expected(rows, 10) == {1: rows[0][1], 2: "", 3: "p q\nm n", 4: "m n\n\no"}
+
+
 def test_no_rows_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert remove_repeated_runs(spark.createDataFrame([], schema)).count() == 0
