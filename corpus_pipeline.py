@@ -31,8 +31,8 @@ def unique_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(docs)
+    """One document of each near-duplicate group; texts link from a similarity of 0.8."""
+    groups = near_duplicates.near_duplicate_groups(docs, near_duplicates.Search(percent=80))
     return docs.join(cut_lineage(groups.where("not kept").select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
 
 
