@@ -20,13 +20,13 @@ def map_batches(df: DataFrame, function: Callable, schema: str | StructType) ->
     return df.mapInArrow(function, schema)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about ``SLICE_BYTES`` of ``column``
-    or a single row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each holds about ``size`` bytes of ``column`` or a
+    single row."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        step = max(1, int(batch.num_rows * SLICE_BYTES / max(1, batch.column(column).nbytes)))
+        step = max(1, int(batch.num_rows * size / max(1, batch.column(column).nbytes)))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
 

@@ -3,17 +3,22 @@
 A byte-pair model joins neighbouring pieces in the order of its merge scores.
 With dropout, some candidate merges are skipped, so the same text gets varied
 segmentations, which makes a language model robust to how words are cut. Here a
-keyed hash of the seed, the word and the candidate's place decides which merges
-are skipped. A run can thus be repeated exactly, also when an executor is lost.
+keyed hash of the seed, the document and the word's position decides which merges
+are skipped, so each occurrence of a word is cut anew. A run can still be repeated
+exactly, also when an executor is lost.
 
-Pieces never join across a word start, so words are encoded apart and remembered.
+Pieces never join across a word start, so words are encoded apart. The ids of a word
+follow from the numbers of the candidates skipped in it, and are remembered by both.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
 import re
-import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Collection, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from storeledger.llm.batches import BoundedCache, map_batches, slices
+from storeledger.llm.batches import map_batches, slices
 
 SPACE = "▁"
 WORD = re.compile(" *[^ ]+| +$")
@@ -32,7 +37,7 @@ class MergeDropout:
     """Encoder and decoder over a SentencePiece byte-pair model with byte fallback."""
 
     def __init__(self, model_file: str, dropout: float, seed: int):
-        model = SentencePieceProcessor(model_file=model_file)
+        self.model = model = SentencePieceProcessor(model_file=model_file)
         size = model.get_piece_size()
         self.scores = {}
         self.ids = {}
@@ -48,30 +53,67 @@ class MergeDropout:
             else:
                 self.ids[piece], self.scores[piece] = i, model.get_score(i)
                 self.pieces.append(piece.replace(SPACE, " ").encode())
+        self.texts = ["" if model.is_byte(i) else p.decode() for i, p in enumerate(self.pieces)]
         self.neighbours = {p.replace(SPACE, " ")[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
-        self.stems: dict[tuple[str, int], tuple[int, ...]] = {}
-        self.limit, self.seed = int(dropout * (1 << 32)), seed
-        self.caches: dict[int, BoundedCache] = {}
+        self.stems: dict[tuple[str, Collection[int]], tuple[bytes, int]] = {}
+        #: Logarithm of the chance that a candidate is merged, kept off 0 and minus infinity.
+        self.log_merged, self.seed = min(math.log1p(-min(dropout, 1 - 2 ** -53)), -1e-300), seed
+        # Each remembered cut has a number. It is found by its word or, if merges are skipped in it, by
+        # the number of the cut with one skip less, times STEP_BASE, plus the last skip.
+        self.numbers: dict[str | int, int] = {}
+        self.origins: list[str | int] = []
+        self.cuts: list[bytes] = []
+        self.candidates = array("i")
 
-    def encode_word(self, word: str, variant: int = 0) -> tuple[int, ...]:
-        """Ids of one word, which may start with spaces."""
-        if len(word) > 2 and word[-1] in ".,!?;:" and word[-2:] not in self.neighbours:
+    def encode_words(self, words: list[str]) -> list[tuple[bytes, int]]:
+        """``encode_word`` of many words without skips, cut by the library, which is faster."""
+        out = []
+        for word, ids in zip(words, self.model.encode([w[1:] for w in words]), strict=True):
+            # Without skips, every candidate joins two symbols. Characters that go to bytes are left to encode_word.
+            if "".join(map(self.texts.__getitem__, ids)) == word:
+                out.append((array("i", ids).tobytes(), len(word) - len(ids)))
+            else:
+                out.append(self.encode_word(word))
+        return out
+
+    def with_skip(self, key: int) -> tuple[bytes, int]:
+        """The cut that ``numbers`` finds by a number and a skip."""
+        skips = []
+        while not isinstance(key, str):
+            number, step = divmod(key, STEP_BASE)
+            skips.append(step)
+            key = self.origins[number]
+        return self.encode_word(key, tuple(reversed(skips)))
+
+    def numbers_of(self, keys: list[str] | list[int]) -> np.ndarray:
+        """Numbers of the cuts; new ones are made and remembered."""
+        new = list({k for k in keys if k not in self.numbers})
+        if new:
+            made = self.encode_words(new) if isinstance(new[0], str) else list(map(self.with_skip, new))
+            self.numbers.update(zip(new, range(len(self.cuts), len(self.cuts) + len(new)), strict=True))
+            self.origins += new
+            self.cuts += [ids for ids, _ in made]
+            self.candidates.extend([n for _, n in made])
+        return np.fromiter(map(self.numbers.__getitem__, keys), np.int64, len(keys))
+
+    def encode_word(self, word: str, skips: Collection[int] = ()) -> tuple[bytes, int]:
+        """Ids of one word, which may start with spaces, and how many candidate merges
+        came up. Those whose numbers are in ``skips`` are skipped."""
+        if LONG >= len(word) > 2 and word[-1] in ".,!?;:" and word[-2:] not in self.neighbours:
             # No piece holds these two characters in a row, so the mark stands alone.
-            stem = self.stems.get((word[:-1], variant))
+            stem = self.stems.get((word[:-1], skips))
             if stem is None:
-                stem = self.encode_word(word[:-1], variant)
+                stem = self.encode_word(word[:-1], skips)
                 if len(self.stems) > STEMS:
                     self.stems.clear()
-                self.stems[word[:-1], variant] = stem
-            return stem + self.piece_ids([word[-1]])
+                self.stems[word[:-1], skips] = stem
+            return stem[0] + self.piece_ids([word[-1]]), stem[1]
         # A literal U+2581 would decode as a space, so it goes to its bytes: a lone
         # surrogate stands for it, which no piece holds.
         symbols = list(word.replace(SPACE, "\udc00").replace(" ", SPACE))
-        key = zlib.crc32(word.encode(), self.seed * 0x9E3779B1 + variant & 0xFFFFFFFF)
-        if len(symbols) > 40:
-            return self.piece_ids(self.merge_long(symbols, key))
-        score_of, dropped, limit = self.scores.get, self.dropped, self.limit
-        starts = list(range(len(symbols) + 1))
+        if len(word) > LONG:
+            return self.merge_long(symbols, skips)
+        score_of, n = self.scores.get, 0
         # agenda[i] is the score of joining symbols i and i + 1.
         agenda = [score_of(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
         while agenda:
@@ -79,27 +121,21 @@ class MergeDropout:
             if best == NEVER:
                 break
             i = agenda.index(best)
-            if limit and dropped(key, starts[i], starts[i + 1], starts[i + 2]):
+            n += 1
+            if n - 1 in skips:
                 agenda[i] = NEVER
                 continue
             symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
-            del starts[i + 1], agenda[i]
+            del agenda[i]
             if i:
                 agenda[i - 1] = score_of(symbols[i - 1] + symbols[i], NEVER)
             if i < len(agenda):
                 agenda[i] = score_of(symbols[i] + symbols[i + 1], NEVER)
-        return self.piece_ids(symbols)
-
-    def dropped(self, key: int, start: int, middle: int, end: int) -> bool:
-        """Whether the keyed hash skips the merge of two neighbours at this place."""
-        place = key + start * 40503 + middle * 30011 + end * 52711 & 0xFFFFFFFF
-        return ((place ^ place >> 15) * 0x2C1B3C6D & 0xFFFFFFFF) < self.limit
+        return self.piece_ids(symbols), n
 
-    def merge_long(self, symbols: list[str], key: int) -> list[str]:
+    def merge_long(self, symbols: list[str], skips: Collection[int]) -> tuple[bytes, int]:
         """The same merges with a heap, for words that are very long."""
-        import heapq
-
-        n = len(symbols)
+        n, number = len(symbols), 0
         after, before, ends = list(range(1, n + 1)), list(range(-1, n - 1)), list(range(1, n + 1))
         heap: list[tuple] = []
 
@@ -114,31 +150,76 @@ class MergeDropout:
         while heap:
             _, i, j, end = heapq.heappop(heap)
             stale = not symbols[i] or after[i] != j or ends[j] != end
-            if stale or self.dropped(key, i, j, end):
+            if stale:
+                continue
+            number += 1
+            if number - 1 in skips:
                 continue
             symbols[i], symbols[j], ends[i], after[i] = symbols[i] + symbols[j], "", end, after[j]
             if after[j] < n:
                 before[after[j]] = i
             offer(before[i], i)
             offer(i, after[i])
-        return [s for s in symbols if s]
+        return self.piece_ids([s for s in symbols if s]), number
 
-    def piece_ids(self, symbols: list[str]) -> tuple[int, ...]:
-        out: list[int] = []
+    def piece_ids(self, symbols: list[str]) -> bytes:
+        try:
+            return array("i", map(self.ids.__getitem__, symbols)).tobytes()
+        except KeyError:
+            out: list[int] = []
         for s in symbols:
             if s in self.ids:
                 out.append(self.ids[s])
             else:
                 out.extend(self.byte_ids[b] for b in s.replace("\udc00", SPACE).encode())
-        return tuple(out)
+        return array("i", out).tobytes()
+
+    def passes(self, places: np.ndarray, turn: int | np.ndarray) -> np.ndarray:
+        """How many candidates are merged before the next one is skipped, after ``turn``
+        skips in the word at each place. If each candidate is skipped by a draw of its
+        own, this number has a geometric distribution."""
+        x = places + np.asarray(turn, np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        draw = ((x ^ x >> np.uint64(31)) >> np.uint64(12)).astype(float) + 0.5
+        return np.minimum(np.log(draw / (1 << 52)) / self.log_merged, FAR).astype(np.int64)
+
+    def encode_all(self, texts: list[str], documents: np.ndarray) -> list[np.ndarray]:
+        """Ids of each text. The model's leading space is added, as it is in training.
+        What is skipped follows from the seed, the text's number in ``documents`` and
+        the word's position."""
+        split = [words_of(t) for t in texts]
+        ends = np.cumsum([0, *map(len, split)])
+        words = [w for x in split for w in x]
+        position = np.arange(len(words)) - np.repeat(ends[:-1], np.diff(ends))
+        seeds = documents.astype(np.uint64) ^ np.uint64(self.seed * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
+        places = np.repeat(seeds, np.diff(ends)) + position.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        is_long = np.fromiter(map(len, words), np.int64, len(words)) > LONG
+        if len(self.cuts) > CUTS:
+            for held in (self.numbers, self.origins, self.cuts):
+                held.clear()
+            self.candidates = array("i")
+
+        # Words are cut without skips first. Those that reach their next skip are cut again with it.
+        chosen, left, turn = np.zeros(len(words), np.int64), np.flatnonzero(~is_long), 0
+        keys, skip = [words[i] for i in left.tolist()] if is_long.any() else words, self.passes(places[left], 0)
+        while keys:
+            chosen[left] = found = self.numbers_of(keys)
+            again = np.flatnonzero(skip < np.frombuffer(self.candidates, np.int32)[found])
+            keys = (found[again] * STEP_BASE + skip[again]).tolist()
+            left, turn = left[again], turn + 1
+            skip = skip[again] + 1 + self.passes(places[left], turn)
+        pieces = list(map(self.cuts.__getitem__, chosen.tolist())) if self.cuts else [b""] * len(words)
+        for i in np.flatnonzero(is_long).tolist():
+            # Each merge takes a symbol away and brings up two candidates at most.
+            most = 3 * len(words[i])
+            skips = np.cumsum(self.passes(places[i:i + 1], np.arange(most)) + 1) - 1
+            pieces[i] = self.encode_word(words[i], set(skips[skips < most].tolist()))[0]
+        return [np.frombuffer(b"".join(pieces[a:b]), np.int32) for a, b in pairwise(ends.tolist())]
 
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
-        """Ids of a text. The model's leading space is added, as it is in training."""
-        words = words_of(text)
-        if variant not in self.caches:
-            self.caches[variant] = BoundedCache(lambda keys: [np.array(self.encode_word(k, variant), np.int32).tobytes() for k in keys], 500_000)
-        self.caches[variant].ensure(set(words))
-        return np.frombuffer(b"".join(map(self.caches[variant].__getitem__, words)), np.int32)
+    def encode(self, text: str, document: int = 0) -> np.ndarray:
+        """Ids of one text."""
+        return self.encode_all([text], np.array([document]))[0]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode()[1:]
@@ -147,6 +228,16 @@ class MergeDropout:
 NEVER = float("-inf")
 #: Most words without their closing mark that are remembered.
 STEMS = 200_000
+#: Most characters of a word that is remembered.
+LONG = 40
+#: More than the number of any candidate in a remembered word.
+STEP_BASE = 128
+#: Most cuts that are remembered before a new start.
+CUTS = 1_500_000
+#: More candidates than any word has.
+FAR = 1 << 32
+#: Bytes of text that are encoded at a time.
+TEXT_BYTES = 1 << 20
 _coders: dict[tuple, MergeDropout] = {}
 
 
@@ -159,28 +250,26 @@ def words_of(text: str) -> list[str]:
     return [" " + w for w in text.split(" ")]
 
 
-def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, variants: int = 2) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Encode every row of ``docs`` (``doc_id``, ``text``) with merge-dropout.
 
-    A word is cut in up to ``variants`` ways across the documents of one run; the
-    document id picks the way, and another ``seed`` gives other ways. ``lossless``
-    tells whether the ids decode to the very text. A null or empty text has no
-    ids; null and repeated ids pass through; other columns are not read.
+    Every occurrence of a word is cut by draws of its own, which follow from ``seed``,
+    the document's id and text, and the position. ``lossless`` tells whether the ids
+    decode to the very text. A null or empty text has no ids; null and repeated ids
+    pass through; other columns are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coders.setdefault((model_file, dropout, seed), None) or MergeDropout(model_file, dropout, seed)
         _coders[model_file, dropout, seed] = coder
-        for batch in slices(batches):
-            ids, exact = [], []
-            for text, variant in zip(batch.column("text").to_pylist(), batch.column("variant").to_pylist(), strict=True):
-                ids.append(coder.encode(text or "", variant))
-                exact.append(coder.decode(ids[-1]) == (text or ""))
+        for batch in slices(batches, size=TEXT_BYTES):
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            ids = coder.encode_all(texts, batch.column("document").to_numpy())
+            exact = [coder.decode(x) == t for x, t in zip(ids, texts, strict=True)]
             sizes = np.array(list(map(len, ids)))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate(ids)))
             columns = [batch.column("doc_id"), lists, pa.array(sizes, pa.int64()), pa.array(exact)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "n_tokens", "lossless"])
 
     doc_id = F.col("doc_id").cast("long")
-    variant = F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(variants)).cast("int")
-    return map_batches(docs.select(doc_id.alias("doc_id"), "text", variant.alias("variant")), run, SCHEMA)
+    return map_batches(docs.select(doc_id.alias("doc_id"), "text", F.xxhash64(doc_id, "text").alias("document")), run, SCHEMA)

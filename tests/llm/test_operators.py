@@ -119,6 +119,20 @@ def test_merge_dropout_is_lossless_and_exact_without_dropout(docs, rows, tokeniz
     assert all(ok for _, ok in first.values()) and {k: v for k, (v, _) in first.items()} == again != other
 
 
+def test_merge_dropout_cuts_each_occurrence_anew(tokenizer_dir):
+    coder = merge_dropout.MergeDropout(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), 0.1, 0)
+    text = " ".join(["understanding"] * 2000)
+
+    def cuts(document):
+        pieces = "|".join(coder.pieces[i].decode() for i in coder.encode(text, document))
+        return [x.rstrip("|") for x in pieces.split(" ")[1:]]
+
+    first, (plain, steps) = cuts(1), coder.encode_word(" understanding")
+    assert len(first) == 2000 and len(set(first)) > 10 and first != cuts(2)
+    whole = "|".join(coder.pieces[i].decode() for i in memoryview(plain).cast("i"))[1:]
+    assert 0.9 ** steps - 0.04 < first.count(whole) / 2000 < 0.9
+
+
 def test_shards(docs, none, rows):
     placed = shard_tree.shard_documents(docs, shard_tree.topology(16), shard_tree.topology(17)).collect()
     assert len(placed) == len(rows) and all(r.grown_shard in (r.shard, 16) for r in placed)
