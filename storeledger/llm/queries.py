@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import compression_bands, decontamination, line_runs, merge_dropout, near_duplicates, repeated_bytes, shard_tree, token_records, web_archive, word_language
+from storeledger.llm import compression_bands, decontamination, importance_resampling, line_runs, merge_dropout, near_duplicates, repeated_bytes
+from storeledger.llm import shard_tree, similar_sets, token_records, vector_clusters, web_archive, word_language
 from storeledger.session import new_work_dir
 from storeledger.sources.tables import read_table
 
@@ -76,3 +77,19 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What byte-level deduplication removes from every document, and a digest of the rest."""
     return repeated_bytes.remove_repeated_bytes(read_table(spark, tables_dir, "documents")).drop("rest")
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, and how far it lies from the centroid."""
+    return vector_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarter of the documents that is drawn for its likeness to the benchmark texts."""
+    drawn = importance_resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that links between similar texts hold together."""
+    return similar_sets.similar_groups(read_table(spark, tables_dir, "documents"))
