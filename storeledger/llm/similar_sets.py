@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.llm.batches import map_batches, slices
-from storeledger.llm.near_duplicates import Search, components, confirmed
+from storeledger.llm.near_duplicates import components
 from storeledger.session import new_work_dir
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -106,17 +106,18 @@ def described(docs: DataFrame, link: Link) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, link: Link) -> DataFrame:
-    """The full set of each wanted node, from one of its texts."""
+    """The full set of each wanted node, from one of its texts, with the node's group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             items = [shingle_set(t, link.width).tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(items, pa.binary())], ["node", "items"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("group"), pa.array(items, pa.binary())], ["node", "group", "items"])
 
-    key = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
-    texts = docs.withColumn("doc_key", key).select("doc_key", "text_hash", "text")
-    chosen = texts.join(wanted.withColumn("doc_key", key).drop("doc_id"), ["doc_key", "text_hash"]).select("node", "text")
-    return map_batches(chosen, run, "node long, items binary").dropDuplicates(["node"])
+    key, place = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))), ["doc_key", "text_hash"]
+    texts = docs.withColumn("doc_key", key).select(*place, "text")
+    # The wanted rows grow with the texts. A merge join leaves repeated rows side by side, so they go without a shuffle.
+    chosen = texts.join(wanted.withColumn("doc_key", key).drop("doc_id").hint("merge"), place).dropDuplicates(place)
+    return map_batches(chosen.select("node", "group", "text"), run, "node long, group long, items binary")
 
 
 class TokenGroup:
@@ -160,9 +161,10 @@ def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def open_groups(rows: DataFrame, link: Link) -> DataFrame:
-    """Links between the two groups of each pair. Only those that join two components
-    are returned, so they are never more than the rows."""
+def open_groups(pairs: DataFrame, sets: DataFrame, link: Link) -> DataFrame:
+    """Links between the two groups of each pair. ``sets`` has the component of each
+    node as its ``root``. Only links that join two components are returned, so they are
+    never more than the rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in units(batches):
@@ -178,6 +180,7 @@ def open_groups(rows: DataFrame, link: Link) -> DataFrame:
                         root[root == root[j]] = root[i]
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
+    rows = sets.join(pairs.withColumn("group", F.explode(F.array_distinct(F.array(*UNIT)))), "group")
     return map_batches(rows.repartition(*UNIT).sortWithinPartitions(*UNIT), run, "a long, b long")
 
 
@@ -208,23 +211,24 @@ def similar_groups(docs: DataFrame, link: Link = Link()) -> DataFrame:
     shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub")
     members = stored(keyed.join(shared, "key").select("hub", "node").distinct(), "members")
 
-    # A text's group is led by the first text that it shares a part with. Most texts link with their leader.
-    leaders = members.groupBy("node").agg(F.min("hub").alias("leader"))
-    grouped = stored(leaders.join(classes.select("node", "size", "row"), "node"), "grouped")
-    sets = stored(full_sets(source, grouped.select("node", "row.*"), link), "sets")
-    close = stored(confirmed(grouped.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")), sets, Search(link.percent)), "close")
+    # A text's group is led by the first text that it shares a part with. Large groups are cut, so that any two fit into a task.
+    leaders = members.groupBy("node").agg(F.min("hub").alias("leader")).join(classes.select("node", "size", "row"), "node")
+    pieces = leaders.groupBy("leader").agg(F.ceil(F.sum("size") / link.group_tokens).alias("pieces"))
+    piece = F.pmod(F.xxhash64("node"), "pieces")
+    grouped = stored(leaders.join(pieces, "leader").select(
+        "node", F.xxhash64("leader", piece).alias("group"), F.xxhash64("leader", F.lit(0).cast("long")).alias("first"), "row"), "groups")
+    sets = stored(full_sets(source, grouped.select("node", "group", "row.*"), link), "sets")
+
+    # Most texts link with a text in the first piece of their group. After that, only groups that are still apart are opened.
+    pairs = stored(grouped.select(F.col("first").alias("left"), F.col("group").alias("right")).distinct(), "first-pairs")
+    close = stored(open_groups(pairs, sets.withColumn("root", F.col("node")), link), "first-links")
     roots = components(close)
-
-    # Large groups are cut, so that any two fit into a task.
-    pieces = grouped.groupBy("leader").agg(F.ceil(F.sum("size") / link.group_tokens).alias("pieces"))
-    grouped = stored(grouped.join(pieces, "leader").join(roots, "node", "left").select(
-        "node", F.coalesce("root", "node").alias("root"), F.xxhash64("leader", F.pmod(F.xxhash64("node"), "pieces")).alias("group")), "groups")
-    met = members.join(grouped, "node").groupBy("hub", "group").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+    rooted = grouped.select("node", "group").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    met = members.join(rooted, "node").groupBy("hub", "group").agg(F.min("root").alias("least"), F.max("root").alias("most"))
     other = met.select("hub", F.col("group").alias("right"), F.col("least").alias("other_least"), F.col("most").alias("other_most"))
-    pairs = met.withColumnRenamed("group", "left").join(other, "hub").where("left <= right and (least != other_most or most != other_least)")
-    pairs = pairs.select(*UNIT).distinct()
-    both = pairs.withColumn("group", F.explode(F.array_distinct(F.array(*UNIT))))
-    more = stored(open_groups(both.join(grouped, "group").join(sets, "node").select(*UNIT, "group", "node", "root", "items"), link), "more")
+    apart = met.withColumnRenamed("group", "left").join(other, "hub").where("left <= right and (least != other_most or most != other_least)")
+    apart = stored(apart.select(*UNIT).distinct().join(pairs, UNIT, "left_anti"), "pairs")
+    more = stored(open_groups(apart, sets.join(rooted.select("node", "root"), "node"), link), "links")
 
     roots = components(close.unionByName(more))
     named = classes.select("digest", "node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
