@@ -3,21 +3,20 @@
 A byte-pair model joins neighbouring pieces in the order of its merge scores.
 With dropout, some candidate merges are skipped, so the same text gets varied
 segmentations, which makes a language model robust to how words are cut. Here a
-keyed hash of the seed, the document and the word's position decides which merges
-are skipped, so each occurrence of a word is cut anew. A run can still be repeated
-exactly, also when an executor is lost.
+keyed hash of the seed, the document, the word's position and the candidate's number
+decides which merges are skipped, so each occurrence of a word is cut anew. A run can
+still be repeated exactly, also when an executor is lost.
 
-Pieces never join across a word start, so words are encoded apart. The ids of a word
-follow from the numbers of the candidates skipped in it, and are remembered by both.
+Pieces never join across a word start, so words are encoded apart, many at a time:
+each step takes the best candidate of every word, and merges or skips it. Distinct
+words are cut once without skips. Only occurrences with a skip are cut again.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 import re
-from array import array
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -31,191 +30,213 @@ from storeledger.llm.batches import map_batches, slices
 SPACE = "▁"
 WORD = re.compile(" *[^ ]+| +$")
 SCHEMA = "doc_id long, token_ids array<int>, n_tokens long, lossless boolean"
+#: The rank of a pair that no merge joins, and the symbol after the end of a word.
+NEVER, END = np.int32(2 ** 31 - 1), np.int32(-1)
+#: Words are cut together with others of up to so many characters; longer ones one by one.
+WIDTHS = (4, 8, 12, 20, 40)
+#: Bytes of text that are encoded at a time.
+TEXT_BYTES = 2 << 20
+_coders: dict[tuple, MergeDropout] = {}
 
 
 class MergeDropout:
-    """Encoder and decoder over a SentencePiece byte-pair model with byte fallback."""
+    """Encoder and decoder over a SentencePiece byte-pair model with byte fallback.
+
+    A symbol is the id of a piece or, for a character without one, its code point
+    plus the number of pieces. Such characters are written as bytes in the end.
+    """
 
     def __init__(self, model_file: str, dropout: float, seed: int):
-        self.model = model = SentencePieceProcessor(model_file=model_file)
-        size = model.get_piece_size()
-        self.scores = {}
-        self.ids = {}
-        self.pieces: list[bytes] = []
-        self.byte_ids = [0] * 256
+        model = SentencePieceProcessor(model_file=model_file)
+        self.size = size = model.get_piece_size()
+        self.seed = np.uint64(seed * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
+        self.dropped = np.uint64(min(int(dropout * 2 ** 64), 2 ** 64 - 1))
+        self.pieces, self.byte_ids, ids = [b""] * size, np.zeros(256, np.int32), {}
         for i in range(size):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self.byte_ids[int(piece[1:-1], 16)] = i
-                self.pieces.append(bytes([int(piece[1:-1], 16)]))
-            elif model.is_control(i) or model.is_unknown(i):
-                self.pieces.append(b"")
-            else:
-                self.ids[piece], self.scores[piece] = i, model.get_score(i)
-                self.pieces.append(piece.replace(SPACE, " ").encode())
-        self.texts = ["" if model.is_byte(i) else p.decode() for i, p in enumerate(self.pieces)]
-        self.neighbours = {p.replace(SPACE, " ")[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
-        self.stems: dict[tuple[str, Collection[int]], tuple[bytes, int]] = {}
-        #: Logarithm of the chance that a candidate is merged, kept off 0 and minus infinity.
-        self.log_merged, self.seed = min(math.log1p(-min(dropout, 1 - 2 ** -53)), -1e-300), seed
-        # Each remembered cut has a number. It is found by its word or, if merges are skipped in it, by
-        # the number of the cut with one skip less, times STEP_BASE, plus the last skip.
-        self.numbers: dict[str | int, int] = {}
-        self.origins: list[str | int] = []
-        self.cuts: list[bytes] = []
-        self.candidates = array("i")
-
-    def encode_words(self, words: list[str]) -> list[tuple[bytes, int]]:
-        """``encode_word`` of many words without skips, cut by the library, which is faster."""
-        out = []
-        for word, ids in zip(words, self.model.encode([w[1:] for w in words]), strict=True):
-            # Without skips, every candidate joins two symbols. Characters that go to bytes are left to encode_word.
-            if "".join(map(self.texts.__getitem__, ids)) == word:
-                out.append((array("i", ids).tobytes(), len(word) - len(ids)))
-            else:
-                out.append(self.encode_word(word))
-        return out
-
-    def with_skip(self, key: int) -> tuple[bytes, int]:
-        """The cut that ``numbers`` finds by a number and a skip."""
-        skips = []
-        while not isinstance(key, str):
-            number, step = divmod(key, STEP_BASE)
-            skips.append(step)
-            key = self.origins[number]
-        return self.encode_word(key, tuple(reversed(skips)))
-
-    def numbers_of(self, keys: list[str] | list[int]) -> np.ndarray:
-        """Numbers of the cuts; new ones are made and remembered."""
-        new = list({k for k in keys if k not in self.numbers})
-        if new:
-            made = self.encode_words(new) if isinstance(new[0], str) else list(map(self.with_skip, new))
-            self.numbers.update(zip(new, range(len(self.cuts), len(self.cuts) + len(new)), strict=True))
-            self.origins += new
-            self.cuts += [ids for ids, _ in made]
-            self.candidates.extend([n for _, n in made])
-        return np.fromiter(map(self.numbers.__getitem__, keys), np.int64, len(keys))
-
-    def encode_word(self, word: str, skips: Collection[int] = ()) -> tuple[bytes, int]:
-        """Ids of one word, which may start with spaces, and how many candidate merges
-        came up. Those whose numbers are in ``skips`` are skipped."""
-        if LONG >= len(word) > 2 and word[-1] in ".,!?;:" and word[-2:] not in self.neighbours:
-            # No piece holds these two characters in a row, so the mark stands alone.
-            stem = self.stems.get((word[:-1], skips))
-            if stem is None:
-                stem = self.encode_word(word[:-1], skips)
-                if len(self.stems) > STEMS:
-                    self.stems.clear()
-                self.stems[word[:-1], skips] = stem
-            return stem[0] + self.piece_ids([word[-1]]), stem[1]
-        # A literal U+2581 would decode as a space, so it goes to its bytes: a lone
-        # surrogate stands for it, which no piece holds.
-        symbols = list(word.replace(SPACE, "\udc00").replace(" ", SPACE))
-        if len(word) > LONG:
-            return self.merge_long(symbols, skips)
-        score_of, n = self.scores.get, 0
-        # agenda[i] is the score of joining symbols i and i + 1.
-        agenda = [score_of(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
-        while agenda:
-            best = max(agenda)
-            if best == NEVER:
-                break
-            i = agenda.index(best)
-            n += 1
-            if n - 1 in skips:
-                agenda[i] = NEVER
-                continue
-            symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
-            del agenda[i]
-            if i:
-                agenda[i - 1] = score_of(symbols[i - 1] + symbols[i], NEVER)
-            if i < len(agenda):
-                agenda[i] = score_of(symbols[i] + symbols[i + 1], NEVER)
-        return self.piece_ids(symbols), n
-
-    def merge_long(self, symbols: list[str], skips: Collection[int]) -> tuple[bytes, int]:
-        """The same merges with a heap, for words that are very long."""
-        n, number = len(symbols), 0
+                self.pieces[i] = bytes([int(piece[1:-1], 16)])
+            elif not (model.is_control(i) or model.is_unknown(i)):
+                ids[piece] = i
+                self.pieces[i] = piece.replace(SPACE, " ").encode()
+        self.symbols = np.arange(size, size + 0x110000, dtype=np.int32)
+        self.symbols[[ord(p) for p in ids if len(p) == 1]] = [i for p, i in ids.items() if len(p) == 1]
+        # A space is written as U+2581. A literal U+2581 would decode as a space, so it goes to its bytes.
+        self.symbols[ord(" ")], self.symbols[ord(SPACE)] = self.symbols[ord(SPACE)], size + ord(SPACE)
+
+        # Pieces with equal scores have equal ranks, and of equal ranks the leftmost in a word comes first.
+        _, rank = np.unique([-model.get_score(i) for i in range(size)], return_inverse=True)
+        pairs = {(ids[p[:k]] * (size + 1) + ids[p[k:]]): i for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids}
+        keys = np.fromiter(pairs, np.int64, len(pairs))
+        slot = self.slot(keys)
+        order = np.argsort(slot, kind="stable")
+        # Pairs lie side by side by slot; the last entry is no pair, and stands after the end.
+        self.pair_keys = np.append(keys[order], -1)
+        self.joined = np.append(np.fromiter(pairs.values(), np.int32, len(pairs))[order], END)
+        self.pair_ranks = np.append(rank[self.joined[:-1]].astype(np.int32), NEVER)
+        self.first = np.searchsorted(slot[order], np.arange((1 << 20) + 1)).astype(np.int32)
+        self.deepest = int(np.diff(self.first).max(initial=0))
+
+    @staticmethod
+    def slot(keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Where each two symbols stand among the pairs that can be joined."""
+        left, right = (np.minimum(x.view(np.uint32), np.uint32(self.size)).astype(np.int64) for x in (left, right))
+        keys, last = left * (self.size + 1) + right, len(self.pair_keys) - 1
+        at, found = self.first[self.slot(keys)], np.full(keys.shape, last)
+        for step in range(self.deepest):
+            place = np.minimum(at + step, last)
+            found = np.where(self.pair_keys[place] == keys, place, found)
+        return found
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self.pair_ranks[self.find(left, right)]
+
+    def skips(self, places: np.ndarray, candidate: int | np.ndarray) -> np.ndarray:
+        """Whether a candidate merge, by its number, is skipped in the word at each place."""
+        x = places + np.asarray(candidate, np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        return (x ^ x >> np.uint64(31)) < self.dropped
+
+    def merge(self, words: np.ndarray, places: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Cut words that lie in the rows of ``words``, filled up with ``END``. Without
+        ``places`` nothing is skipped. Returns the cuts in the same form, and how many
+        candidates came up in each word."""
+        agenda, out = self.ranks(words[:, :-1], words[:, 1:]), np.full_like(words, END)
+        alive, seen, step = np.arange(len(words)), np.zeros(len(words), np.int64), np.arange(words.shape[1])
+        number = 0
+        while len(alive):
+            best = agenda.argmin(axis=1)
+            done = agenda[np.arange(len(alive)), best] == NEVER
+            if done.any():
+                out[alive[done], :words.shape[1]], seen[alive[done]] = words[done], number
+                words, agenda, alive, best = (x[~done] for x in (words, agenda, alive, best))
+                if not len(alive):
+                    break
+            merged = np.arange(len(alive))
+            if places is not None:
+                skipped = self.skips(places[alive], number)
+                agenda[skipped, best[skipped]] = NEVER
+                merged = np.flatnonzero(~skipped)
+            at = best[merged]
+            # The right one of two merged symbols leaves its row, and with it its place in the agenda.
+            kept = step[:-1] + (step[:-1] > at[:, None])
+            rows, row = words[merged], np.arange(len(at))
+            rows[row, at] = self.joined[self.find(rows[row, at], rows[row, at + 1])]
+            rows[:, :-1] = np.take_along_axis(rows, kept, 1)
+            rows[:, -1] = END
+            turns = agenda[merged]
+            turns[:, :-1] = np.take_along_axis(turns, kept[:, :-1], 1)
+            turns[:, -1] = NEVER
+            turns[row, at] = self.ranks(rows[row, at], rows[row, at + 1])
+            inner = np.flatnonzero(at)
+            before = at[inner] - 1
+            turns[inner, before] = self.ranks(rows[inner, before], rows[inner, before + 1])
+            words[merged], agenda[merged] = rows, turns
+            number += 1
+        return out, seen
+
+    def merge_long(self, word: np.ndarray, place: np.uint64) -> np.ndarray:
+        """The same for one long word, with a heap as the agenda."""
+        n, number, symbols = len(word), 0, word.tolist()
+        # Each merge takes a symbol away and brings up two candidates at most.
+        skips = self.skips(place, np.arange(3 * n)).tolist()
         after, before, ends = list(range(1, n + 1)), list(range(-1, n - 1)), list(range(1, n + 1))
-        heap: list[tuple] = []
+        ranks = self.ranks(word[:-1], word[1:])
+        heap = [(int(r), i, i + 1, i + 2) for i, r in enumerate(ranks) if r != NEVER]
+        heapq.heapify(heap)
+
+        def pair(i: int, j: int) -> int:
+            return int(self.find(*np.array([[symbols[i]], [symbols[j]]], np.int32))[0])
 
         def offer(i: int, j: int) -> None:
             if i >= 0 and j < n:
-                score = self.scores.get(symbols[i] + symbols[j], NEVER)
-                if score != NEVER:
-                    heapq.heappush(heap, (-score, i, j, ends[j]))
+                rank = int(self.pair_ranks[pair(i, j)])
+                if rank != NEVER:
+                    heapq.heappush(heap, (rank, i, j, ends[j]))
 
-        for i in range(n - 1):
-            offer(i, i + 1)
         while heap:
             _, i, j, end = heapq.heappop(heap)
-            stale = not symbols[i] or after[i] != j or ends[j] != end
-            if stale:
+            if symbols[i] is None or after[i] != j or ends[j] != end:
                 continue
             number += 1
-            if number - 1 in skips:
+            if skips[number - 1]:
                 continue
-            symbols[i], symbols[j], ends[i], after[i] = symbols[i] + symbols[j], "", end, after[j]
+            symbols[i], symbols[j], ends[i], after[i] = int(self.joined[pair(i, j)]), None, end, after[j]
             if after[j] < n:
                 before[after[j]] = i
             offer(before[i], i)
             offer(i, after[i])
-        return self.piece_ids([s for s in symbols if s]), number
-
-    def piece_ids(self, symbols: list[str]) -> bytes:
-        try:
-            return array("i", map(self.ids.__getitem__, symbols)).tobytes()
-        except KeyError:
-            out: list[int] = []
-        for s in symbols:
-            if s in self.ids:
-                out.append(self.ids[s])
-            else:
-                out.extend(self.byte_ids[b] for b in s.replace("\udc00", SPACE).encode())
-        return array("i", out).tobytes()
-
-    def passes(self, places: np.ndarray, turn: int | np.ndarray) -> np.ndarray:
-        """How many candidates are merged before the next one is skipped, after ``turn``
-        skips in the word at each place. If each candidate is skipped by a draw of its
-        own, this number has a geometric distribution."""
-        x = places + np.asarray(turn, np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-        draw = ((x ^ x >> np.uint64(31)) >> np.uint64(12)).astype(float) + 0.5
-        return np.minimum(np.log(draw / (1 << 52)) / self.log_merged, FAR).astype(np.int64)
+        return np.array([s for s in symbols if s is not None], np.int32)
+
+    def cut(self, symbols: np.ndarray, first: np.ndarray, sizes: np.ndarray, places: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """Cut the words that start at ``first`` in ``symbols``. Returns all cuts in a
+        row, where each word's starts, how long it is and its number of candidates.
+        Words over the last of ``WIDTHS`` are left out without ``places``."""
+        start, length, seen = (np.zeros(len(first), np.int64) for _ in range(3))
+        pool, held, least = [np.zeros(0, np.int32)], 0, 0
+        for width in WIDTHS:
+            some = np.flatnonzero((sizes > least) & (sizes <= width))
+            least = width
+            if len(some):
+                step = np.arange(width)
+                inside = step < sizes[some, None]
+                words = np.where(inside, symbols[np.minimum(first[some, None] + step, len(symbols) - 1)], END)
+                out, seen[some] = self.merge(words, None if places is None else places[some])
+                length[some] = n = (out != END).sum(axis=1)
+                start[some] = held + np.cumsum(n) - n
+                pool.append(out[out != END])
+                held += len(pool[-1])
+        if places is not None:
+            for i in np.flatnonzero(sizes > least).tolist():
+                pool.append(self.merge_long(symbols[first[i]:first[i] + sizes[i]], places[i]))
+                start[i], length[i] = held, len(pool[-1])
+                held += len(pool[-1])
+        return np.concatenate(pool), start, length, seen
 
     def encode_all(self, texts: list[str], documents: np.ndarray) -> list[np.ndarray]:
         """Ids of each text. The model's leading space is added, as it is in training.
         What is skipped follows from the seed, the text's number in ``documents`` and
         the word's position."""
         split = [words_of(t) for t in texts]
-        ends = np.cumsum([0, *map(len, split)])
-        words = [w for x in split for w in x]
-        position = np.arange(len(words)) - np.repeat(ends[:-1], np.diff(ends))
-        seeds = documents.astype(np.uint64) ^ np.uint64(self.seed * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
-        places = np.repeat(seeds, np.diff(ends)) + position.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        is_long = np.fromiter(map(len, words), np.int64, len(words)) > LONG
-        if len(self.cuts) > CUTS:
-            for held in (self.numbers, self.origins, self.cuts):
-                held.clear()
-            self.candidates = array("i")
-
-        # Words are cut without skips first. Those that reach their next skip are cut again with it.
-        chosen, left, turn = np.zeros(len(words), np.int64), np.flatnonzero(~is_long), 0
-        keys, skip = [words[i] for i in left.tolist()] if is_long.any() else words, self.passes(places[left], 0)
-        while keys:
-            chosen[left] = found = self.numbers_of(keys)
-            again = np.flatnonzero(skip < np.frombuffer(self.candidates, np.int32)[found])
-            keys = (found[again] * STEP_BASE + skip[again]).tolist()
-            left, turn = left[again], turn + 1
-            skip = skip[again] + 1 + self.passes(places[left], turn)
-        pieces = list(map(self.cuts.__getitem__, chosen.tolist())) if self.cuts else [b""] * len(words)
-        for i in np.flatnonzero(is_long).tolist():
-            # Each merge takes a symbol away and brings up two candidates at most.
-            most = 3 * len(words[i])
-            skips = np.cumsum(self.passes(places[i:i + 1], np.arange(most)) + 1) - 1
-            pieces[i] = self.encode_word(words[i], set(skips[skips < most].tolist()))[0]
-        return [np.frombuffer(b"".join(pieces[a:b]), np.int32) for a, b in pairwise(ends.tolist())]
+        counts = np.array(list(map(len, split)))
+        position = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        places = np.repeat(documents.astype(np.uint64) ^ self.seed, counts) + position.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        coded = pa.array([w for ws in split for w in ws], pa.string()).dictionary_encode()
+        word, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        symbols = self.symbols[np.frombuffer("".join(distinct).encode("utf-32-le"), np.uint32)]
+        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
+        first = np.cumsum(sizes) - sizes
+
+        pool, start, length, seen = self.cut(symbols, first, sizes, None)
+        start, length, again = start[word], length[word], sizes[word] > WIDTHS[-1]
+        for number in range(int(seen.max(initial=0))):
+            some = np.flatnonzero(~again & (seen[word] > number))
+            again[some] = self.skips(places[some], number)
+        anew = np.flatnonzero(again)
+        more, start[anew], length[anew], _ = self.cut(symbols, first[word[anew]], sizes[word[anew]], places[anew])
+        start[anew] += len(pool)
+        at = np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())
+        ids, wide = self.with_bytes(np.concatenate([pool, more])[at])
+        ends = np.cumsum(np.concatenate([[0], wide]))[np.cumsum(np.concatenate([[0], length]))[np.cumsum(np.concatenate([[0], counts]))]]
+        return [ids[a:b] for a, b in pairwise(ends.tolist())]
+
+    def with_bytes(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols as ids, characters without a piece as those of their bytes, and how
+        many ids each symbol has."""
+        wide, odd = np.ones(len(symbols), np.int64), np.flatnonzero(symbols >= self.size)
+        points, number = np.unique(symbols[odd] - self.size, return_inverse=True)
+        raw = [chr(p).encode() for p in points.tolist()]
+        wide[odd] = np.array(list(map(len, raw)), np.int64)[number]
+        ids, first = np.repeat(symbols, wide), (np.cumsum(wide) - wide)[odd]
+        for k in range(4):
+            some = np.flatnonzero(wide[odd] > k)
+            ids[first[some] + k] = self.byte_ids[np.array([r[k] if len(r) > k else 0 for r in raw], np.int64)[number[some]]]
+        return ids, wide
 
     def encode(self, text: str, document: int = 0) -> np.ndarray:
         """Ids of one text."""
@@ -225,22 +246,6 @@ class MergeDropout:
         return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode()[1:]
 
 
-NEVER = float("-inf")
-#: Most words without their closing mark that are remembered.
-STEMS = 200_000
-#: Most characters of a word that is remembered.
-LONG = 40
-#: More than the number of any candidate in a remembered word.
-STEP_BASE = 128
-#: Most cuts that are remembered before a new start.
-CUTS = 1_500_000
-#: More candidates than any word has.
-FAR = 1 << 32
-#: Bytes of text that are encoded at a time.
-TEXT_BYTES = 1 << 20
-_coders: dict[tuple, MergeDropout] = {}
-
-
 def words_of(text: str) -> list[str]:
     """Words with the spaces before them, after the leading space is added."""
     if not text:

@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -95,7 +96,6 @@ def test_contained_items(spark, docs, none, rows):
 def test_token_records_hold_the_library_ids(docs, none, rows, tmp_path, tokenizer_dir):
     file = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     manifest = token_records.write_token_records(docs, str(tmp_path / "all"), file, end_id=2)
     found, start = token_records.read_token_records(manifest, str(tmp_path / "all")).collect(), 0
     texts = dict(rows)
@@ -112,7 +112,8 @@ def test_token_records_hold_the_library_ids(docs, none, rows, tmp_path, tokenize
 def test_merge_dropout_is_lossless_and_exact_without_dropout(docs, rows, tokenizer_dir):
     file = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     library, plain = SentencePieceProcessor(model_file=file), merge_dropout.MergeDropout(file, 0, 0)
-    assert all(plain.encode(t).tolist() == library.encode(t) for _, t in rows if t and "▁" not in t)
+    spaced = [(0, "a" + " " * n + "b" + " " * (40 - n)) for n in range(1, 40)]
+    assert all(plain.encode(t).tolist() == library.encode(t) for _, t in rows + spaced if t and "▁" not in t)
     first = {r.doc_id: (r.token_ids, r.lossless) for r in merge_dropout.encode_documents(docs, file, seed=1).collect()}
     again = {r.doc_id: r.token_ids for r in merge_dropout.encode_documents(docs, file, seed=1).collect()}
     other = {r.doc_id: r.token_ids for r in merge_dropout.encode_documents(docs, file, seed=2).collect()}
@@ -127,12 +128,53 @@ def test_merge_dropout_cuts_each_occurrence_anew(tokenizer_dir):
         pieces = "|".join(coder.pieces[i].decode() for i in coder.encode(text, document))
         return [x.rstrip("|") for x in pieces.split(" ")[1:]]
 
-    first, (plain, steps) = cuts(1), coder.encode_word(" understanding")
+    first, (plain, steps) = cuts(1), plain_agenda(coder, SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, "piece_bpe_32k.model")), " understanding", lambda n: False)
     assert len(first) == 2000 and len(set(first)) > 10 and first != cuts(2)
-    whole = "|".join(coder.pieces[i].decode() for i in memoryview(plain).cast("i"))[1:]
+    whole = "|".join(coder.pieces[i].decode() for i in plain)[1:]
     assert 0.9 ** steps - 0.04 < first.count(whole) / 2000 < 0.9
 
 
+def plain_agenda(coder, model, word, skipped):
+    """Ids of one word, cut by a plain loop over its candidates, and their number."""
+    symbols = [c if c != "▁" else None for c in word.replace(" ", "\0")]
+    symbols = ["▁" if c == "\0" else c for c in symbols]
+    barred, number = set(), 0
+    known = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+    while True:
+        pairs = [(-known[a[0] + b[0]], i) for i, (a, b) in enumerate(zip(named(symbols), named(symbols)[1:])) if a[0] + b[0] in known and (a[1], b[1]) not in barred]
+        if not pairs:
+            break
+        i = min(pairs)[1]
+        if skipped(number):
+            barred.add((named(symbols)[i][1], named(symbols)[i + 1][1]))
+        else:
+            symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+        number += 1
+    return [j for s in symbols for j in ([model.piece_to_id(s)] if s in known else [int(coder.byte_ids[b]) for b in (s or "▁").encode()])], number
+
+
+def named(symbols):
+    """Each symbol with the range of characters that it covers; "\n" stands for one that never joins."""
+    out, at = [], 0
+    for s in symbols:
+        out.append((s or "\n\n", (at, at + len(s or "x"))))
+        at += len(s or "x")
+    return out
+
+
+def test_merge_dropout_skips_what_a_plain_agenda_skips(tokenizer_dir):
+    file = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
+    coder, model, rnd = merge_dropout.MergeDropout(file, 0.2, 3), SentencePieceProcessor(model_file=file), random.Random(1)
+    words = ["understanding", "a", "zzzzzzzz", "日本語🙂", "▁x▁", "internationalization,", "é", "s" * 60, " " * 21 + "x", "".join(rnd.choice("etaoin") for _ in range(90)), "x\ny"]
+    text = "  ".join(rnd.choice(words) for _ in range(150)) + " "
+    expected = []
+    for position, word in enumerate(merge_dropout.words_of(text)):
+        place = (np.array([77], np.uint64) ^ coder.seed) + np.array([position], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        expected += plain_agenda(coder, model, word, lambda n: bool(coder.skips(place, n)[0]))[0]
+    found = coder.encode(text, 77)
+    assert found.tolist() == expected and coder.decode(found) == text
+
+
 def test_shards(docs, none, rows):
     placed = shard_tree.shard_documents(docs, shard_tree.topology(16), shard_tree.topology(17)).collect()
     assert len(placed) == len(rows) and all(r.grown_shard in (r.shard, 16) for r in placed)
