@@ -31,22 +31,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             yield batch.slice(start, step)
 
 
-class BoundedCache(dict):
-    """Values of distinct keys, computed in bulk for the missing ones.
-
-    Python workers are reused between tasks, so a cache kept in a module
-    serves all tasks of a worker. It is emptied when ``limit`` keys are held.
-    """
-
-    def __init__(self, compute: Callable[[list], list], limit: int = 1_000_000):
-        super().__init__()
-        self.compute, self.limit = compute, limit
-
-    def ensure(self, keys: set) -> None:
-        missing = [k for k in keys if k not in self]
-        if not missing:
-            return
-        if len(self) + len(missing) > self.limit:
-            self.clear()
-            missing = list(keys)
-        self.update(zip(missing, self.compute(missing), strict=True))
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal small rows that stand for much work over all partitions of a shuffle, in the
+    order of ``columns``. Without a number, Spark would merge them into one task."""
+    return df.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

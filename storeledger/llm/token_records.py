@@ -16,29 +16,31 @@ attempts are never read.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storeledger.llm.batches import BoundedCache, map_batches, slices
+from storeledger.llm.batches import map_batches, slices, spread
 
 HEADER = struct.Struct("<QI")
 MASK_DELTA = 0xA282EAD8
 MANIFEST = "part int, path string, first_id long, n_docs long, n_tokens long, width int"
 #: A single space before a visible character always starts a new word for a byte-level tokenizer.
-WORD_START = re.compile(r"(?= [^\s])")
-ODD_SPACE = re.compile(r" (?:\s|$)")
-
-_encoders: dict[tuple[str, int], BoundedCache] = {}
+WORD_AFTER_SPACE = r" ([^\s\x0b\x1c-\x1f\x{85}\pZ])"
+#: Stands for the space before a word while texts are cut.
+CUT = "\0"
+#: Words that are encoded together, and bytes of text in which each distinct word is encoded once.
+CHUNK, TEXT_BYTES = 5000, 32 << 20
 
 
 def masked_crc(data: bytes) -> int:
@@ -66,27 +68,43 @@ def read_record(file) -> bytes:
     return body[:length]
 
 
-def words_of(text: str) -> list[str]:
-    """Cut a text where a byte-level tokenizer always cuts, so that the parts can
-    be encoded apart."""
-    if ODD_SPACE.search(text):
-        return [w for w in WORD_START.split(text) if w]
-    first, *rest = text.split(" ")
-    return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
-
-
-def word_encoder(tokenizer_file: str, width: int) -> BoundedCache:
-    """Token ids of words as packed integers, remembered per Python worker."""
-    if (tokenizer_file, width) not in _encoders:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-
-        def compute(words: list[str]) -> list[bytes]:
-            encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return [np.array(e.ids, f"<u{width}").tobytes() for e in encoded]
-
-        _encoders[tokenizer_file, width] = BoundedCache(compute)
-    return _encoders[tokenizer_file, width]
+class TextEncoder:
+    """Token ids of texts by a byte-level tokenizer. Each distinct word of a call is
+    encoded once, a chunk of words at a time."""
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        #: A token such as an end mark may span words, so texts that hold one are encoded whole.
+        self.whole = [CUT, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        # A byte-level token is written with one character for each of its bytes.
+        self.sizes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
+
+    def encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, with a space before each, and where each word's begin."""
+        chunks = pa.ListArray.from_arrays(pa.array([*range(0, len(words), CHUNK), len(words)], pa.int32()), words)
+        ids = [np.zeros(0, np.int64)]
+        for text in pc.binary_join(chunks, " ").to_pylist():
+            encoded, = self.tokenizer.encode_batch_fast([" " + text], add_special_tokens=False)
+            ids.append(np.array(encoded.ids, np.int64))
+        ids = np.concatenate(ids)
+        # No token reaches over the end of a word, so the bytes tell where the words end.
+        ends = np.cumsum(pc.binary_length(words).to_numpy().astype(np.int64) + 1)
+        return ids, np.searchsorted(np.cumsum(self.sizes[ids]), np.append(0, ends), side="right")
+
+    def encode(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
+        """Ids of each text."""
+        texts = texts.fill_null("")
+        whole = reduce(pc.or_, [pc.match_substring(texts, mark) for mark in self.whole])
+        split = pc.split_pattern(pc.if_else(whole, "", pc.replace_substring_regex(texts, WORD_AFTER_SPACE, CUT + r"\1")), CUT)
+        coded, ends = split.flatten().dictionary_encode(), np.cumsum(pc.list_value_length(split).to_numpy())
+        ids, first = self.encode_words(coded.dictionary)
+        words = coded.indices.to_numpy()
+        starts = self.tokenizer.encode_batch_fast(pc.if_else(whole, texts, pc.list_element(split, 0)).to_pylist(), add_special_tokens=False)
+        for start, begin, end in zip(starts, np.append(0, ends), ends):
+            rest = words[begin + 1:end]
+            length = first[rest + 1] - first[rest]
+            at = np.repeat(first[rest] - (np.cumsum(length) - length), length) + np.arange(length.sum())
+            yield np.concatenate([start.ids, ids[at]])
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -110,25 +128,21 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
         from pyspark import TaskContext
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        part, cache = TaskContext.get().partitionId(), word_encoder(tokenizer_file, width)
+        part, coder = TaskContext.get().partitionId(), TextEncoder(tokenizer_file)
         store, root = open_folder(folder)
         name = f"{root}/data/part-{part:06d}-{uuid.uuid4().hex}"
         offsets, first_id, tokens, at, data = [], None, 0, 0, None
-        for batch in slices(batches):
-            texts = [words_of(t) if t else [] for t in batch.column("text").to_pylist()]
-            cache.ensure({w for words in texts for w in words})
+        for batch in slices(batches, size=TEXT_BYTES):
             if data is None:
                 store.create_dir(f"{root}/data", recursive=True)
                 data, first_id = store.open_output_stream(f"{name}.records"), batch.column("doc_id")[0].as_py()
-            ids = batch.column("doc_id").to_pylist()
-            for doc_id, words in zip(ids, texts, strict=True):
-                payload = b"".join([cache[w] for w in words]) + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coder.encode(batch.column("text")), strict=True):
                 # The document's id leads the payload, so that a record can be used alone.
-                record = frame(struct.pack("<?q", doc_id is not None, doc_id or 0) + payload)
+                record = frame(struct.pack("<?q", doc_id is not None, doc_id or 0) + ids.astype(f"<u{width}").tobytes() + end)
                 data.write(record)
                 offsets.append(at)
                 at += len(record)
-                tokens += len(payload) // width
+                tokens += len(ids) + 1
         if data is not None:
             data.close()
             with store.open_output_stream(f"{name}.index") as index:
@@ -170,5 +184,4 @@ def read_token_records(manifest: DataFrame, folder: str, with_ids: bool = True)
     # One row per file, so the running total is over a small table.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    files = files.repartition(F.col("part"))
-    return map_batches(files, read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+    return map_batches(spread(files, "part"), read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")

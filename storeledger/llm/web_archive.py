@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.llm.batches import map_batches, slices
+from storeledger.llm.batches import map_batches, slices, spread
 from storeledger.llm.token_records import open_folder
 
 CAPTURE = "key string, path string, offset long, length long"
@@ -236,5 +236,5 @@ def read_records(captures: DataFrame, folder: str, with_payload: bool = True) ->
                 columns = [pa.array(c, k) for c, k in zip(zip(*pages, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PAGE.split(", ")])
 
-    ordered = captures.repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    ordered = spread(captures, "path", "offset").sortWithinPartitions("path", "offset")
     return map_batches(ordered, read, PAGE)

@@ -96,6 +96,7 @@ def test_contained_items(spark, docs, none, rows):
 def test_token_records_hold_the_library_ids(docs, none, rows, tmp_path, tokenizer_dir):
     file = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
+    assert tokenizer.encode(dict(rows)[905], add_special_tokens=False).ids.count(tokenizer.token_to_id("<|endoftext|>")) == 1
     manifest = token_records.write_token_records(docs, str(tmp_path / "all"), file, end_id=2)
     found, start = token_records.read_token_records(manifest, str(tmp_path / "all")).collect(), 0
     texts = dict(rows)
