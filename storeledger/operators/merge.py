@@ -10,12 +10,14 @@ target's key column only.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import row_digest
 from storeledger.session import cut_lineage
+from storeledger.sources.target_table import TargetTable
 
 
 def _load_time(load_time: dt.datetime | None) -> Column:
@@ -41,13 +43,15 @@ def batch_by_key(batch: DataFrame, key: list[str], columns: list[str], seq: str,
 
 def upsert(target: DataFrame, batch: DataFrame, key: list[str], columns: list[str], seq: str,
            supplied: str | None = None, load_time: dt.datetime | None = None,
-           hash_col: str | None = "_row_hash", time_col: str | None = "ingested_at") -> DataFrame:
+           hash_col: str | None = "_row_hash", time_col: str | None = "ingested_at",
+           keep: Sequence[str] = ()) -> DataFrame:
     """Merge ``batch`` into ``target`` by ``key``.
 
     ``columns`` are the business columns (key excluded). Updated rows take the
     batch's last supplied values and a new digest; unchanged rows are kept as
     they were; new keys are inserted with NULL for columns never supplied and
-    ``time_col`` set to the load time. An empty batch returns the target.
+    ``time_col`` set to the load time. Columns in ``keep`` stay as they are, and are
+    NULL in new rows. An empty batch returns the target.
     """
     per_key = batch_by_key(batch, key, columns, seq, supplied)
     joined = target.join(per_key, key, "left")
@@ -62,6 +66,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: list[str], columns: list[st
         (matched & changed).alias("_changed"),
         *([F.col(hash_col)] if hash_col else []),
         *([F.col(time_col)] if time_col else []),
+        *keep,
     )
     if hash_col:
         existing = existing.withColumn(
@@ -75,7 +80,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: list[str], columns: list[st
         new_rows = new_rows.withColumn(hash_col, row_digest(new_rows, list(key) + columns))
     if time_col:
         new_rows = new_rows.withColumn(time_col, _load_time(load_time))
-    return existing.unionByName(new_rows.select(*existing.columns))
+    return existing.unionByName(new_rows, allowMissingColumns=True)
 
 
 def _previous_by_range(batch: DataFrame, key: list[str], columns: list[str], seq: str,
@@ -157,5 +162,15 @@ def upsert_forecast(target: DataFrame, batch: DataFrame,
         *[F.when(F.col("_hit"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) if c in update else F.col(c)
           for c in target.columns]
     )
-    new_rows = latest.join(target.select(*key), key, "left_anti").select(*target.columns)
-    return existing.unionByName(new_rows)
+    new_rows = latest.join(target.select(*key), key, "left_anti").select(*[c for c in target.columns if c in latest.columns])
+    return existing.unionByName(new_rows, allowMissingColumns=True)
+
+
+def forecast_table(results: DataFrame, path: str) -> TargetTable:
+    """Stored forecasts at ``path``, by run; ``results`` until the first write."""
+    return TargetTable(results, path, ["run_id", "product_code", "ds"], F.col("run_id"))
+
+
+def store_forecast(table: TargetTable, batch: DataFrame) -> None:
+    """Merge forecast rows into the stored ones; only the runs of ``batch`` are written."""
+    table.rewrite(batch, lambda stored: upsert_forecast(stored, batch))

@@ -126,10 +126,11 @@ def weekly_demand_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date
     fit.write.mode("overwrite").parquet(fit_path)
     fit = spark.read.parquet(fit_path)
     results = FC.attach_actuals(fit, train, run_id)
-    results.write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/forecast_results")
+    # Earlier runs in the same folder stay.
+    results.write.mode("append").partitionBy("run_id").parquet(f"{out_dir}/forecast_results")
     skipped = eligible.join(train.select("product_code").distinct(), "product_code", "left_anti").count()
     run = FC.run_record(fit, train, run_id, started, skipped, HORIZON, WINDOW)
-    run.write.mode("overwrite").parquet(f"{out_dir}/forecast_runs")
+    run.write.mode("append").parquet(f"{out_dir}/forecast_runs")
     runs = spark.read.parquet(f"{out_dir}/forecast_runs")
     stored = spark.read.parquet(f"{out_dir}/forecast_results")
     fc = FC.latest_forecast(runs, stored)

@@ -103,18 +103,19 @@ def sheet_order_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
                      load_time: dt.datetime | None = None) -> DataFrame:
     """Daily spreadsheet load: merge every cleaned row into order_lines, write
     the cleaned batch, the table and its inserted/updated/skipped counts under
-    ``out_dir``, return the table."""
+    ``out_dir``, return the table. A later load with the same ``out_dir`` goes on from
+    that table, and writes only the partitions that hold its orders."""
     out_dir = out_dir or new_work_dir(spark, "sheet-load")
     # The cleaned rows feed both the merge and the outcome counts: parse once.
     _sheet_batch(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/batch")
     batch = spark.read.parquet(f"{out_dir}/batch")
-    target = read_table(spark, tables_dir, "order_lines")
+    table = sync_jobs.entity_table("invoices", read_table(spark, tables_dir, "order_lines"), f"{out_dir}/order_lines")
     cols = [c for c in ORDER_LINE_BUSINESS if c != "order_id"]
-    merged = merge.upsert(target, batch, ["order_id"], cols, "_seq", "_supplied", load_time=load_time)
-    merged.write.mode("overwrite").parquet(f"{out_dir}/order_lines")
-    outcomes = merge.upsert_outcomes(target, batch, ["order_id"], cols, "_seq", "_supplied")
+    # Rows are compared with the table as it was before the load.
+    outcomes = merge.upsert_outcomes(table.current(), batch, ["order_id"], cols, "_seq", "_supplied")
     merge.outcome_counts(outcomes).write.mode("overwrite").parquet(f"{out_dir}/load_counts")
-    return spark.read.parquet(f"{out_dir}/order_lines").select(*target.columns)
+    table.rewrite(batch, lambda lines: merge.upsert(lines, batch, ["order_id"], cols, "_seq", "_supplied", load_time=load_time, keep=["_seq", "_load"]))
+    return table.current()
 
 
 def invoice_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from storeledger.operators import demand, inventory, normalize, sales
 from storeledger.operators import quality as Q
 from storeledger.plans import REPORT_DATE, forecasting, marts
 from storeledger.sources import api_pages
-from storeledger.sources.tables import read_table
+from storeledger.session import new_work_dir
+from storeledger.sources.tables import read_table, write_table
 from storeledger.plans.reference_sql import WITH_STAGED, WITH_CUSTOMER_MARTS
 
 FRESHNESS_DATE = dt.date(2026, 1, 20)
@@ -203,7 +204,15 @@ def declared_rules() -> list[Q.Rule]:
     return r
 
 
-def customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the customer table, built from all landed pages in one batch, to
+    ``customers`` under ``out_dir``; returns it."""
+    path = f"{out_dir or new_work_dir(spark, 'customers')}/customers"
+    write_table(landed_customers(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
+def landed_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer table the customer sync keeps: the latest landed version
     of every customer record, keyed by customer code."""
     recs = api_pages.page_records(read_table(spark, tables_dir, "customer_pages"))
@@ -239,7 +248,7 @@ def model_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_D
         "mart_inventory_health": inventory.mart_inventory_health(
             read_table(spark, tables_dir, "stock_snapshots"), catalog, lines, as_of),
     }
-    models["raw_customers"] = customers if customers is not None else customer_table(spark, tables_dir)
+    models["raw_customers"] = customers if customers is not None else landed_customers(spark, tables_dir)
     return models
 
 

@@ -15,8 +15,8 @@ from storeledger.plans import REPORT_DATE
 from storeledger.plans import quality as QP
 from storeledger.session import new_work_dir
 from storeledger.sources.tables import TableSet, read_table
+from storeledger.sources.target_table import TargetTable
 from storeledger.streaming import sync_jobs
-from storeledger.streaming.changes import ChangedTable
 
 #: Landed pages and target table of each entity, in the order of their syncs.
 POLLED = {
@@ -65,7 +65,7 @@ def run_cycle(spark: SparkSession, tables_dir: str, now: dt.datetime, out_dir: s
     cursor, and doesn't stop the others. After a change, all models but the
     forecast mart are rebuilt. Returns the log rows of this cycle's attempts.
     """
-    log_path, stock_path = f"{out_dir}/sync_log", f"{out_dir}/changes/stock_snapshots"
+    log_path = f"{out_dir}/sync_log"
     spark.createDataFrame([], sync_jobs.SYNC_LOG_SCHEMA).write.mode("ignore").parquet(log_path)
     earlier = read_table(spark, tables_dir, "sync_log").where(F.col("started_at") < F.lit(now).cast("timestamp_ntz"))
     own = sync_jobs.sync_log(spark, out_dir)
@@ -73,10 +73,10 @@ def run_cycle(spark: SparkSession, tables_dir: str, now: dt.datetime, out_dir: s
     windows = {r["entity_name"]: r["window_from"] for r in sync.sync_windows(spark, state.where("last_synced_at is not null"), now).collect()}
 
     tables = {
-        "order_lines": ChangedTable(read_table(spark, tables_dir, "order_lines"), f"{out_dir}/changes/order_lines", ["order_id"]),
-        "product_catalog": ChangedTable(read_table(spark, tables_dir, "product_catalog"), f"{out_dir}/changes/product_catalog", ["product_code"]),
-        "customers": ChangedTable(sync_jobs.empty_table(spark, "customers"), f"{out_dir}/changes/customers", ["customer_id"]),
-        "stock_snapshots": sync_jobs.stock_table(read_table(spark, tables_dir, "stock_snapshots"), stock_path),
+        "order_lines": sync_jobs.entity_table("invoices", read_table(spark, tables_dir, "order_lines"), f"{out_dir}/order_lines"),
+        "product_catalog": sync_jobs.entity_table("products", read_table(spark, tables_dir, "product_catalog"), f"{out_dir}/product_catalog"),
+        "customers": sync_jobs.entity_table("customers", sync_jobs.empty_table(spark, "customers"), f"{out_dir}/customers"),
+        "stock_snapshots": sync_jobs.stock_table(read_table(spark, tables_dir, "stock_snapshots"), f"{out_dir}/stock_snapshots"),
     }
 
     def load(entity: str, attempt: str) -> tuple[int, int]:
@@ -92,17 +92,14 @@ def run_cycle(spark: SparkSession, tables_dir: str, now: dt.datetime, out_dir: s
     if sum(a["status"] == "FAILED" for a in attempts) > len(attempts) / 2:
         logging.getLogger(__name__).error("Over half of the entities failed to sync up to %s", now)
     if any(a["rows_upserted"] for a in attempts):
-        rebuild_models(spark, tables_dir, {name: t.current() for name, t in tables.items()}, now.date(),
-                       f"{out_dir}/models/{dt.datetime.now():%Y%m%dT%H%M%S%f}")
+        rebuild_models(spark, tables_dir, tables, now.date(), f"{out_dir}/models/{dt.datetime.now():%Y%m%dT%H%M%S%f}")
     return attempts
 
 
-def rebuild_models(spark: SparkSession, tables_dir: str, tables: dict[str, DataFrame], as_of: dt.date, out_dir: str) -> None:
-    """Write ``tables`` in full, and from them every model but the forecast mart."""
-    for name, table in tables.items():
-        table.write.parquet(f"{out_dir}/{name}")
-    merged = TableSet(str(tables_dir), tuple((name, f"{out_dir}/{name}") for name in tables))
-    models = QP.model_tables(spark, merged, as_of, spark.read.parquet(f"{out_dir}/customers"))
+def rebuild_models(spark: SparkSession, tables_dir: str, tables: dict[str, TargetTable], as_of: dt.date, out_dir: str) -> None:
+    """Write every model but the forecast mart, from ``tables`` as the syncs left them."""
+    merged = TableSet(str(tables_dir), tuple((name, table.path) for name, table in tables.items() if table.exists()))
+    models = QP.model_tables(spark, merged, as_of, tables["customers"].current())
     del models["mart_demand_forecast"], models["raw_customers"]
     QP.materialise_models(spark, models, out_dir)
 

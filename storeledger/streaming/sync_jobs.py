@@ -1,9 +1,9 @@
-"""Incremental sync: landed page files -> normalised rows -> changed rows.
+"""Incremental sync: landed page files -> normalised rows -> stored tables.
 
-Pages arrive as a stream, or as the pages of a time window. Either way a batch
-appends its rows to the changes of its table and one row to the sync log. A failed
-attempt is logged as FAILED and stays in the log when it is repeated. Late edits
-are simply merged; no watermark drops them.
+Pages arrive as a stream, or as the pages of a time window. Either way a batch is
+merged into its table, of which only the touched partitions are written, and adds one
+row to the sync log. A failed attempt is logged as FAILED and stays in the log when it
+is repeated. Late edits are simply merged; no watermark drops them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from storeledger.operators import normalize
 from storeledger.sources.api_pages import page_records, page_schema
-from storeledger.streaming.changes import ChangedTable
+from storeledger.sources.target_table import TargetTable, number_block
 
 SYNC_LOG_SCHEMA = (
     "sync_id bigint, source_system string, entity_name string, started_at timestamp_ntz, finished_at timestamp_ntz, "
@@ -46,8 +46,7 @@ ENTITIES = {
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A file source needs a folder or glob; a single file becomes a glob
     that matches just that file."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return f"{path[:-1]}[{path[-1]}]"
@@ -82,22 +81,28 @@ def logged(spark: SparkSession, log_path: str, entity: str, window: tuple[dt.dat
     return row, error
 
 
-def load_pages(entity: str, pages: DataFrame, table: ChangedTable, attempt: str, load_time: dt.datetime) -> tuple[int, int]:
+def load_pages(entity: str, pages: DataFrame, table: TargetTable, attempt: str, load_time: dt.datetime) -> tuple[int, int]:
     """Merge the records of ``pages``; returns the records read and keys changed."""
     records = page_records(pages)
     return records.count(), table.merge(ENTITIES[entity].normalizer(records), attempt, load_time)
 
 
-def load_stock(product_pages: DataFrame, table: ChangedTable, attempt: str, day: dt.date, load_time: dt.datetime) -> tuple[int, int]:
+def load_stock(product_pages: DataFrame, table: TargetTable, attempt: str, day: dt.date, load_time: dt.datetime) -> tuple[int, int]:
     """Replace the stock rows of ``day`` by the last entry of each product."""
     records = page_records(product_pages)
     rows = normalize.inventory_snapshot(normalize.flatten_inventory(records), day).withColumn("_seq", F.lit(load_time).cast("timestamp_ntz"))
     return records.select(F.explode("inventories")).count(), table.merge(rows, attempt, load_time, restamp=True)
 
 
-def stock_table(stock: DataFrame, path: str) -> ChangedTable:
-    """Stock snapshots, of which a later load replaces an earlier one."""
-    return ChangedTable(stock, path, ["snapshot_date", "product_code"], "timestamp_ntz")
+def entity_table(entity: str, stored: DataFrame, path: str) -> TargetTable:
+    """The table that an entity's syncs keep."""
+    key = ENTITIES[entity].key
+    return TargetTable(stored, path, [key], number_block(key))
+
+
+def stock_table(stock: DataFrame, path: str) -> TargetTable:
+    """Stock snapshots by day, of which a later load replaces an earlier one."""
+    return TargetTable(stock, path, ["snapshot_date", "product_code"], F.col("snapshot_date").cast("string"), "timestamp_ntz")
 
 
 def run_entity_sync(spark: SparkSession, entity: str, pages_path: str, initial: DataFrame | None, out_dir: str,
@@ -105,13 +110,13 @@ def run_entity_sync(spark: SparkSession, entity: str, pages_path: str, initial:
                     interval: str = "15 minutes", await_result: bool = True):
     """Start (and with ``available_now``, finish) the entity's stream.
 
-    Output lives under ``out_dir``: ``changes``, ``sync_log`` (one row per
+    Output lives under ``out_dir``: ``table``, ``sync_log`` (one row per
     attempt) and ``checkpoint``. A failed batch ends the stream with its error;
     the next start repeats it. Returns the current table when the stream was run
     to completion, else the running query.
     """
     stored = initial if initial is not None else empty_table(spark, entity)
-    table = ChangedTable(stored, f"{out_dir}/changes", [ENTITIES[entity].key])
+    table = entity_table(entity, stored, f"{out_dir}/table")
     source = spark.readStream.schema(page_schema(entity)).format(fmt).load(stream_source_path(spark, pages_path))
 
     def process(batch: DataFrame, _: int) -> None:
@@ -140,9 +145,9 @@ def sync_log(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_inventory_sync(spark: SparkSession, product_pages: DataFrame, stock: DataFrame, as_of: dt.date,
                        out_dir: str, source_system: str = "kiotviet", load_time: dt.datetime | None = None) -> DataFrame:
-    """Replace the stock rows of ``as_of``; only these rows are written. Returns
-    the whole table. An error is logged and raised."""
-    table, now = stock_table(stock, f"{out_dir}/changes"), load_time or dt.datetime.now()
+    """Replace the stock rows of ``as_of``; other days are written by the first load
+    only. Returns the whole table. An error is logged and raised."""
+    table, now = stock_table(stock, f"{out_dir}/table"), load_time or dt.datetime.now()
     _, error = logged(spark, f"{out_dir}/sync_log", "inventory", (None, now),
                       lambda attempt: load_stock(product_pages, table, attempt, as_of, now), source_system)
     if error:

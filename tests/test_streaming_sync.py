@@ -54,8 +54,8 @@ def test_older_page_landing_later_changes_nothing(spark, tmp_path):
     _land(spark, landing, "old", 2, [_inv("HD1", "3", 2), _inv("HD3", "4", 2)])
     table = sync_jobs.run_entity_sync(spark, "invoices", f"{landing}/*", None, out)
     assert {r.order_id: int(r.qty_sold) for r in table.collect()} == {"HD1_001": 7, "HD2_001": 1, "HD3_001": 4}
-    # The second batch wrote its one new row and nothing else.
-    assert spark.read.parquet(f"{out}/changes").count() == 3
+    # The second batch changed its one new row and nothing else.
+    assert spark.read.parquet(f"{out}/table").groupBy("_load").count().orderBy("count").toPandas()["count"].tolist() == [1, 2]
     assert sorted(r.rows_upserted for r in sync_jobs.sync_log(spark, out).collect()) == [1, 2]
 
 
