@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -104,53 +105,81 @@ def _row_predicate(rule: Rule) -> Column | None:
     return None
 
 
-def _grouped_failures(rule: Rule, models: dict[str, DataFrame], spark: SparkSession, as_of: dt.date) -> DataFrame:
+def row_rules(rules: list[Rule]) -> dict[str, list[tuple[Rule, Column]]]:
+    """Per model, its rules that are judged row by row, with their failing-row tests."""
+    found: dict[str, list[tuple[Rule, Column]]] = {}
+    for r in rules:
+        test = _row_predicate(r)
+        if test is not None:
+            found.setdefault(r.model, []).append((r, test))
+    return found
+
+
+def counting(df: DataFrame, rules: list[tuple[Rule, Column]]) -> tuple[DataFrame, Observation]:
+    """``df``, and the failures of its row rules, by name, once it has been written."""
+    seen = Observation()
+    return df.observe(seen, *[F.count_if(test).alias(r.name) for r, test in rules]), seen
+
+
+def _other_failures(rule: Rule, models: dict[str, DataFrame], spark: SparkSession, as_of: dt.date) -> DataFrame:
     df = models[rule.model]
-    if rule.kind in ("unique", "unique_combination"):
-        n = check_unique(df, list(rule.cols))
-    elif rule.kind == "accepted_values":
-        n = check_accepted_values(df, rule.cols[0], list(rule.values))
-    elif rule.kind == "relationship":
+    if rule.kind == "relationship":
         parent_model, key = rule.parent
         n = check_relationship(df, rule.cols[0], models[parent_model], key)
     elif rule.name == "assert_forecast_recent":
         n = check_forecast_fresh(spark, df, as_of)
     else:
         raise ValueError(f"unknown rule {rule.name}")
-    return n.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
-        F.lit(rule.name).alias("rule"), F.lit(rule.model).alias("model"), F.lit(rule.kind).alias("kind"), "failures")
+    return _by_rule(n.agg(F.count(F.lit(1)).alias("_f0")), [rule])
 
 
-def _row_failures(model: str, rules: list[tuple[Rule, Column]], df: DataFrame) -> DataFrame:
-    """All row-level rules of one model in a single aggregate over it, then
-    one output row per rule."""
-    counts = df.agg(*[F.count_if(pred).cast("long").alias(f"_f{i}") for i, (_, pred) in enumerate(rules)])
-    entries = [F.struct(F.lit(r.name).alias("rule"), F.lit(model).alias("model"), F.lit(r.kind).alias("kind"),
-                        F.col(f"_f{i}").alias("failures")) for i, (r, _) in enumerate(rules)]
+def _by_rule(counts: DataFrame, rules: list[Rule]) -> DataFrame:
+    """One row for each rule from a single row of their failures (``_f0``, ``_f1``, ...)."""
+    entries = [F.struct(F.lit(r.name).alias("rule"), F.lit(r.model).alias("model"), F.lit(r.kind).alias("kind"),
+                        F.col(f"_f{i}").cast("long").alias("failures")) for i, r in enumerate(rules)]
     return counts.select(F.explode(F.array(*entries)).alias("_r")).select("_r.*")
 
 
-def quality_report(spark: SparkSession, models: dict[str, DataFrame], rules: list[Rule], as_of: dt.date) -> DataFrame:
-    """Failure count of every rule. Row-level rules of a model share one scan
-    of it; key, value-set and relationship rules aggregate on their own. A
-    rule whose model is not given is reported with NULL failures and NULL
-    ``passed``. Models are meant to be materialised first."""
-    row_rules: dict[str, list[tuple[Rule, Column]]] = {}
-    parts, absent = [], []
+def _row_failures(rules: list[tuple[Rule, Column]], df: DataFrame) -> DataFrame:
+    """All row-level rules of one model in a single aggregate over it."""
+    return _by_rule(df.agg(*[F.count_if(test).alias(f"_f{i}") for i, (_, test) in enumerate(rules)]), [r for r, _ in rules])
+
+
+def _key_failures(rules: list[Rule], df: DataFrame) -> DataFrame:
+    """All uniqueness and accepted-value rules of one model in a single aggregate over
+    it, with a grouping set for each list of columns."""
+    sets = list(dict.fromkeys(r.cols for r in rules))
+    columns = list(dict.fromkeys(c for s in sets for c in s))
+    groups = df.select(*columns).groupingSets([list(map(F.col, s)) for s in sets], *columns).agg(
+        F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("_n"))
+    fails = []
     for r in rules:
-        if r.model not in models or (r.parent and r.parent[0] not in models):
-            absent.append(r)
-            continue
-        pred = _row_predicate(r)
-        if pred is None:
-            parts.append(_grouped_failures(r, models, spark, as_of))
-        else:
-            row_rules.setdefault(r.model, []).append((r, pred))
-    parts += [_row_failures(m, rs, models[m]) for m, rs in row_rules.items()]
-    if absent:
-        parts.append(spark.createDataFrame([(r.name, r.model, r.kind, None) for r in absent],
-                                           "rule string, model string, kind string, failures bigint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        # A bit is set for each column that a grouping set leaves out, the last column's being the lowest.
+        left_out = sum(1 << i for i, c in enumerate(reversed(columns)) if c not in r.cols)
+        wrong = ~F.col(r.cols[0]).isin(*r.values) if r.kind == "accepted_values" else F.col("_n") > 1
+        fails.append(reduce(lambda a, c: a & F.col(c).isNotNull(), r.cols, F.col("_set") == left_out) & wrong)
+    return _by_rule(groups.agg(*[F.count_if(f).alias(f"_f{i}") for i, f in enumerate(fails)]), rules)
+
+
+def quality_report(spark: SparkSession, models: dict[str, DataFrame], rules: list[Rule], as_of: dt.date,
+                   counted: dict[str, int] | None = None) -> DataFrame:
+    """Failure count of every rule. ``counted`` holds failures of row-level rules that
+    are known already, by rule name. The other row-level rules of a model share one
+    aggregate over it, and so do its key and value-set rules. A rule whose model is
+    not given is reported with NULL failures and NULL ``passed``."""
+    counted, by_key, parts = counted or {}, {}, []
+    present = [r for r in rules if r.model in models and not (r.parent and r.parent[0] not in models)]
+    known = [(r.name, r.model, r.kind, counted.get(r.name)) for r in rules if r not in present or r.name in counted]
+    rest = [r for r in present if r.name not in counted]
+    by_row = row_rules(rest)
+    judged = {r.name for found in by_row.values() for r, _ in found}
+    for r in rest:
+        if r.kind in ("unique", "unique_combination", "accepted_values"):
+            by_key.setdefault(r.model, []).append(r)
+        elif r.name not in judged:
+            parts.append(_other_failures(r, models, spark, as_of))
+    parts += [_row_failures(found, models[m]) for m, found in by_row.items()]
+    parts += [_key_failures(found, models[m]) for m, found in by_key.items()]
+    parts.append(spark.createDataFrame(known, "rule string, model string, kind string, failures bigint"))
+    out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("passed", F.when(F.col("failures").isNotNull(), F.col("failures") == 0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -220,17 +221,19 @@ def landed_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   normalize.CUSTOMER_COLUMNS)
 
 
-def model_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE,
-                 customers: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Every checked table and model by name. The customer table is
-    ``customers`` when given, else the one built from the landed customer pages."""
-    lines = marts.staged_lines(spark, tables_dir)
-    catalog = marts.staged_catalog(spark, tables_dir)
-    metrics = customer_marts.customer_metrics(lines, as_of)
-    rfm = customer_marts.mart_rfm(metrics)
-    history = demand.demand_history(lines, as_of)
+def model_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE, customers: DataFrame | None = None,
+                 store: Callable[[str, DataFrame], DataFrame] = lambda name, model: model) -> dict[str, DataFrame]:
+    """Every checked table and model by name. The customer table is ``customers`` when
+    given, else the one built from the landed customer pages. ``store`` gets each model
+    as soon as it is built; what it returns is used by the models that follow."""
+    lines = store("stg_orders", marts.staged_lines(spark, tables_dir))
+    catalog = store("stg_products", marts.staged_catalog(spark, tables_dir))
+    metrics = store("int_customer_metrics", customer_marts.customer_metrics(lines, as_of))
+    rfm = store("mart_rfm", customer_marts.mart_rfm(metrics))
+    history = store("int_demand_history", demand.demand_history(lines, as_of))
     recent_history = history.filter(F.col("ds") >= F.lit(as_of - dt.timedelta(days=730)))
-    models = {
+    stock = read_table(spark, tables_dir, "stock_snapshots")
+    return {
         "raw_orders": read_table(spark, tables_dir, "order_lines"),
         "raw_products": read_table(spark, tables_dir, "product_catalog"),
         "raw_forecast_runs": read_table(spark, tables_dir, "forecast_runs"),
@@ -239,49 +242,47 @@ def model_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_D
         "stg_products": catalog,
         "int_customer_metrics": metrics,
         "int_demand_history": history,
-        "int_product_seasonality": demand.product_seasonality(recent_history, as_of),
-        "mart_sales_daily": sales.mart_sales_daily(lines),
+        "int_product_seasonality": store("int_product_seasonality", demand.product_seasonality(recent_history, as_of)),
+        "mart_sales_daily": store("mart_sales_daily", sales.mart_sales_daily(lines)),
         "mart_rfm": rfm,
-        "mart_customer_360": customer_marts.mart_customer_360(rfm),
-        "mart_product_performance": sales.mart_product_performance(lines, catalog, as_of),
-        "mart_demand_forecast": forecasting.demand_forecast_mart(spark, tables_dir, as_of),
-        "mart_inventory_health": inventory.mart_inventory_health(
-            read_table(spark, tables_dir, "stock_snapshots"), catalog, lines, as_of),
+        "mart_customer_360": store("mart_customer_360", customer_marts.mart_customer_360(rfm)),
+        "mart_product_performance": store("mart_product_performance", sales.mart_product_performance(lines, catalog, as_of)),
+        "mart_demand_forecast": store("mart_demand_forecast", forecasting.demand_forecast_mart(spark, tables_dir, as_of)),
+        "mart_inventory_health": store("mart_inventory_health", inventory.mart_inventory_health(stock, catalog, lines, as_of)),
+        "raw_customers": store("raw_customers", customers if customers is not None else landed_customers(spark, tables_dir)),
     }
-    models["raw_customers"] = customers if customers is not None else landed_customers(spark, tables_dir)
-    return models
 
 
-STORED_MODELS = ("raw_orders", "raw_products", "raw_forecast_runs", "raw_forecast_results")
+def write_models(spark: SparkSession, tables_dir: str, as_of: dt.date, out_dir: str, customers: DataFrame | None = None,
+                 leave_out: Collection[str] = ()) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Write every derived model once, each from those written before it. Returns all
+    models, and the failures of their row-level rules, which are counted on the way."""
+    rules, failures = Q.row_rules(declared_rules()), {}
 
+    def store(name: str, model: DataFrame) -> DataFrame:
+        if name in leave_out:
+            return model
+        checked, seen = Q.counting(model, rules[name]) if name in rules else (model, None)
+        write_table(checked, f"{out_dir}/{name}")
+        failures.update(seen.get if seen else {})
+        return spark.read.parquet(f"{out_dir}/{name}")
 
-def materialise_models(spark: SparkSession, models: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    """Write every derived model once and read it back, so rules that share a
-    model do not rebuild it; stored tables are already plain scans."""
-    out = {}
-    for name, df in models.items():
-        if name in STORED_MODELS:
-            out[name] = df
-            continue
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        out[name] = spark.read.parquet(f"{out_dir}/{name}")
-    return out
+    return model_tables(spark, tables_dir, as_of, customers, store), failures
 
 
-def failures_by_column(spark: SparkSession, models: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
-    """Check all declared rules on ``models``: the failures of each rule, by table
-    and column. Forecasts must be fresh on ``as_of``."""
+def failures_by_column(spark: SparkSession, models: dict[str, DataFrame], counted: dict[str, int], as_of: dt.date) -> DataFrame:
+    """Check all declared rules on ``models``, but for those ``counted`` already: the
+    failures of each rule, by table and column. Forecasts must be fresh on ``as_of``."""
     rules = declared_rules()
     named = spark.createDataFrame(
         [(r.name, ", ".join(r.cols), r.name.removeprefix("assert_") if r.kind == "sql" else r.kind.removesuffix("_combination"))
          for r in rules], "rule string, column_name string, _kind string")
-    report = Q.quality_report(spark, models, rules, as_of)
+    report = Q.quality_report(spark, models, rules, as_of, counted)
     return report.join(F.broadcast(named), "rule").select(
         F.col("model").alias("table_name"), "column_name", F.col("_kind").alias("rule"), "failures")
 
 
-def quality_report(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Failure count of each of the 86 declared rules, as one plan: models
-    that several rules read share their shuffle stages through exchange reuse.
-    (``daily_refresh`` checks the models it has just written instead.)"""
-    return failures_by_column(spark, model_tables(spark, tables_dir, as_of), as_of)
+def quality_report(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE, out_dir: str | None = None) -> DataFrame:
+    """Failure count of each of the 86 declared rules. Models are written once under
+    ``out_dir``, so rules and models that share one don't build it again."""
+    return failures_by_column(spark, *write_models(spark, tables_dir, as_of, out_dir or new_work_dir(spark, "quality")), as_of)

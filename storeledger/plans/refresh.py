@@ -42,8 +42,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str | TableSet, as_of: dt.dat
     With ``fail_on_violations`` broken rules raise ``QualityGateError``, once all
     is written. Forecasts must be fresh on ``as_of``."""
     out_dir = out_dir or new_work_dir(spark, "daily-refresh")
-    models = QP.materialise_models(spark, QP.model_tables(spark, tables_dir, as_of), f"{out_dir}/models")
-    report = QP.failures_by_column(spark, models, as_of)
+    report = QP.failures_by_column(spark, *QP.write_models(spark, tables_dir, as_of, f"{out_dir}/models"), as_of)
     report.write.mode("overwrite").parquet(f"{out_dir}/quality_report")
     report = spark.read.parquet(f"{out_dir}/quality_report")
     broken = [f"{r['table_name']}.{r['column_name']} {r['rule']}" for r in report.where("failures > 0").collect()]
@@ -99,9 +98,7 @@ def run_cycle(spark: SparkSession, tables_dir: str, now: dt.datetime, out_dir: s
 def rebuild_models(spark: SparkSession, tables_dir: str, tables: dict[str, TargetTable], as_of: dt.date, out_dir: str) -> None:
     """Write every model but the forecast mart, from ``tables`` as the syncs left them."""
     merged = TableSet(str(tables_dir), tuple((name, table.path) for name, table in tables.items() if table.exists()))
-    models = QP.model_tables(spark, merged, as_of, tables["customers"].current())
-    del models["mart_demand_forecast"], models["raw_customers"]
-    QP.materialise_models(spark, models, out_dir)
+    QP.write_models(spark, merged, as_of, out_dir, tables["customers"].current(), leave_out=("mart_demand_forecast", "raw_customers"))
 
 
 def polling_cycle(spark: SparkSession, tables_dir: str, now: dt.datetime = CATCH_UP[-1], out_dir: str | None = None) -> DataFrame:
