@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.columns import dec, dec_lit, exact_mean, pct
 from storeledger.functions import rules
-from storeledger.operators.ranking import add_ntile
+from storeledger.operators.ranking import add_places
 from storeledger.session import cut_lineage
 
 VIP_REVENUE = 20_000_000
@@ -111,11 +111,8 @@ def customer_metrics(lines: DataFrame, as_of: dt.date) -> DataFrame:
 def rfm_scores(metrics: DataFrame, buckets: int = 5) -> DataFrame:
     """Ascending quintiles of recency, order count and revenue, ties broken by
     customer id; r = buckets + 1 - recency bucket."""
-    key = F.col("customer_id").asc()
-    out = cut_lineage(metrics)
-    out = add_ntile(out, [F.col("recency_days").asc(), key], buckets, "_r_bucket")
-    out = add_ntile(out, [F.col("order_count").asc(), key], buckets, "f_score")
-    out = add_ntile(out, [F.col("total_revenue").asc(), key], buckets, "m_score")
+    scores = {"_r_bucket": "recency_days", "f_score": "order_count", "m_score": "total_revenue"}
+    out = add_places(cut_lineage(metrics), "customer_id", tiles=scores, buckets=buckets)
     out = out.withColumn("r_score", (F.lit(buckets + 1) - F.col("_r_bucket")).cast("int")).drop("_r_bucket")
     return (
         out.withColumn("rfm_code", (F.col("r_score") * 100 + F.col("f_score") * 10 + F.col("m_score")).cast("int"))

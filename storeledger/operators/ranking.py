@@ -10,7 +10,7 @@ exactly that many rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.session import cut_lineage
@@ -66,32 +66,41 @@ def ntile_from_position(pos: Column, n: int, k: int) -> Column:
     return F.when(pos <= big, head).otherwise(tail).cast("int")
 
 
-def add_ntile(df: DataFrame, order: list[Column], k: int, name: str,
-              partitions: int | None = None) -> DataFrame:
-    """Add SQL ``ntile(k)`` over the total order ``order`` as column ``name``."""
-    pos_col = f"_pos_{name}"
-    ranked, n = with_positions(df, order, pos_col, partitions)
-    return ranked.withColumn(name, ntile_from_position(F.col(pos_col), n, k)).drop(pos_col)
+def add_places(df: DataFrame, key: str, ranks: dict[str, str] | None = None, tiles: dict[str, str] | None = None,
+               buckets: int = 5, partitions: int | None = None) -> DataFrame:
+    """Add several ranks and ntiles to ``df``, whose ``key`` names each row.
 
+    ``ranks`` gives the metric of each new column with SQL ``rank()``, highest first and
+    NULLs last. ``tiles`` gives that of each ``ntile(buckets)``, lowest first with NULLs
+    before all, ties by ``key``. ``df`` should be stored, since it is read twice.
 
-def add_rank_desc(df: DataFrame, metric: str, key: str, name: str,
-                  partitions: int | None = None) -> DataFrame:
-    """Add SQL ``rank()`` by ``metric`` descending: ties share the rank of
-    their first row and leave gaps. ``key`` makes the order total.
-
-    The rank of a row is the first position of its metric value. A value
-    held by many rows spans several range partitions, so first positions are
-    found per (partition, value), reduced per value over that small table,
-    and joined back on (partition, value): no join key holds more than one
-    range partition's rows.
+    All metrics are laid below each other and sorted together, once. A range partition
+    numbers its own rows. The driver adds up one row for each partition and metric, and
+    carries on the rank of a value that began in an earlier partition.
     """
-    pos_col = f"_pos_{name}"
-    order = [F.col(metric).desc_nulls_last(), F.col(key).asc_nulls_last()]
-    ranked, _ = with_positions(df, order, pos_col, partitions, keep_partition=True)
-    local = ranked.groupBy(F.col("_rk_pid").alias("_rk_fpid"), F.col(metric).alias("_rk_m")).agg(
-        F.min(pos_col).alias("_rk_first"))
-    first = local.groupBy(F.col("_rk_m").alias("_rk_gm")).agg(F.min("_rk_first").cast("int").alias(name))
-    firsts = local.join(first, F.col("_rk_m").eqNullSafe(F.col("_rk_gm"))).select("_rk_fpid", "_rk_m", name)
-    joined = ranked.join(firsts, (F.col("_rk_pid") == F.col("_rk_fpid")) & F.col(metric).eqNullSafe(F.col("_rk_m")),
-                         "left")
-    return joined.drop("_rk_pid", "_rk_fpid", "_rk_m", pos_col)
+    ranks, tiles = ranks or {}, tiles or {}
+    exact = all(dict(df.dtypes)[m] not in ("double", "float") for m in (*ranks.values(), *tiles.values()))
+    metrics = [(name, F.col(m).cast("decimal(38,6)" if exact else "double")) for name, m in (*ranks.items(), *tiles.items())]
+    entries = [F.struct(F.lit(i).alias("_m"), (value.isNull() if name in ranks else value.isNotNull()).alias("_last"),
+                        (-value if name in ranks else value).alias("_v")) for i, (name, value) in enumerate(metrics)]
+    long = df.select(key, F.inline(F.array(*entries)))
+    ranged = cut_lineage(long.repartitionByRange(_partitions(df, partitions), "_m", "_last", "_v", key).withColumn("_pid", F.spark_partition_id()))
+    part = Window.partitionBy("_pid", "_m")
+    local = ranged.select(key, "_pid", "_m", "_last", "_v", F.row_number().over(part.orderBy("_last", "_v", key)).alias("_at"),
+                          F.rank().over(part.orderBy("_last", "_v")).alias("_rank"))
+    value = F.struct("_last", "_v")
+    edges = local.groupBy("_m", "_pid").agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"), F.max("_rank").alias("top"))
+    before, totals, last = [], [0] * len(metrics), None
+    for e in sorted(edges.collect(), key=lambda e: (e["_m"], e["_pid"])):
+        done = totals[e["_m"]]
+        carried = last[2] if last and last[:2] == (e["_m"], e["low"]) else None
+        # The highest value may have begun in an earlier partition and fill this one.
+        last = (e["_m"], e["high"], carried if carried and e["top"] == 1 else done + e["top"])
+        before.append((e["_m"], e["_pid"], done, carried))
+        totals[e["_m"]] += e["n"]
+    before = df.sparkSession.createDataFrame(before, "_m int, _pid int, _done long, _carried long")
+    placed = local.join(F.broadcast(before), ["_m", "_pid"])
+    rank = F.when(F.col("_rank") == 1, F.coalesce("_carried", F.col("_done") + 1)).otherwise(F.col("_done") + F.col("_rank")).cast("int")
+    found = [F.max(F.when(F.col("_m") == i, rank if name in ranks else ntile_from_position(F.col("_done") + F.col("_at"), totals[i], buckets))).alias(name)
+             for i, (name, _) in enumerate(metrics)]
+    return df.join(placed.groupBy(key).agg(*found), key)

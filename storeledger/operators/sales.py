@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.columns import dec, dec_lit, exact_mean, pct
 from storeledger.functions.rules import sales_velocity
-from storeledger.operators.ranking import add_rank_desc
+from storeledger.operators.ranking import add_places
 from storeledger.session import cut_lineage
 
 
@@ -91,10 +91,8 @@ def product_ranks(sales: DataFrame) -> DataFrame:
     the range-partitioned exact ranking (no single-task window)."""
     key = "_rank_key"
     keyed = cut_lineage(sales.withColumn(key, F.coalesce(F.col("product_code"), F.lit(""))))
-    out = add_rank_desc(keyed, "total_revenue", key, "revenue_rank")
-    out = add_rank_desc(out, "total_qty_sold", key, "qty_rank")
-    out = add_rank_desc(out, "total_gross_profit", key, "profit_rank")
-    return out.drop(key)
+    ranks = {"revenue_rank": "total_revenue", "qty_rank": "total_qty_sold", "profit_rank": "total_gross_profit"}
+    return add_places(keyed, key, ranks).drop(key)
 
 
 def mart_product_performance(lines: DataFrame, products: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storeledger.operators import merge
-from storeledger.operators.ranking import add_ntile, add_rank_desc
+from storeledger.operators.ranking import add_places
 
 COLS = ["a", "b"]
 
@@ -55,7 +55,7 @@ def test_rank_and_ntile_equal_builtin_windows(spark):
     rnd = random.Random(7)
     rows = [(f"c{i:04d}", rnd.choice([1, 2, 2, 3, 5, 8, 8, 8]), rnd.randint(0, 50)) for i in range(997)]
     df = spark.createDataFrame(rows, "id string, m int, r int")
-    ours = add_ntile(add_rank_desc(df, "m", "id", "rk", partitions=7), [F.col("r").asc(), F.col("id").asc()], 5, "nt", partitions=5)
+    ours = add_places(df, "id", {"rk": "m"}, {"nt": "r"}, partitions=7)
     ref = df.select("id", F.rank().over(Window.orderBy(F.col("m").desc())).alias("rk"),
                     F.ntile(5).over(Window.orderBy("r", "id")).alias("nt"))
     assert sorted(ours.select("id", "rk", "nt").collect()) == sorted(ref.collect())
@@ -63,7 +63,7 @@ def test_rank_and_ntile_equal_builtin_windows(spark):
 
 def test_ntile_with_fewer_rows_than_buckets(spark):
     df = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "id string, v int")
-    got = {r.id: r.nt for r in add_ntile(df, [F.col("v").asc(), F.col("id").asc()], 5, "nt").collect()}
+    got = {r.id: r.nt for r in add_places(df, "id", tiles={"nt": "v"}).collect()}
     assert got == {"a": 1, "b": 2, "c": 3}
 
 
@@ -72,7 +72,7 @@ def test_rank_and_ntile_agree_with_the_built_in_windows(spark):
     rows = [(f"k{i:03d}", rnd.choice([None, 1, 4, 4, 9]), rnd.randint(0, 9)) for i in range(301)]
     df = spark.createDataFrame(rows, "id string, m int, r int")
     order = [F.col("r").asc(), F.col("id").asc()]
-    ours = add_ntile(add_rank_desc(df, "m", "id", "rk", partitions=4), order, 5, "nt", partitions=3)
+    ours = add_places(df, "id", {"rk": "m"}, {"nt": "r"}, partitions=4)
     built_in = df.select("id", F.rank().over(Window.orderBy(F.col("m").desc_nulls_last())).alias("rk"),
                          F.ntile(5).over(Window.orderBy(*order)).alias("nt"))
     assert sorted(ours.select("id", "rk", "nt").collect()) == sorted(built_in.collect())
@@ -83,7 +83,7 @@ def test_rank_with_one_hot_metric_value_spanning_partitions(spark):
     rows = [(f"h{i:04d}", 0) for i in range(400)] + [(f"o{i:04d}", i % 37) for i in range(800)] \
         + [(f"n{i:02d}", None) for i in range(20)]
     df = spark.createDataFrame(rows, "id string, m int")
-    ours = add_rank_desc(df, "m", "id", "rk", partitions=9)
+    ours = add_places(df, "id", {"rk": "m"}, partitions=9)
     ref = df.select("id", F.rank().over(Window.orderBy(F.col("m").desc_nulls_last())).alias("rk"))
     assert sorted(ours.select("id", "rk").collect()) == sorted(ref.collect())
 
