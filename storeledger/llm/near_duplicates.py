@@ -244,8 +244,9 @@ def near_duplicate_groups(docs: DataFrame, search: Search = Search()) -> DataFra
     Words are runs of anything but ASCII white space, with A-Z in lower case. Texts
     link if their shingle sets share ``search.percent`` percent of their union, and
     groups are the connected components. Returns ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest id of the group) and ``kept`` (whether the row has
-    that id). A null text, or one without words, is a group of its own. Rows with
+    ``component_id`` (the smallest id of the group), ``kept`` (whether the row has
+    that id), ``text_hash`` and ``group_id``, a number of the group itself, which is null
+    for a text without words. A null text, or one without words, is a group of its own. Rows with
     null ids are grouped like others, but are kept only if no row of their group has
     an id. Other columns are not read.
     """
@@ -275,9 +276,10 @@ def near_duplicate_groups(docs: DataFrame, search: Search = Search()) -> DataFra
 
     labelled = classes.select("digest", "node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = labelled.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    labels = cut_lineage(labelled.join(least, "root").select("digest", "component_id"))
-    return rows.select("doc_id", "n_shingles", "digest").join(labels, "digest", "left").select(
+    labels = cut_lineage(labelled.join(least, "root").select("digest", "component_id", F.col("root").alias("group_id")))
+    return rows.select("doc_id", "text_hash", "n_shingles", "digest").join(labels, "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        "text_hash", "group_id",
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

@@ -71,7 +71,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
