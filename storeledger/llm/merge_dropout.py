@@ -35,7 +35,7 @@ NEVER, END = np.int32(2 ** 31 - 1), np.int32(-1)
 #: Words are cut together with others of up to so many characters; longer ones one by one.
 WIDTHS = (4, 8, 12, 20, 40)
 #: Bytes of text that are encoded at a time.
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 4 << 20
 _coders: dict[tuple, MergeDropout] = {}
 
 
@@ -85,12 +85,17 @@ class MergeDropout:
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Where each two symbols stand among the pairs that can be joined."""
         left, right = (np.minimum(x.view(np.uint32), np.uint32(self.size)).astype(np.int64) for x in (left, right))
-        keys, last = left * (self.size + 1) + right, len(self.pair_keys) - 1
-        at, found = self.first[self.slot(keys)], np.full(keys.shape, last)
-        for step in range(self.deepest):
-            place = np.minimum(at + step, last)
-            found = np.where(self.pair_keys[place] == keys, place, found)
-        return found
+        keys, last = (left * (self.size + 1) + right).ravel(), len(self.pair_keys) - 1
+        slot = self.slot(keys)
+        at = self.first[slot]
+        found = np.where(self.pair_keys[at] == keys, at, last)
+        # Few slots hold more than one pair.
+        more = np.flatnonzero(self.first[slot + 1] - at > 1)
+        for step in range(1, self.deepest):
+            place = np.minimum(at[more] + step, last)
+            hit = self.pair_keys[place] == keys[more]
+            found[more[hit]] = place[hit]
+        return found.reshape(left.shape)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.pair_ranks[self.find(left, right)]
@@ -124,13 +129,13 @@ class MergeDropout:
                 merged = np.flatnonzero(~skipped)
             at = best[merged]
             # The right one of two merged symbols leaves its row, and with it its place in the agenda.
-            kept = step[:-1] + (step[:-1] > at[:, None])
+            moved = step[:-1] > at[:, None]
             rows, row = words[merged], np.arange(len(at))
             rows[row, at] = self.joined[self.find(rows[row, at], rows[row, at + 1])]
-            rows[:, :-1] = np.take_along_axis(rows, kept, 1)
+            rows[:, :-1] = np.where(moved, rows[:, 1:], rows[:, :-1])
             rows[:, -1] = END
             turns = agenda[merged]
-            turns[:, :-1] = np.take_along_axis(turns, kept[:, :-1], 1)
+            turns[:, :-1] = np.where(moved[:, :-1], turns[:, 1:], turns[:, :-1])
             turns[:, -1] = NEVER
             turns[row, at] = self.ranks(rows[row, at], rows[row, at + 1])
             inner = np.flatnonzero(at)
@@ -213,10 +218,12 @@ class MergeDropout:
         first = np.cumsum(sizes) - sizes
 
         pool, start, length, seen = self.cut(symbols, first, sizes, None)
-        start, length, again = start[word], length[word], sizes[word] > WIDTHS[-1]
+        start, length, again, seen = start[word], length[word], sizes[word] > WIDTHS[-1], seen[word]
+        left = np.flatnonzero(seen)
         for number in range(int(seen.max(initial=0))):
-            some = np.flatnonzero(~again & (seen[word] > number))
-            again[some] = self.skips(places[some], number)
+            skipped = self.skips(places[left], number)
+            again[left[skipped]] = True
+            left = left[~skipped & (seen[left] > number + 1)]
         anew = np.flatnonzero(again)
         more, start[anew], length[anew], _ = self.cut(symbols, first[word[anew]], sizes[word[anew]], places[anew])
         start[anew] += len(pool)

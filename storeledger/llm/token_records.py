@@ -41,6 +41,10 @@ WORD_AFTER_SPACE = r" ([^\s\x0b\x1c-\x1f\x{85}\pZ])"
 CUT = "\0"
 #: Words that are encoded together, and bytes of text in which each distinct word is encoded once.
 CHUNK, TEXT_BYTES = 5000, 32 << 20
+#: Most words that a Python worker remembers between tasks; each takes about 30 bytes.
+KNOWN = 1_000_000
+
+_encoders: dict[str, TextEncoder] = {}
 
 
 def masked_crc(data: bytes) -> int:
@@ -70,7 +74,8 @@ def read_record(file) -> bytes:
 
 class TextEncoder:
     """Token ids of texts by a byte-level tokenizer. Each distinct word of a call is
-    encoded once, a chunk of words at a time."""
+    encoded once, a chunk of words at a time. Words that a text repeats are remembered
+    for later calls, up to ``KNOWN`` of them."""
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -78,33 +83,51 @@ class TextEncoder:
         self.whole = [CUT, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         # A byte-level token is written with one character for each of its bytes.
         self.sizes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
+        self.known, self.known_ids, self.known_edges = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, with a space before each, and where each word's begin."""
         chunks = pa.ListArray.from_arrays(pa.array([*range(0, len(words), CHUNK), len(words)], pa.int32()), words)
-        ids = [np.zeros(0, np.int64)]
+        ids = [np.zeros(0, np.uint32)]
         for text in pc.binary_join(chunks, " ").to_pylist():
             encoded, = self.tokenizer.encode_batch_fast([" " + text], add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.int64))
+            ids.append(np.array(encoded.ids, np.uint32))
         ids = np.concatenate(ids)
         # No token reaches over the end of a word, so the bytes tell where the words end.
         ends = np.cumsum(pc.binary_length(words).to_numpy().astype(np.int64) + 1)
         return ids, np.searchsorted(np.cumsum(self.sizes[ids]), np.append(0, ends), side="right")
 
+    def look_up(self, words: pa.StringArray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ids of known and new words in a row, and where each of ``words`` starts and how
+        many it has. ``counts`` tells how often each word occurs."""
+        place = pc.index_in(words, value_set=self.known)
+        new, old = place.is_null().to_numpy(zero_copy_only=False), place.drop_null().to_numpy()
+        fresh = words.filter(pa.array(new))
+        ids, edges = self.encode_words(fresh)
+        start, length = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        start[~new], length[~new] = self.known_edges[old], np.diff(self.known_edges)[old]
+        start[new], length[new] = edges[:-1] + len(self.known_ids), np.diff(edges)
+        pool, again = np.concatenate([self.known_ids, ids]), counts[new] > 1
+        if len(self.known) + again.sum() <= KNOWN:
+            self.known = pa.concat_arrays([self.known, fresh.filter(pa.array(again))])
+            self.known_ids = np.concatenate([self.known_ids, ids[np.repeat(again, np.diff(edges))]])
+            self.known_edges = np.concatenate([self.known_edges, self.known_edges[-1] + np.cumsum(np.diff(edges)[again])])
+        return pool, start, length
+
     def encode(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
         """Ids of each text."""
         texts = texts.fill_null("")
         whole = reduce(pc.or_, [pc.match_substring(texts, mark) for mark in self.whole])
         split = pc.split_pattern(pc.if_else(whole, "", pc.replace_substring_regex(texts, WORD_AFTER_SPACE, CUT + r"\1")), CUT)
         coded, ends = split.flatten().dictionary_encode(), np.cumsum(pc.list_value_length(split).to_numpy())
-        ids, first = self.encode_words(coded.dictionary)
         words = coded.indices.to_numpy()
+        ids, first, size = self.look_up(coded.dictionary, np.bincount(words, minlength=len(coded.dictionary)))
         starts = self.tokenizer.encode_batch_fast(pc.if_else(whole, texts, pc.list_element(split, 0)).to_pylist(), add_special_tokens=False)
         for start, begin, end in zip(starts, np.append(0, ends), ends):
             rest = words[begin + 1:end]
-            length = first[rest + 1] - first[rest]
+            length = size[rest]
             at = np.repeat(first[rest] - (np.cumsum(length) - length), length) + np.arange(length.sum())
-            yield np.concatenate([start.ids, ids[at]])
+            yield np.concatenate([np.array(start.ids, np.uint32), ids[at]])
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -128,7 +151,8 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
         from pyspark import TaskContext
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        part, coder = TaskContext.get().partitionId(), TextEncoder(tokenizer_file)
+        part, coder = TaskContext.get().partitionId(), _encoders.get(tokenizer_file) or TextEncoder(tokenizer_file)
+        _encoders[tokenizer_file] = coder
         store, root = open_folder(folder)
         name = f"{root}/data/part-{part:06d}-{uuid.uuid4().hex}"
         offsets, first_id, tokens, at, data = [], None, 0, 0, None
