@@ -7,11 +7,15 @@ and 30.5-day (order 5) cycles, and one indicator per holiday and day offset.
 In multiplicative mode ``y = trend * (1 + seasonal + holidays)``, in additive
 mode ``y = trend + seasonal + holidays``.
 
-Fitting is maximum a posteriori under Gaussian priors, i.e. ridge regression:
-changepoint deltas get the prior scale ``changepoint_prior_scale``, seasonal
-and holiday terms the scale 10; the noise variance is re-estimated between
-passes, and the multiplicative model alternates between the trend and the
-seasonal factor. Bounds combine the residual noise with the variance of
+The trend's changes of slope have a Laplace prior with the scale
+``changepoint_prior_scale``, so most of them are exactly zero: coordinate
+descent keeps the few that the series needs. Seasonal and holiday terms have
+Gaussian priors. Each cycle, and the holidays together, get the prior scale
+under which the series is most likely (MacKay's evidence updates), so a cycle
+that a product does not have fades out instead of following noise. Trend and
+effects are fitted in turn, and the noise variance is estimated anew each time.
+
+Bounds combine the residual noise with the variance of
 future trend changes (changepoints arriving at the historical rate with the
 historical mean absolute size), so they widen with the horizon and are
 repeatable. The values do not reproduce any other package's fit.
@@ -28,7 +32,10 @@ import pandas as pd
 SEASONALITIES = ((7.0, 3), (365.25, 10), (30.5, 5))
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
-SEASON_PRIOR = 10.0
+#: Widest prior scale of seasonal and holiday terms, as a share of the trend (or of the largest
+#: day in additive mode). The fit starts from it.
+SEASON_PRIOR = 0.3
+PASSES = 5
 
 
 def _fourier(days: np.ndarray) -> np.ndarray:
@@ -49,13 +56,46 @@ def _holiday_matrix(dates: np.ndarray, holiday_days: dict[str, np.ndarray]) -> t
     return mat, names
 
 
-def _ridge(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, weight: np.ndarray | None = None) -> np.ndarray:
-    if weight is not None:
-        sw = np.sqrt(weight)
-        x = x * sw[:, None]
-        y = y * sw
-    lhs = x.T @ x + np.diag(penalty)
-    return np.linalg.solve(lhs, x.T @ y)
+def sparse_trend(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float, start: np.ndarray,
+                 sweeps: int = 200, tolerance: float = 1e-5) -> np.ndarray:
+    """Coefficients that minimise half the weighted squared error plus ``penalty``
+    times the absolute values of all but the first two (level and slope)."""
+    root = np.sqrt(weight)[:, None]
+    base, bends, target = x[:, :2] * root, x[:, 2:] * root, y * root[:, 0]
+    # What level and slope explain is taken out first; they are solved for in the end.
+    project = np.linalg.pinv(base)
+    rest, goal = bends - base @ (project @ bends), target - base @ (project @ target)
+    gram, pull = rest.T @ rest, rest.T @ goal
+    delta = start[2:].copy()
+    slope = pull - gram @ delta
+    sizes = gram.diagonal().tolist()
+    for _ in range(sweeps):
+        moved = 0.0
+        for j, size in enumerate(sizes):
+            if size <= 1e-12:
+                continue
+            old = delta[j]
+            free = slope[j] + size * old
+            new = math.copysign(max(abs(free) - penalty, 0.0), free) / size
+            if new != old:
+                slope -= gram[j] * (new - old)
+                delta[j] = new
+                moved = max(moved, abs(new - old))
+        if moved < tolerance:
+            break
+    return np.concatenate([project @ (target - bends @ delta), delta])
+
+
+def shrunk_effects(x: np.ndarray, y: np.ndarray, weight: np.ndarray, noise: float, group: np.ndarray,
+                   variance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ridge coefficients under the prior ``variance`` of each column's ``group``, and
+    the variances that suit these coefficients better."""
+    weighted = x * weight[:, None]
+    inverse = np.linalg.inv(weighted.T @ x / noise + np.diag(1.0 / variance[group]))
+    beta = inverse @ (weighted.T @ y) / noise
+    determined = np.bincount(group, 1.0 - inverse.diagonal() / variance[group], len(variance))
+    better = np.bincount(group, beta ** 2, len(variance)) / np.maximum(determined, 1e-9)
+    return beta, np.clip(better, 1e-8, SEASON_PRIOR ** 2)
 
 
 def fit_predict(history: pd.DataFrame, horizon: int, holiday_days: dict[str, np.ndarray],
@@ -88,33 +128,26 @@ def fit_predict(history: pd.DataFrame, horizon: int, holiday_days: dict[str, np.
         seen = hol_x[:n].sum(axis=0) > 0
         hol_x = hol_x[:, seen]
     feat_x = np.column_stack([season_x, hol_x])
+    group = np.repeat(np.arange(len(SEASONALITIES) + 1), [*(2 * order for _, order in SEASONALITIES), hol_x.shape[1]])
+    variance = np.full(len(SEASONALITIES) + 1, SEASON_PRIOR ** 2)
 
+    multiplied = mode != "additive"
     noise = max(float(np.var(ys)), 1e-6)
-    for _ in range(3):
-        trend_pen = np.concatenate([[1e-6, 1e-6], np.full(len(cps), noise / changepoint_prior_scale ** 2)])
-        feat_pen = np.full(feat_x.shape[1], noise / SEASON_PRIOR ** 2) + 1e-9
-        if mode == "additive":
-            x = np.column_stack([trend_x, feat_x])[:n]
-            beta = _ridge(x, ys, np.concatenate([trend_pen, feat_pen]))
-            b_trend, b_feat = beta[: trend_x.shape[1]], beta[trend_x.shape[1]:]
-            trend = trend_x @ b_trend
-            effect = feat_x @ b_feat
-            fit_all = trend + effect
+    b_trend, b_feat, one = np.zeros(trend_x.shape[1]), np.zeros(feat_x.shape[1]), np.ones(n)
+    for _ in range(PASSES):
+        effect = feat_x[:n] @ b_feat
+        if multiplied:
+            factor = np.where(np.abs(1.0 + effect) < 1e-6, 1e-6, 1.0 + effect)
+            b_trend = sparse_trend(trend_x[:n], ys / factor, factor ** 2, noise / changepoint_prior_scale, b_trend)
+            level = trend_x[:n] @ b_trend
+            level = np.where(np.abs(level) < 1e-6, 1e-6, level)
+            b_feat, variance = shrunk_effects(feat_x[:n], ys / level - 1.0, level ** 2, noise, group, variance)
         else:
-            b_trend = _ridge(trend_x[:n], ys, trend_pen)
-            b_feat = np.zeros(feat_x.shape[1])
-            for _ in range(4):
-                trend_h = trend_x[:n] @ b_trend
-                safe = np.where(np.abs(trend_h) < 1e-6, 1e-6, trend_h)
-                b_feat = _ridge(feat_x[:n], ys / safe - 1.0, feat_pen, weight=safe ** 2)
-                factor = 1.0 + feat_x[:n] @ b_feat
-                safe_f = np.where(np.abs(factor) < 1e-6, 1e-6, factor)
-                b_trend = _ridge(trend_x[:n], ys / safe_f, trend_pen, weight=safe_f ** 2)
-            trend = trend_x @ b_trend
-            effect = trend * (feat_x @ b_feat)
-            fit_all = trend + effect
-        resid = ys - fit_all[:n]
-        noise = max(float(np.mean(resid ** 2)), 1e-6)
+            b_trend = sparse_trend(trend_x[:n], ys - effect, one, noise / changepoint_prior_scale, b_trend)
+            b_feat, variance = shrunk_effects(feat_x[:n], ys - trend_x[:n] @ b_trend, one, noise, group, variance)
+        trend, effect = trend_x @ b_trend, feat_x @ b_feat
+        fit_all = trend * (1.0 + effect) if multiplied else trend + effect
+        noise = max(float(np.mean((ys - fit_all[:n]) ** 2)), 1e-6)
 
     deltas = b_trend[2:]
     mean_abs_delta = float(np.mean(np.abs(deltas))) if len(deltas) else 0.0

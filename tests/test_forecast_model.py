@@ -3,13 +3,15 @@ planted trend, weekly cycle and holiday effect; ordered bounds; coverage;
 and a win over a seasonal-naive baseline on held-out days."""
 
 import datetime as dt
+import os
 
 import numpy as np
 import pandas as pd
 
-from storeledger.operators.demand_model import fit_predict
+from storeledger.operators.demand_model import fit_predict, sparse_trend
 from storeledger.operators import forecast as FC
 from storeledger.operators.holidays import holiday_calendar
+from storeledger.plans import forecasting
 
 
 def _series(days=500, horizon=60, seed=3, holiday=None):
@@ -65,3 +67,33 @@ def test_spark_fit_isolates_failures(spark):
     stored = FC.attach_actuals(fit, train, "run1", dt.datetime(2025, 1, 1))
     assert stored.filter("yhat < 0 or yhat_lower < 0").count() == 0
     assert stored.filter("is_actual").count() == 120
+
+
+def test_sparse_trend_finds_the_planted_bend_and_leaves_out_the_others():
+    t = np.linspace(0, 1, 400)
+    bends = np.linspace(0, 0.8, 27)[1:-1]
+    x = np.column_stack([np.ones_like(t), t, *[np.maximum(t - s, 0) for s in bends]])
+    y = 1 + 0.5 * t - 2 * x[:, 2 + 12] + np.random.default_rng(1).normal(0, 0.02, len(t))
+    beta = sparse_trend(x, y, np.ones(len(t)), 0.3, np.zeros(x.shape[1]))
+    near = np.abs(np.arange(25) - 12) <= 1
+    assert np.count_nonzero(beta[2:]) <= 6 and abs(beta[2:][near].sum() + 2) < 0.3
+    # No step along any coordinate makes the penalised error smaller.
+    def cost(b):
+        return 0.5 * np.sum((y - x @ b) ** 2) + 0.3 * np.abs(b[2:]).sum()
+
+    for j in range(len(beta)):
+        for step in (-0.01, 0.01):
+            assert cost(beta) <= cost(beta + step * (np.arange(len(beta)) == j)) + 1e-6
+
+
+def test_noise_without_a_cycle_gives_a_flat_forecast():
+    rng = np.random.default_rng(5)
+    y = np.where(rng.random(700) < 0.7, 0.0, rng.gamma(1.0, 20.0, 700))
+    ds = [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(700)]
+    ahead = fit_predict(pd.DataFrame({"ds": ds, "y": y}), 60, {}).query("not is_history")["yhat"]
+    assert abs(ahead.mean() - y.mean()) < 0.5 * y.mean() and ahead.std() < 0.4 * y.mean()
+
+
+def test_backtest_beats_repeating_the_last_week(spark, data_root):
+    errors = forecasting.forecast_backtest(spark, os.path.join(data_root, "sf0.01")).agg({"test_mae": "sum", "naive_mae": "sum"}).first()
+    assert errors["sum(test_mae)"] < errors["sum(naive_mae)"]
