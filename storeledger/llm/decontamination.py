@@ -26,6 +26,8 @@ from storeledger.session import cut_lineage
 WORDS = 5
 #: Most rows of a narrow table that is sent to every executor; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 500_000
+#: Items of fewer words are no leak inside a longer text.
+SHORTEST = 3
 NULL_ID = -(1 << 63)
 DOC = ["doc_key", "text_hash"]
 
@@ -35,10 +37,14 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
 
 
-def shingles(tokens: str, one: Callable[[Column], Column]) -> Column:
-    """``one`` of every 5 words in a row. Fewer words form a single shingle."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - (WORDS - 1), F.lit(1)))
-    return F.when(F.size(tokens) > 0, F.transform(starts, lambda i: one(F.slice(tokens, i, WORDS)))).otherwise(F.array())
+def shingles(tokens: str, one: Callable[[Column], Column], width: int = WORDS) -> Column:
+    """``one`` of every ``width`` words in a row. Fewer words form a single shingle."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - (width - 1), F.lit(1)))
+    return F.when(F.size(tokens) > 0, F.transform(starts, lambda i: one(F.slice(tokens, i, width)))).otherwise(F.array())
+
+
+def text_of(tokens: Column) -> Column:
+    return F.concat_ws(" ", tokens)
 
 
 def signature(hashes: Column, extra_bits: int) -> Column:
@@ -77,10 +83,14 @@ def keyed(docs: DataFrame) -> DataFrame:
 def matches(docs: DataFrame, items: DataFrame, least: float, miss: float) -> DataFrame:
     """The pairs of ``contained_items``, with the document's key."""
     known = (items.select(F.col("item_id").cast("long").alias("item_id"), words(F.col("text")).alias("words"))
-             .select("item_id", F.sort_array(F.array_distinct(shingles("words", lambda w: F.concat_ws(" ", w)))).alias("parts"))
+             .select("item_id", F.sort_array(F.array_distinct(shingles("words", text_of))).alias("parts"))
              .where(F.size("parts") > 0).groupBy("parts").agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items")))
     known = cut_lineage(known.select("item_id", "n_items", F.size("parts").alias("n_shingles"), F.xxhash64("parts").alias("item"), F.explode("parts").alias("shingle")))
-    size = known.agg(F.count("*").alias("rows"), F.min("n_shingles").alias("least")).first()
+    width = F.size(F.split("shingle", " "))
+    brief = (width >= SHORTEST) & (width < WORDS)
+    size = known.agg(F.count("*").alias("rows"), F.min(F.when(~brief, F.col("n_shingles"))).alias("least"),
+                     F.collect_set(F.when(brief, width)).alias("widths")).first()
+    brief_items, known = known.where(brief), known.where(~brief)
     bits = buckets_needed(math.ceil(least * (size["least"] or 1)), miss)
 
     texts = keyed(docs.select("doc_id", "text")).withColumn("words", words(F.col("text")))
@@ -90,11 +100,17 @@ def matches(docs: DataFrame, items: DataFrame, least: float, miss: float) -> Dat
 
     candidates = found.select(*DOC).distinct()
     full = texts.join(small(candidates, found.count()), DOC, "left_semi")
-    parts = full.select(*DOC, F.explode(F.array_distinct(shingles("words", lambda w: F.concat_ws(" ", w)))).alias("shingle"))
+    parts = full.select(*DOC, F.explode(F.array_distinct(shingles("words", text_of))).alias("shingle"))
     shared = parts.join(small(known, size["rows"]), "shingle").distinct().groupBy(*DOC, "item").agg(
         F.count("*").alias("n_shared"), *[F.first(c).alias(c) for c in ("item_id", "n_shingles", "n_items")])
     share = F.col("n_shared") / F.col("n_shingles")
-    return shared.where(share >= least).select(*DOC, "item_id", share.alias("containment"), "n_shared", "n_shingles", "n_items")
+    found = shared.where(share >= least).select(*DOC, "item_id", share.alias("containment"), "n_shared", "n_shingles", "n_items")
+    if not size["widths"]:
+        return found
+    # A brief item is one shingle of its own width, so every run of that many words is compared with it.
+    runs = F.array_distinct(F.flatten(F.array(*[shingles("words", text_of, w) for w in sorted(size["widths"])])))
+    whole = texts.select(*DOC, F.explode(runs).alias("shingle")).join(small(brief_items, size["rows"]), "shingle").dropDuplicates([*DOC, "item"])
+    return found.unionByName(whole.select(*DOC, "item_id", F.lit(1.0).alias("containment"), F.lit(1).cast("long").alias("n_shared"), "n_shingles", "n_items"))
 
 
 def contained_items(docs: DataFrame, items: DataFrame, least: float = 0.8, miss: float = 1e-6) -> DataFrame:
@@ -103,8 +119,8 @@ def contained_items(docs: DataFrame, items: DataFrame, least: float = 0.8, miss:
 
     Returns ``doc_id``, ``item_id``, ``containment``, ``n_shared``, ``n_shingles``
     and ``n_items``. Items with the same shingles are one, under their smallest id;
-    ``n_items`` counts them. An item of under 5 words is found only in a text of the
-    same words. Null and empty texts match nothing. Document rows with the same id
+    ``n_items`` counts them. An item of 3 or 4 words is found wherever these words
+    follow each other, one of 1 or 2 words only in a text of the same words. Null and empty texts match nothing. Document rows with the same id
     and text count as one; a null id stays null. Other columns are not read.
     """
     found = matches(docs, items, least, miss)

@@ -28,12 +28,14 @@ from storeledger.llm.batches import map_batches, slices
 
 BUCKETS = 1 << 18
 UNKNOWN = "und"
+#: A word of more bytes is labelled in pieces of a quarter as many characters.
+WORD_BYTES = 64
 SCHEMA = "doc_id long, lang_pred string, score double, n_words long, n_switches long"
 
 
 def features(word: str, lexicon: dict[str, list[int]]) -> list[int]:
     """Hashed feature numbers of a word; the first numbers are the lexicons'."""
-    w = word.casefold().strip(".,;:!?\"'()[]|").encode()[:64]
+    w = word.casefold().strip(".,;:!?\"'()[]|").encode()
     marked = b"^" + w + b"$"
     parts = [b"w" + w]
     parts += [b"p" + marked[:n] for n in (2, 3, 4)] + [b"s" + marked[-n:] for n in (2, 3, 4)]
@@ -43,8 +45,13 @@ def features(word: str, lexicon: dict[str, list[int]]) -> list[int]:
 
 
 def letters(text: str | None) -> list[str]:
-    """The words of a text that hold a letter."""
-    return [w for w in (text or "").split() if w.isalpha() or any(map(str.isalpha, w))]
+    """The words of a text that hold a letter. Very long ones, as in scripts without
+    spaces, are cut into pieces that count as words."""
+    words, size = (text or "").split(), WORD_BYTES // 4
+    if max(map(len, words), default=0) > size:
+        words = [w[i:i + size] for w in words for i in range(0, len(w), size if len(w.encode()) > WORD_BYTES else len(w))]
+        words = [p for p in words if p]
+    return [w for w in words if w.isalpha() or any(map(str.isalpha, w))]
 
 
 @dataclass

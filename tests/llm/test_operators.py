@@ -2,6 +2,7 @@
 texts here are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -93,6 +94,52 @@ def test_contained_items(spark, docs, none, rows):
     assert decontamination.contained_items(none, items).count() == decontamination.contained_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_long_texts(spark, docs, rows):
+    words = rows[3][1].split()
+    texts = [" ".join(words[6:9]), " ".join(words[10:14]), words[0], "one two", " ".join(words[2:16])]
+    items = spark.createDataFrame([*enumerate(texts)], "item_id long, text string")
+    want = set()
+    for i, item in enumerate(texts):
+        part = item.split()
+        for doc_id, text in rows:
+            own = (text or "").split()
+            runs = [own[k:k + len(part)] for k in range(len(own) - len(part) + 1)]
+            if i == 4:
+                hit = len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item))
+            else:
+                hit = part in runs if len(part) >= 3 else part == own
+            want |= {(doc_id, i)} if hit else set()
+    found = [(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, items).collect()]
+    # Rows with the same id and text are one document, and so are those in the set above.
+    assert sorted(found, key=str) == sorted(want, key=str) and {i for _, i in want} >= {0, 1, 3, 4}
+
+
+def test_forward_backward_equals_all_label_sequences():
+    draw, lengths, k = np.random.default_rng(4), np.array([3, 1, 5]), 3
+    scores, moves = draw.normal(size=(9, k)), draw.normal(size=(k, k))
+    want, pairs, start = np.zeros((9, k)), np.zeros((k, k)), 0
+    for n in lengths:
+        paths = list(itertools.product(range(k), repeat=int(n)))
+        weight = np.exp([sum(scores[start + t, y] for t, y in enumerate(p)) + sum(moves[a, b] for a, b in itertools.pairwise(p)) for p in paths])
+        for p, w in zip(paths, weight / weight.sum(), strict=True):
+            for t, y in enumerate(p):
+                want[start + t, y] += w
+            for a, b in itertools.pairwise(p):
+                pairs[a, b] += w
+        start += n
+    found, found_pairs = word_language.forward_backward(scores, lengths, moves)
+    assert np.allclose(found, want) and np.allclose(found_pairs, pairs)
+
+
+def test_text_without_spaces_is_judged_by_all_its_characters():
+    assert word_language.letters("ab 12 " + "x" * 64) == ["ab", "x" * 64]
+    assert "".join(word_language.letters("語" * 1000 + " ab")) == "語" * 1000 + "ab"
+    # Two made-up scripts: the first 30 characters are of one, the other 970 of the other.
+    model = word_language.fit([("あいうえお かきくけこ " * 50, "one"), ("абвгд ежзик " * 50, "two")])
+    number, *_ = word_language.label(["あいうえお" * 6 + "абвгдежзик" * 97], model)
+    assert model.languages[number[0]] == "two"
+
+
 def test_token_records_hold_the_library_ids(docs, none, rows, tmp_path, tokenizer_dir):
     file = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
