@@ -83,8 +83,11 @@ def upsert(target: DataFrame, batch: DataFrame, key: list[str], columns: list[st
     return existing.unionByName(new_rows, allowMissingColumns=True)
 
 
-def _previous_by_range(batch: DataFrame, key: list[str], columns: list[str], seq: str,
-                       keep: list[str], partitions: int | None) -> DataFrame:
+def previous_rows(batch: DataFrame, key: list[str], columns: list[str], seq: str,
+                  keep: list[str], partitions: int | None = None) -> DataFrame:
+    """Each row's ``keep`` columns, whether its key has an earlier row by ``seq``
+    (``_has_prev``), and that row's ``columns`` (``_p_...``). A key with very many rows
+    is spread over several tasks."""
     n_parts = partitions or max(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     ranged = cut_lineage(
         batch.select(*keep).repartitionByRange(n_parts, *[F.col(k) for k in key], F.col(seq))
@@ -125,7 +128,7 @@ def upsert_outcomes(target: DataFrame, batch: DataFrame, key: list[str], columns
     per-(partition, key) summary.
     """
     keep = [*key, seq, *columns, *([supplied] if supplied else [])]
-    tagged = _previous_by_range(batch, key, columns, seq, keep, partitions)
+    tagged = previous_rows(batch, key, columns, seq, keep, partitions)
     tgt = target.select(*key, *[F.col(c).alias(f"_t_{c}") for c in columns], F.lit(True).alias("_in_target"))
     joined = tagged.join(tgt, key, "left")
     differs = F.lit(False)

@@ -8,6 +8,7 @@ a line keeps its id when a neighbour is removed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,12 +49,13 @@ def payment_method(payments: Column) -> Column:
     return F.coalesce(F.try_element_at(codes, method), F.lit("unknown"))
 
 
-def sale_lines(records: DataFrame, lines_field: str, order_date: Column, source_system: str) -> DataFrame:
+def sale_lines(records: DataFrame, lines_field: str, order_date: Column, source_system: str,
+               keep: Sequence[str] = ()) -> DataFrame:
     """One order line per valid line item of valid sale records.
 
     Skips records with no code, cancelled status or no lines, and lines with
     no product code or quantity <= 0. Keeps the record's arrival order
-    (``_seq``) for last-wins merges.
+    (``_seq``) for last-wins merges, and the record's fields in ``keep``.
     """
     code = clean_text(F.col("code"))
     valid = records.withColumn("_code", code).filter(
@@ -71,6 +73,7 @@ def sale_lines(records: DataFrame, lines_field: str, order_date: Column, source_
         classify_order_type(F.col("customerType"), F.col("total")).alias("order_type"),
         clean_text(F.col("soldById")).alias("staff_id"),
         clean_text(F.col("description")).alias("_description"),
+        *keep,
         F.posexplode(F.col(lines_field)).alias("_pos", "_l"),
     )
     zero = dec_lit(0, 15, 2)
@@ -90,12 +93,13 @@ def sale_lines(records: DataFrame, lines_field: str, order_date: Column, source_
         "payment_method", "order_type", "staff_id",
         F.coalesce(clean_text(F.col("_l.note")), F.col("_description")).alias("notes"),
         F.lit(source_system).alias("source_system"),
+        *keep,
     )
 
 
-def invoice_lines(records: DataFrame, source_system: str = "kiotviet") -> DataFrame:
+def invoice_lines(records: DataFrame, source_system: str = "kiotviet", keep: Sequence[str] = ()) -> DataFrame:
     """Order lines of invoice records (``invoiceDetails``, ``purchaseDate``)."""
-    return sale_lines(records, "invoiceDetails", parse_api_timestamp(F.col("purchaseDate")), source_system)
+    return sale_lines(records, "invoiceDetails", parse_api_timestamp(F.col("purchaseDate")), source_system, keep)
 
 
 def preorder_lines(records: DataFrame, source_system: str = "kiotviet_order") -> DataFrame:
@@ -118,10 +122,10 @@ def split_category(category: Column) -> tuple[Column, Column]:
     return F.get(parts, 0), F.get(parts, 1)
 
 
-def normalize_products(records: DataFrame) -> DataFrame:
+def normalize_products(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Catalogue rows from product records; cost is the base price (0 when
     missing); list price is a numeric, non-zero order template, else the base
-    price, and NULL without a base price."""
+    price, and NULL without a base price. The record's fields in ``keep`` stay."""
     base = F.col("basePrice")
     template = parse_plain_decimal(F.col("orderTemplate"), 15, 2)
     list_price = F.when(base.isNull(), F.lit(None)).when(template.isNotNull() & (template != 0), template).otherwise(base)
@@ -137,6 +141,7 @@ def normalize_products(records: DataFrame) -> DataFrame:
         dec(list_price, 15, 2).alias("list_price"),
         F.lit(None).cast("string").alias("supplier_code"),
         F.coalesce(F.col("isActive"), F.lit(True)).alias("is_active"),
+        *keep,
     )
 
 

@@ -16,6 +16,15 @@ STAGED_LINE_COLUMNS = [
 ]
 
 
+def valued_lines(raw: DataFrame) -> DataFrame:
+    """Lines with an id, a date, quantity > 0 and price > 0, with their ``revenue``:
+    quantity x price - discount."""
+    qty, price = F.col("qty_sold"), F.col("selling_price")
+    kept = raw.filter(F.col("order_id").isNotNull() & F.col("order_date").isNotNull() & (qty > 0) & (price > 0))
+    discount = F.coalesce(F.col("discount_amount"), dec_lit(0, 15, 2))
+    return kept.withColumns({"discount_amount": dec(discount, 15, 2), "revenue": dec(qty * price - discount, 20, 4)})
+
+
 def stg_orders(raw: DataFrame) -> DataFrame:
     """Valid order lines with defaults, revenue, profit, margin and date parts.
 
@@ -24,15 +33,10 @@ def stg_orders(raw: DataFrame) -> DataFrame:
     counts as 0); margin is profit / revenue in percent, 0 unless revenue > 0.
     Weekday runs Sunday = 0 .. Saturday = 6.
     """
-    qty, price = F.col("qty_sold"), F.col("selling_price")
-    kept = raw.filter(F.col("order_id").isNotNull() & F.col("order_date").isNotNull() & (qty > 0) & (price > 0))
-    discount = F.coalesce(F.col("discount_amount"), dec_lit(0, 15, 2))
-    revenue = dec(qty * price - discount, 20, 4)
-    profit = dec(F.col("revenue") - qty * F.coalesce(F.col("cost_price"), dec_lit(0, 15, 2)), 20, 4)
+    profit = dec(F.col("revenue") - F.col("qty_sold") * F.coalesce(F.col("cost_price"), dec_lit(0, 15, 2)), 20, 4)
     day = F.to_date(F.col("order_date"))
     return (
-        kept.withColumn("discount_amount", dec(discount, 15, 2))
-        .withColumn("revenue", revenue)
+        valued_lines(raw)
         .withColumn("gross_profit", profit)
         .select(
             "order_id", "product_code",

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.operators import baskets, holidays
+from storeledger.operators import baskets, branches, holidays, identities, inventory, receivables
 from storeledger.operators.staging import STAGED_LINE_COLUMNS
 from storeledger.plans import REPORT_DATE
 from storeledger.plans import marts
@@ -15,6 +15,8 @@ from storeledger.plans.reference_sql import (
     STG_COLS, WITH_STAGED, WITH_SALES_DAILY, WITH_PRODUCT_PERFORMANCE,
     WITH_INVENTORY_HEALTH, WITH_CUSTOMER_MARTS,
 )
+from storeledger.sources.api_pages import page_records
+from storeledger.sources.tables import read_table
 
 
 def staged_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,3 +126,29 @@ def holiday_day_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retail_season_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selling days with the high-season flag, season name and in-Tết flag."""
     return holidays.retail_season(_selling_days(spark, tables_dir))
+
+
+def lost_sales(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Sales of the last year that products missed while they were out of stock."""
+    return inventory.lost_sales(read_table(spark, tables_dir, "stock_snapshots"), marts.staged_lines(spark, tables_dir), as_of)
+
+
+def receivables_aging(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """What each customer owes on invoices, by age."""
+    return receivables.receivables_aging(page_records(read_table(spark, tables_dir, "invoice_pages")), as_of)
+
+
+def branch_season_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, rank and local strength of each product by branch and calendar month."""
+    return branches.branch_season_sales(branches.branch_sales(page_records(read_table(spark, tables_dir, "invoice_pages"))))
+
+
+def branch_transfer_plan(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Stock to move to branches that are about to run out."""
+    stock = branches.branch_stock(page_records(read_table(spark, tables_dir, "product_pages")))
+    return branches.transfer_plan(stock, branches.branch_sales(page_records(read_table(spark, tables_dir, "invoice_pages"))), as_of)
+
+
+def customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that belong to the same customer."""
+    return identities.customer_identities(page_records(read_table(spark, tables_dir, "customer_pages")), read_table(spark, tables_dir, "order_lines"))

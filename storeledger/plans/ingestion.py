@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.columns import row_digest
 from storeledger.operators import merge, normalize, reconcile
+from storeledger.operators.product_versions import product_versions
 from storeledger.plans import REPORT_DATE
 from storeledger.session import new_work_dir
 from storeledger.sources import api_pages, sheets
-from storeledger.sources.tables import read_table, table_path
+from storeledger.sources.tables import read_table, table_path, write_table
 from storeledger.streaming import sync_jobs
 
 log = logging.getLogger(__name__)
@@ -124,6 +125,24 @@ def invoice_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.invoice_differences(records, read_table(spark, tables_dir, "order_lines"))
 
 
+def invoice_repair(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   load_time: dt.datetime | None = None) -> DataFrame:
+    """Correct the loaded sales where they differ from the landed invoices. Writes
+    ``order_lines`` and ``deleted_lines`` under ``out_dir``; returns the lines."""
+    out_dir = out_dir or new_work_dir(spark, "invoice-repair")
+    records = api_pages.page_records(read_table(spark, tables_dir, "invoice_pages"))
+    table = sync_jobs.entity_table("invoices", read_table(spark, tables_dir, "order_lines"), f"{out_dir}/order_lines")
+    reconcile.repair_lines(records, table, f"{out_dir}/deleted_lines", load_time or dt.datetime.now())
+    return table.current()
+
+
+def product_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of each product to ``product_history`` under ``out_dir``."""
+    path = f"{out_dir or new_work_dir(spark, 'product-history')}/product_history"
+    write_table(product_versions(api_pages.page_records(read_table(spark, tables_dir, "product_pages"))), path)
+    return spark.read.parquet(path)
+
+
 def branch_stock_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per landed product record and branch stock entry."""
     recs = api_pages.page_records(read_table(spark, tables_dir, "product_pages"))
