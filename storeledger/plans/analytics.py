@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.operators import baskets, branches, holidays, identities, inventory, receivables
+from storeledger.operators import baskets, branches, churn, customers, holidays, identities, inventory, receivables
 from storeledger.operators.staging import STAGED_LINE_COLUMNS
 from storeledger.plans import REPORT_DATE
 from storeledger.plans import marts
@@ -152,3 +152,21 @@ def branch_transfer_plan(spark: SparkSession, tables_dir: str, as_of: dt.date =
 def customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts that belong to the same customer."""
     return identities.customer_identities(page_records(read_table(spark, tables_dir, "customer_pages")), read_table(spark, tables_dir, "order_lines"))
+
+
+def churn_model(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Learned chance of each customer to stay away for 90 days, beside the fixed rule's.
+
+    Customers are scored at ``as_of`` and 90 days before it, where ``churned`` tells what
+    they did. A customer without a learned chance gets that of the rule.
+    """
+    lines, earlier = marts.staged_lines(spark, tables_dir), as_of - dt.timedelta(days=churn.AWAY_DAYS)
+    rule = None
+    for date in (earlier, as_of):
+        metrics = customers.customer_metrics(lines.where(F.col("order_date_day") <= F.lit(date)), date)
+        view = customers.mart_customer_360(customers.mart_rfm(metrics)).select(
+            F.lit(date).alias("score_date"), "customer_id", F.col("churn_probability").alias("rule_probability"))
+        rule = view if rule is None else rule.unionByName(view)
+    return rule.join(churn.churn_chances(lines, [earlier, as_of]), ["score_date", "customer_id"], "left").select(
+        "score_date", "customer_id", F.coalesce("churn_probability", F.col("rule_probability").cast("double")).alias("churn_probability"),
+        "rule_probability", F.when(F.col("score_date") < F.lit(as_of), F.col("churned")).alias("churned"))
