@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,16 +46,18 @@ def churn_chances(lines: DataFrame, score_dates: list[dt.date]) -> DataFrame:
     """
     steps = [dt.timedelta(days=AWAY_DAYS * k) for k in range(PAST_DATES + 1)]
     known = purchase_habits(lines, sorted({date - step for date in score_dates for step in steps}))
-    known = cut_lineage(VectorAssembler(inputCols=HABITS, outputCol="habits").transform(known).select(
-        "customer_id", "at", "churned", "habits", F.col("churned").cast("double").alias("label")))
+    known = cut_lineage(known.withColumn("label", F.col("churned").cast("double")))
     scored = []
     for date in score_dates:
         past = known.where(F.col("at").isin([date - step for step in steps[1:]]))
         now, chance = known.where(F.col("at") == F.lit(date)), F.lit(None).cast("double")
         if not past.isEmpty():
-            now = LogisticRegression(featuresCol="habits", regParam=0.01).fit(past).transform(now)
-            # With one class in the past, the model knows no other.
-            chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+            habits = VectorAssembler(inputCols=HABITS, outputCol="habits").transform(past)
+            model = LogisticRegression(featuresCol="habits", regParam=0.01).fit(habits)
+            # The weights alone go to the tasks. The fitted model also holds its session, which
+            # can't be sent once that has job tags. One class in the past gives an infinite intercept.
+            weighted = [F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, HABITS, strict=True)]
+            chance = 1 / (1 + F.exp(-sum(weighted, F.lit(float(model.intercept)))))
         scored.append(now.select(F.col("at").alias("score_date"), "customer_id", chance.alias("churn_probability"), "churned"))
     result = scored[0]
     for more in scored[1:]:

@@ -25,6 +25,21 @@ def test_lapsed_customers_score_higher_and_later_sales_change_nothing(spark):
     assert churn_chances(lines.limit(0), [SCORED]).count() == 0
 
 
+def test_customers_are_scored_in_a_session_with_job_tags(spark):
+    days = [dt.date(2024, 10, 1) + dt.timedelta(days=30 * k) for k in range(12)]
+    lines = spark.createDataFrame([("steady", d, Decimal(10)) for d in days] + [("gone", d, Decimal(10)) for d in days[:5]],
+                                  "customer_id string, order_date_day date, revenue decimal(20,4)")
+    spark.addTag("nightly")
+    try:
+        found = {r.customer_id: r.churn_probability for r in churn_chances(lines, [days[-1]]).collect()}
+        steady = churn_chances(lines.where("customer_id = 'steady'"), [days[-1]]).collect()
+    finally:
+        spark.removeTag("nightly")
+    assert found["steady"] < 0.5 < found["gone"]
+    # Nobody in the past had stayed away.
+    assert [r.churn_probability for r in steady] == [0.0]
+
+
 def test_model_beats_the_rule_and_the_share_that_churned(spark, data_root):
     scores = analytics.churn_model(spark, os.path.join(data_root, "sf0.01")).where("churned is not null")
     truth = F.col("churned").cast("double")
