@@ -30,6 +30,9 @@ BUCKETS = 1 << 18
 UNKNOWN = "und"
 #: A word of more bytes is labelled in pieces of a quarter as many characters.
 WORD_BYTES = 64
+#: Most bytes of text that a task labels at a time. The probabilities of its words take
+#: many times that.
+LABEL_BYTES = 2 << 20
 SCHEMA = "doc_id long, lang_pred string, score double, n_words long, n_switches long"
 
 
@@ -49,8 +52,7 @@ def letters(text: str | None) -> list[str]:
     spaces, are cut into pieces that count as words."""
     words, size = (text or "").split(), WORD_BYTES // 4
     if max(map(len, words), default=0) > size:
-        words = [w[i:i + size] for w in words for i in range(0, len(w), size if len(w.encode()) > WORD_BYTES else len(w))]
-        words = [p for p in words if p]
+        words = [p for w in words for p in ([w[i:i + size] for i in range(0, len(w), size)] if len(w.encode()) > WORD_BYTES else [w])]
     return [w for w in words if w.isalpha() or any(map(str.isalpha, w))]
 
 
@@ -113,8 +115,9 @@ def forward_backward(emissions: np.ndarray, lengths: np.ndarray, transitions: np
             back[at[:more]] = state / state.sum(axis=1, keepdims=True)
             norm = (ahead[at[:more]] * state).sum(axis=1, keepdims=True)
             pairs += (ahead[at[:more]] / norm).T @ later * move
-    both = ahead * back
-    return both / both.sum(axis=1, keepdims=True), pairs
+    ahead *= back
+    ahead /= ahead.sum(axis=1, keepdims=True)
+    return ahead, pairs
 
 
 def fit(texts: list[tuple[str, str]], words_per_language: int = 60_000, epochs: int = 4, seed: int = 0) -> WordModel:
@@ -225,7 +228,7 @@ def identify(docs: DataFrame, model: WordModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNKNOWN], object)
-        for batch in slices(batches):
+        for batch in slices(batches, size=LABEL_BYTES):
             number, *measures = label(batch.column("text").to_pylist(), shared.value)
             columns = [batch.column("doc_id"), pa.array(names[number].tolist(), pa.string()), *map(pa.array, measures)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "n_words", "n_switches"])
@@ -239,7 +242,7 @@ def with_known_language(docs: DataFrame, model: WordModel, least_score: float =
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=LABEL_BYTES):
             number, score, *_ = label(batch.column("text").to_pylist(), shared.value)
             yield batch.filter(pa.array((number < len(shared.value.languages)) & (score >= least_score)))
 
