@@ -1,15 +1,14 @@
 """Demand history and seasonality per product.
 
-The dense history is built per product with ``sequence(first_sale, as_of)``,
-so its size is (eligible products x days) and no cross join or nested-loop
-join is planned.
+The dense history has a row for each day of each product that sells often
+enough. It is built from the selling days of each product, without a join.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import dec, dec_lit
@@ -29,30 +28,28 @@ def daily_demand(lines: DataFrame) -> DataFrame:
     )
 
 
-def eligible_products(daily: DataFrame, min_sales_days: int = 30) -> DataFrame:
-    """Products with at least ``min_sales_days`` selling days over all history."""
-    return (
-        daily.groupBy("product_code")
-        .agg(F.count("ds").alias("sales_days"), F.min("ds").alias("first_sale_date"), F.max("ds").alias("last_sale_date"))
-        .filter(F.col("sales_days") >= min_sales_days)
-    )
+def fill_demand_gaps(daily: DataFrame, as_of: dt.date, min_sales_days: int = 30, start: dt.date | None = None) -> DataFrame:
+    """One row per day of each product with at least ``min_sales_days`` selling days over
+    all history, from its first sale (or ``start`` when later) through ``as_of``, zeros on
+    days without sales.
 
+    A selling day gives the rows of all days before the next one. Few selling days may
+    stand for many rows, so products are dealt over all partitions of a shuffle.
+    """
+    partitions = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    product = Window.partitionBy("product_code")
+    sold = daily.where("ds is not null").withColumnRenamed("ds", "sold_on").repartition(partitions, "product_code").withColumns({
+        "sales_days": F.count("sold_on").over(product), "first_sale_date": F.min("sold_on").over(product),
+        "next_sale": F.lead("sold_on").over(product.orderBy("sold_on"))})
+    begin = F.col("sold_on") if start is None else F.greatest("sold_on", F.lit(start))
+    end = F.least(F.date_sub("next_sale", 1), F.lit(as_of))
+    dense = sold.where((F.col("sales_days") >= min_sales_days) & (begin <= end)).withColumn("ds", F.explode(F.sequence(begin, end)))
 
-def fill_demand_gaps(daily: DataFrame, eligible: DataFrame, as_of: dt.date, start: dt.date | None = None) -> DataFrame:
-    """One row per eligible product and day from its first sale (or ``start``
-    when later) through ``as_of``, zeros on days without sales."""
-    first = F.col("first_sale_date")
-    begin = first if start is None else F.greatest(first, F.lit(start))
-    grid = (
-        eligible.filter(begin <= F.lit(as_of))
-        .select("product_code", "first_sale_date", F.explode(F.sequence(begin, F.lit(as_of))).alias("ds"))
-    )
-    return grid.join(daily, ["product_code", "ds"], "left").select(
-        "product_code", "ds", "first_sale_date",
-        F.coalesce(F.col("qty_sold"), dec_lit(0, 20, 2)).alias("qty_sold"),
-        F.coalesce(F.col("revenue"), dec_lit(0, 30, 4)).alias("revenue"),
-        F.coalesce(F.col("order_count"), F.lit(0).cast("long")).alias("order_count"),
-    )
+    def on_day(column: str, zero: Column) -> Column:
+        return F.coalesce(F.when(F.col("ds") == F.col("sold_on"), F.col(column)), zero).alias(column)
+
+    return dense.select("product_code", "ds", "first_sale_date", on_day("qty_sold", dec_lit(0, 20, 2)),
+                        on_day("revenue", dec_lit(0, 30, 4)), on_day("order_count", F.lit(0).cast("long")))
 
 
 def calendar_features(dense: DataFrame) -> DataFrame:
@@ -70,9 +67,7 @@ def calendar_features(dense: DataFrame) -> DataFrame:
 
 
 def demand_history(lines: DataFrame, as_of: dt.date, min_sales_days: int = 30, start: dt.date | None = None) -> DataFrame:
-    daily = daily_demand(lines)
-    eligible = eligible_products(daily, min_sales_days)
-    return calendar_features(fill_demand_gaps(daily, eligible, as_of, start))
+    return calendar_features(fill_demand_gaps(daily_demand(lines), as_of, min_sales_days, start))
 
 
 def seasonal_index(history: DataFrame, as_of: dt.date, days: int = 730) -> DataFrame:

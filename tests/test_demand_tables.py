@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from storeledger.operators import demand, forecast, sync
 
@@ -25,6 +26,15 @@ def test_dense_history(spark):
         ("P", D(2025, 12, 29), 0, 0, 0, 2025, 12, 29, 1, 1, 0, 2)]
 
 
+def test_dense_history_is_spread_over_tasks(spark):
+    lines = sales(spark, *[(f"P{i}", D(2020, 1, 1 + i % 2), 1, f"{i}") for i in range(200)])
+    history = demand.demand_history(lines, D(2025, 12, 31), min_sales_days=1)
+    sizes = [r["count"] for r in history.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100 * (2192 + 2191) and max(sizes) < sum(sizes) / 3
+    late = demand.demand_history(lines, D(2025, 12, 31), min_sales_days=1, start=D(2025, 12, 30))
+    assert late.agg(F.count("*"), F.min("ds"), F.sum("qty_sold"), F.min("days_since_launch")).first()[:] == (400, D(2025, 12, 30), 0, 2189)
+
+
 def test_seasonality(spark):
     history = spark.createDataFrame(
         [("P", D(y, m, 1), Decimal(q), y, m) for y, m, q in [(2024, 2, 4), (2025, 2, 6), (2024, 3, 0), (2025, 3, 2)]]
