@@ -113,7 +113,7 @@ def sheet_order_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     table = sync_jobs.entity_table("invoices", read_table(spark, tables_dir, "order_lines"), f"{out_dir}/order_lines")
     cols = [c for c in ORDER_LINE_BUSINESS if c != "order_id"]
     # Rows are compared with the table as it was before the load.
-    outcomes = merge.upsert_outcomes(table.current(), batch, ["order_id"], cols, "_seq", "_supplied")
+    outcomes = merge.upsert_outcomes(table.near(batch), batch, ["order_id"], cols, "_seq", "_supplied")
     merge.outcome_counts(outcomes).write.mode("overwrite").parquet(f"{out_dir}/load_counts")
     table.rewrite(batch, lambda lines: merge.upsert(lines, batch, ["order_id"], cols, "_seq", "_supplied", load_time=load_time, keep=["_seq", "_load"]))
     return table.current()

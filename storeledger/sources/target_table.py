@@ -54,17 +54,25 @@ class TargetTable:
         """The table as it is now."""
         return self.rows().select(*self.stored.columns)
 
+    def holds(self, batch: DataFrame) -> Column:
+        """Whether a row lies in a partition that holds keys of ``batch``."""
+        # At most one row for each partition.
+        parts = [r["part"] for r in batch.select(self.part.alias("part")).distinct().collect()]
+        return F.coalesce(F.col("_part").isin(parts), F.lit(False))
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """The rows of the partitions that hold keys of ``batch``, so all rows with these keys."""
+        return self.rows().where(self.holds(batch)).select(*self.stored.columns)
+
     def rewrite(self, batch: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the partitions that hold keys of ``batch`` by ``change`` of their rows.
-        Returns the new rows of these partitions. The first load writes the whole table."""
+        Returns the new rows of these partitions. The first load writes the whole table,
+        and returns it; rows of other partitions are copied as they are."""
+        rows, touched, mode = self.rows(), self.holds(batch), "dynamic"
+        changed = change(rows.where(touched)).withColumn("_part", self.part).select(*self.first.columns)
         # A first load that failed leaves no mark of success, and starts anew.
-        rows, touched, mode = self.rows(), F.lit(True), "static"
-        if self.exists():
-            mode = "dynamic"
-            # At most one row for each partition.
-            touched = F.col("_part").isin([r["part"] for r in batch.select(self.part.alias("part")).distinct().collect()])
-            rows = rows.where(touched)
-        changed = change(rows).withColumn("_part", self.part).select(*self.first.columns)
+        if not self.exists():
+            changed, touched, mode = changed.unionByName(rows.where(~touched)), F.lit(True), "static"
         # Old files go once all new ones are written.
         (changed.hint("rebalance", F.col("_part")).write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy("_part").parquet(self.path))

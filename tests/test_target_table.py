@@ -37,6 +37,21 @@ def test_blocks_of_numbered_keys(spark):
     assert all(found[k].startswith("other-") for k in keys[5:])
 
 
+def test_first_load_merges_the_touched_partitions_and_copies_the_others(spark, tmp_path):
+    stored = spark.createDataFrame([("A1", 1, "x"), ("A2", 2, "x"), ("B1", 3, "x"), (None, 4, None)], "id string, n int, part string")
+    table, merged = TargetTable(stored, str(tmp_path / "table"), ["id"], F.col("part")), []
+    batch = spark.createDataFrame([("A1", 9, "x"), ("C1", 9, "new")], "id string, n int, part string")
+    assert sorted(r.n for r in table.near(batch).collect()) == [1, 2, 3]
+    batch = batch.where("part = 'new'")
+
+    def change(rows):
+        merged.extend(rows.collect())
+        return rows.unionByName(batch, allowMissingColumns=True)
+
+    assert sorted(r.n for r in table.rewrite(batch, change).collect()) == [1, 2, 3, 4, 9]
+    assert merged == [] and table.current().count() == 5
+
+
 def test_invoice_batch_rewrites_its_blocks_only(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     stored = spark.createDataFrame([order_line(f"HD{i}0000_001", notes="stored") for i in range(1, 9)] + [order_line("BL90000")], ORDER_LINES)
