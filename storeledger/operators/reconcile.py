@@ -62,7 +62,8 @@ def repair_lines(records: DataFrame, table: TargetTable, deleted_path: str, load
     """
     issues = invoice_differences(records, table.current()).select("order_id", "issue")
     fixes = cut_lineage(issues.join(invoice_lines(latest_invoices(records)), "order_id", "left"))
-    outdated = table.current().join(fixes.where("issue = 'outdated'").select("order_id"), "order_id", "left_semi")
+    gone = fixes.where("issue = 'outdated'").select("order_id")
+    outdated = table.near(gone).join(gone, "order_id", "left_semi")
     outdated.withColumn("deleted_at", F.lit(load_time).cast("timestamp_ntz")).write.mode("append").parquet(deleted_path)
 
     def repaired(known: DataFrame) -> DataFrame:
