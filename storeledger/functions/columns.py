@@ -37,6 +37,12 @@ def exact_mean(col: Column) -> Column:
     return F.try_divide(dec(F.sum(col), 24, 4), dec(F.count(col), 18, 0))
 
 
+def count_ids(col: str, unique: bool) -> Column:
+    """How many different ids a group has. Where all ids are known to be ``unique``, they
+    need not be compared."""
+    return F.count(col) if unique else F.count_distinct(col)
+
+
 def blank_to_null(col: Column) -> Column:
     """NULL for an empty string. Refers to ``col`` once, so nested helpers
     never duplicate their input expression."""

@@ -11,19 +11,20 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeledger.functions.columns import dec, dec_lit
+from storeledger.functions.columns import count_ids, dec, dec_lit
 from storeledger.functions.rules import month_label, season_status
 
 
-def daily_demand(lines: DataFrame) -> DataFrame:
-    """Quantity, revenue and distinct lines per product and day."""
+def daily_demand(lines: DataFrame, unique_ids: bool = False) -> DataFrame:
+    """Quantity, revenue and distinct lines per product and day. With ``unique_ids`` no
+    two lines share an ``order_id``."""
     return (
         lines.filter(F.col("product_code").isNotNull())
         .groupBy("product_code", F.col("order_date_day").alias("ds"))
         .agg(
             dec(F.sum("qty_sold"), 20, 2).alias("qty_sold"),
             dec(F.sum("revenue"), 30, 4).alias("revenue"),
-            F.count_distinct("order_id").alias("order_count"),
+            count_ids("order_id", unique_ids).alias("order_count"),
         )
     )
 
@@ -66,8 +67,9 @@ def calendar_features(dense: DataFrame) -> DataFrame:
     )
 
 
-def demand_history(lines: DataFrame, as_of: dt.date, min_sales_days: int = 30, start: dt.date | None = None) -> DataFrame:
-    return calendar_features(fill_demand_gaps(daily_demand(lines), as_of, min_sales_days, start))
+def demand_history(lines: DataFrame, as_of: dt.date, min_sales_days: int = 30, start: dt.date | None = None,
+                   unique_ids: bool = False) -> DataFrame:
+    return calendar_features(fill_demand_gaps(daily_demand(lines, unique_ids), as_of, min_sales_days, start))
 
 
 def seasonal_index(history: DataFrame, as_of: dt.date, days: int = 730) -> DataFrame:

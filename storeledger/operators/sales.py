@@ -7,17 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeledger.functions.columns import dec, dec_lit, exact_mean, pct
+from storeledger.functions.columns import count_ids, dec, dec_lit, exact_mean, pct
 from storeledger.functions.rules import sales_velocity
 from storeledger.operators.ranking import add_places
 from storeledger.session import cut_lineage
 
 
-def sales_daily(lines: DataFrame) -> DataFrame:
+def sales_daily(lines: DataFrame, unique_ids: bool = False) -> DataFrame:
     """Per day and order type: line and customer counts, totals, mean line
-    margin and revenue per line."""
+    margin and revenue per line. With ``unique_ids`` no two lines share an ``order_id``."""
     return lines.groupBy(F.col("order_date_day").alias("date"), "order_type").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        count_ids("order_id", unique_ids).alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
         dec(F.sum("qty_sold"), 20, 2).alias("total_qty"),
         dec(F.sum("revenue"), 30, 4).alias("total_revenue"),
@@ -54,8 +54,8 @@ def revenue_growth(daily: DataFrame) -> DataFrame:
     )
 
 
-def mart_sales_daily(lines: DataFrame) -> DataFrame:
-    return revenue_growth(sales_daily(lines))
+def mart_sales_daily(lines: DataFrame, unique_ids: bool = False) -> DataFrame:
+    return revenue_growth(sales_daily(lines, unique_ids))
 
 
 def product_sales(lines: DataFrame, products: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:

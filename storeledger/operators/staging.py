@@ -59,6 +59,13 @@ def stg_orders(raw: DataFrame) -> DataFrame:
     )
 
 
+def has_unique_ids(lines: DataFrame) -> bool:
+    """Whether no two lines share an ``order_id``. Only hashes are compared: if they all
+    differ, so do the ids. Two ids with the same hash, which is rare, count as repeated."""
+    rows, hashes = lines.agg(F.count("*"), F.count_distinct(F.xxhash64("order_id"))).first()
+    return rows == hashes
+
+
 def stg_products(raw: DataFrame) -> DataFrame:
     """Catalogue rows with a code, label defaults and catalogue margin.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions import rules as L
 from storeledger.operators import customers as customer_marts
-from storeledger.operators import demand, inventory, normalize, sales
+from storeledger.operators import demand, inventory, normalize, sales, staging
 from storeledger.operators import quality as Q
 from storeledger.plans import REPORT_DATE, forecasting, marts
 from storeledger.sources import api_pages
@@ -227,10 +227,11 @@ def model_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_D
     given, else the one built from the landed customer pages. ``store`` gets each model
     as soon as it is built; what it returns is used by the models that follow."""
     lines = store("stg_orders", marts.staged_lines(spark, tables_dir))
+    unique_ids = staging.has_unique_ids(lines)
     catalog = store("stg_products", marts.staged_catalog(spark, tables_dir))
     metrics = store("int_customer_metrics", customer_marts.customer_metrics(lines, as_of))
     rfm = store("mart_rfm", customer_marts.mart_rfm(metrics))
-    history = store("int_demand_history", demand.demand_history(lines, as_of))
+    history = store("int_demand_history", demand.demand_history(lines, as_of, unique_ids=unique_ids))
     recent_history = history.filter(F.col("ds") >= F.lit(as_of - dt.timedelta(days=730)))
     stock = read_table(spark, tables_dir, "stock_snapshots")
     return {
@@ -243,7 +244,7 @@ def model_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_D
         "int_customer_metrics": metrics,
         "int_demand_history": history,
         "int_product_seasonality": store("int_product_seasonality", demand.product_seasonality(recent_history, as_of)),
-        "mart_sales_daily": store("mart_sales_daily", sales.mart_sales_daily(lines)),
+        "mart_sales_daily": store("mart_sales_daily", sales.mart_sales_daily(lines, unique_ids)),
         "mart_rfm": rfm,
         "mart_customer_360": store("mart_customer_360", customer_marts.mart_customer_360(rfm)),
         "mart_product_performance": store("mart_product_performance", sales.mart_product_performance(lines, catalog, as_of)),
