@@ -5,12 +5,10 @@ All of them exclude the walk-in customer ``UNKNOWN``. The current period is
 days on or after ``as_of - 365`` (later days included); the previous one is
 ``[as_of - 730, as_of - 365)``.
 
-Skew: one account can hold a large share of all lines. The per-customer
-aggregates rely on Spark's distinct-aggregate plan, whose first shuffle is
-keyed by (customer, distinct value) and whose second runs after map-side
-partial aggregation, so a hot customer never lands whole on one task. The
-purchase-gap window holds one row per distinct purchase day, at most one
-year of days per customer.
+Skew: one account can hold a large share of all lines. Lines are added up per customer
+and day first, and ids and preferences partially before their shuffle, so a hot customer
+never lands whole on one task. The purchase-gap window holds one row per distinct
+purchase day.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeledger.functions.columns import dec, dec_lit, exact_mean, pct
+from storeledger.functions.columns import dec, dec_lit, pct
 from storeledger.functions import rules
 from storeledger.operators.ranking import add_places
 from storeledger.session import cut_lineage
@@ -38,59 +36,54 @@ def _periods(lines: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def customer_activity(lines: DataFrame, as_of: dt.date) -> DataFrame:
-    """Current-period activity, preferences and previous-period totals per
-    customer with at least one current line."""
+def customer_days(lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """Totals per customer and purchase day of both periods, with the days since the
+    purchase day before (``_gap``) when both lie in the current period."""
+    days = _periods(lines, as_of).groupBy("customer_id", "order_date_day", "_cur").agg(
+        F.sum("qty_sold").alias("qty_sold"), F.sum("gross_profit").alias("gross_profit"), F.sum("revenue").alias("revenue"),
+        F.count("revenue").alias("_revenue_lines"), F.max("revenue").alias("_max_revenue"))
+    before = F.lag(F.when(F.col("_cur"), F.col("order_date_day"))).over(Window.partitionBy("customer_id").orderBy("order_date_day"))
+    return days.withColumn("_gap", F.datediff("order_date_day", before))
+
+
+def customer_activity(lines: DataFrame, as_of: dt.date, unique_ids: bool = False) -> DataFrame:
+    """Current-period activity, preferences and previous-period totals per customer with
+    at least one current line. Gaps between purchase days have a mean from 2 days on and
+    a sample deviation from 3. With ``unique_ids`` no two lines share an ``order_id``."""
     cur = F.col("_cur")
 
     def c(col):
         return F.when(cur, F.col(col))
 
-    def p(col):
-        return F.when(~cur, F.col(col))
-
-    agg = _periods(lines, as_of).groupBy("customer_id").agg(
-        F.count_distinct(c("order_id")).alias("order_count"),
-        F.count_distinct(c("order_date_day")).alias("active_days"),
+    revenue = F.sum(c("revenue"))
+    totals = customer_days(lines, as_of).groupBy("customer_id").agg(
+        F.count(c("order_date_day")).alias("active_days"),
         dec(F.sum(c("qty_sold")), 20, 2).alias("total_qty"),
-        dec(F.sum(c("revenue")), 30, 4).alias("_revenue"),
+        dec(revenue, 30, 4).alias("total_revenue"),
         dec(F.sum(c("gross_profit")), 30, 4).alias("total_gross_profit"),
-        exact_mean(c("revenue")).alias("_mean_line_revenue"),
-        F.max(c("revenue")).alias("_max_line_revenue"),
+        F.try_divide(dec(revenue, 24, 4), dec(F.sum(c("_revenue_lines")), 18, 0)).alias("_mean_line_revenue"),
+        F.max(c("_max_revenue")).alias("_max_line_revenue"),
         F.min(c("order_date_day")).alias("first_order_date"),
         F.max(c("order_date_day")).alias("last_order_date"),
-        F.mode(c("product_code"), deterministic=True).alias("favorite_product"),
-        F.mode(c("order_type"), deterministic=True).alias("primary_order_type"),
-        F.mode(c("payment_method"), deterministic=True).alias("primary_payment"),
-        F.count_distinct(p("order_id")).alias("prev_order_count"),
-        dec(F.coalesce(F.sum(p("revenue")), dec_lit(0, 20, 4)), 30, 4).alias("prev_total_revenue"),
-    )
-    return agg.filter(F.col("order_count") > 0).withColumnRenamed("_revenue", "total_revenue")
-
-
-def purchase_intervals(lines: DataFrame, as_of: dt.date) -> DataFrame:
-    """Mean (2+ days) and sample deviation (3+ days) of gaps between
-    consecutive distinct current-period purchase days."""
-    days = (
-        _periods(lines, as_of).filter(F.col("_cur"))
-        .select("customer_id", "order_date_day").distinct()
-    )
-    w = Window.partitionBy("customer_id").orderBy("order_date_day")
-    gaps = days.withColumn("_gap", F.datediff("order_date_day", F.lag("order_date_day").over(w)))
-    return gaps.groupBy("customer_id").agg(
-        dec(F.round(F.try_divide(dec(F.sum("_gap"), 18, 0), dec(F.count("_gap"), 18, 0)), 2), 10, 2)
-        .alias("avg_days_between_orders"),
+        dec(F.coalesce(F.sum(F.when(~cur, F.col("revenue"))), dec_lit(0, 20, 4)), 30, 4).alias("prev_total_revenue"),
+        dec(F.round(F.try_divide(dec(F.sum("_gap"), 18, 0), dec(F.count("_gap"), 18, 0)), 2), 10, 2).alias("avg_days_between_orders"),
         dec(F.round(F.stddev_samp("_gap"), 2), 10, 2).alias("stddev_days_between_orders"),
     )
+    ids = _periods(lines, as_of).where("order_id is not null").select("customer_id", "_cur", "order_id")
+    orders = (ids if unique_ids else ids.distinct()).groupBy("customer_id").agg(
+        F.count_if(cur).alias("order_count"), F.count_if(~cur).alias("prev_order_count")).where("order_count > 0")
+    preferences = _periods(lines, as_of).where(cur).groupBy("customer_id").agg(
+        F.mode("product_code", deterministic=True).alias("favorite_product"),
+        F.mode("order_type", deterministic=True).alias("primary_order_type"),
+        F.mode("payment_method", deterministic=True).alias("primary_payment"))
+    return totals.join(orders, "customer_id").join(preferences, "customer_id")
 
 
-def customer_metrics(lines: DataFrame, as_of: dt.date) -> DataFrame:
+def customer_metrics(lines: DataFrame, as_of: dt.date, unique_ids: bool = False) -> DataFrame:
     """One row per known customer active in the current year."""
-    act = customer_activity(lines, as_of)
-    gaps = purchase_intervals(lines, as_of)
     rev = F.col("total_revenue")
     prev = F.col("prev_total_revenue")
-    return act.join(gaps, "customer_id", "left").select(
+    return customer_activity(lines, as_of, unique_ids).select(
         "customer_id",
         F.datediff(F.lit(as_of), F.col("last_order_date")).alias("recency_days"),
         "order_count", "total_revenue", "active_days", "total_qty", "total_gross_profit",

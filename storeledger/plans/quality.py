@@ -229,7 +229,7 @@ def model_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_D
     lines = store("stg_orders", marts.staged_lines(spark, tables_dir))
     unique_ids = staging.has_unique_ids(lines)
     catalog = store("stg_products", marts.staged_catalog(spark, tables_dir))
-    metrics = store("int_customer_metrics", customer_marts.customer_metrics(lines, as_of))
+    metrics = store("int_customer_metrics", customer_marts.customer_metrics(lines, as_of, unique_ids))
     rfm = store("mart_rfm", customer_marts.mart_rfm(metrics))
     history = store("int_demand_history", demand.demand_history(lines, as_of, unique_ids=unique_ids))
     recent_history = history.filter(F.col("ds") >= F.lit(as_of - dt.timedelta(days=730)))

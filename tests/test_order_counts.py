@@ -4,7 +4,7 @@ lines. All lines are made up for the test."""
 import datetime as dt
 from decimal import Decimal
 
-from storeledger.operators import demand, sales, staging
+from storeledger.operators import customers, demand, sales, staging
 
 D = dt.date
 
@@ -20,6 +20,17 @@ def plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_customer_metrics_with_repeated_ids(spark):
+    sold = lines(spark, ("a", "K", D(2025, 12, 1), "P", 10), ("a", "K", D(2025, 12, 11), "Q", 20), ("b", "K", D(2025, 12, 11), "Q", 60),
+                 ("c", "K", D(2024, 6, 1), "P", 45), ("d", "OLD", D(2024, 6, 1), "P", 5), ("e", "UNKNOWN", D(2025, 12, 1), "P", 5))
+    metrics = customers.customer_metrics(sold, D(2025, 12, 31))
+    r, = metrics.collect()
+    assert (r.customer_id, r.order_count, r.prev_order_count, r.active_days, r.total_revenue, r.prev_total_revenue) == ("K", 2, 1, 2, 90, 45)
+    assert (r.avg_order_value, r.max_order_value, r.avg_days_between_orders, r.stddev_days_between_orders) == (30, 60, 10, None)
+    assert (r.recency_days, r.customer_lifetime_days, r.revenue_yoy_pct, r.favorite_product) == (20, 11, 100, "Q")
+    assert "Expand" not in plan(metrics)
+
+
 def test_ids_are_compared_once(spark):
     rows = [("a", "K", D(2025, 12, 1), "P", 10), ("b", "K", D(2025, 12, 1), "P", 20), ("c", "L", D(2025, 12, 2), "P", 30)]
     sold = lines(spark, *rows)
@@ -27,3 +38,5 @@ def test_ids_are_compared_once(spark):
     daily = sales.mart_sales_daily(sold, unique_ids=True)
     assert "Expand" not in plan(daily) and sorted(daily.collect()) == sorted(sales.mart_sales_daily(sold).collect())
     assert sorted(demand.daily_demand(sold, unique_ids=True).collect()) == sorted(demand.daily_demand(sold).collect())
+    fast, full = (customers.customer_metrics(sold, D(2025, 12, 31), unique) for unique in (True, False))
+    assert sorted(fast.collect()) == sorted(full.collect())
